@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.operators import behavior as bh
 from rillflow.operators.cooccurrence import item_cooccurrence as _cooccurrence
+from rillflow.operators.recommend import next_item_scores
 from rillflow.plans.sqlparts import events_cte, fdiv, ms
 from rillflow.sources.messages import read_messages
 
@@ -205,3 +206,9 @@ SELECT "partition", "offset", CAST(user_id AS VARCHAR) AS key,
        CAST(ts_ms AS VARCHAR) || chr(9) || CAST(user_id AS VARCHAR) || chr(9) || CAST(item_id AS VARCHAR) AS value
 FROM ev
 """
+
+
+def next_item_model(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Per user, the ten items most likely to come next after the user's latest item."""
+    messages, events = _events(spark, data_dir)
+    return next_item_scores(events, bh.topic_as_of(messages), top)

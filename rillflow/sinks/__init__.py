@@ -1,0 +1,16 @@
+"""Writers for the results of the jobs."""
+
+from rillflow.sinks.files import write_text_batches, write_typed_batches, format_word_counts
+from rillflow.sinks.jdbc import append_jdbc, load_jdbc
+from rillflow.sinks.topic import write_topic
+from rillflow.sinks.console import preview
+
+__all__ = [
+    "write_text_batches",
+    "write_typed_batches",
+    "format_word_counts",
+    "append_jdbc",
+    "load_jdbc",
+    "write_topic",
+    "preview",
+]
