@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import space_tokens
 from rillflow.functions.time import MS_PER_MINUTE, batch_of_ms, epoch_ms, utc_floor_ts
-from rillflow.operators.counting import heavy_hitters
+from rillflow.operators.counting import distinct_estimate, heavy_hitters
 
 BATCH_MS = 5000
 
@@ -78,15 +78,19 @@ def batch_text_stats(lines: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame
     )
 
 
-def approx_distinct_words_per_batch(lines: DataFrame, interval_ms: int = BATCH_MS, rsd: float = 0.02) -> DataFrame:
-    """Exact tokens and a HyperLogLog++ estimate of distinct words per batch.
+def approx_distinct_words_per_batch(lines: DataFrame, interval_ms: int = BATCH_MS, lg_k: int = 12) -> DataFrame:
+    """Exact tokens and a sketch estimate of distinct words per batch.
 
-    The estimate is capped by the token count, which bounds it from above.
+    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``): each task keeps
+    one small sketch per batch, so only sketches are shuffled.  Small sets
+    are kept as exact lists of hashed coupons inside the sketch, which keeps
+    tiny batches exact; large ones have a relative standard error of about
+    ``1.04 / sqrt(2 ** lg_k)``.  The estimate is capped by the token count.
     Batches whose lines hold no token report zero.
     """
     rows = with_batch(lines, interval_ms).select("batch_id", F.explode_outer(space_tokens(F.col("value"))).alias("word"))
     return rows.groupBy("batch_id").agg(
-        F.count("word").alias("tokens"), F.approx_count_distinct("word", rsd).alias("_est")
+        F.count("word").alias("tokens"), distinct_estimate(F.col("word"), lg_k).alias("_est")
     ).select("batch_id", "tokens", F.least(F.col("_est"), F.col("tokens")).alias("approx_words"))
 
 

@@ -189,7 +189,7 @@ def recent_behavior_stream(
         )
         _batch_output(writes, store, batch_id)
 
-    query = start_for_each_batch(histories, handle, checkpoint, **trigger)
+    query = start_for_each_batch(histories, handle, checkpoint, output_mode="update", **trigger)
 
     def reject(batch: DataFrame, batch_id: int) -> None:
         _, rejects = bh.parse_behaviors(batch.dropDuplicates(RECORD_ID))
@@ -200,7 +200,12 @@ def recent_behavior_stream(
 
 
 def running_word_totals_stream(lines: DataFrame, output: str, checkpoint: str, interval_ms: int = 5000, **trigger) -> StreamingQuery:
-    """Keep cumulative word counts in state; report each word's total in every batch it occurs in."""
+    """Keep cumulative word counts in state; report each word's total in every batch it occurs in.
+
+    The output is an update stream keyed by ``(batch_id, word)``: a batch
+    that spans two micro-batches is written again with its grown count, and
+    :func:`latest_updates` reads the current rows.
+    """
     tokens = lines.select(
         batch_of_ms(epoch_ms(F.col("received")), interval_ms).alias("batch_id"),
         F.explode(space_tokens(F.col("value"))).alias("word"),
@@ -212,7 +217,17 @@ def running_word_totals_stream(lines: DataFrame, output: str, checkpoint: str, i
     def handle(batch: DataFrame, batch_id: int) -> None:
         _batch_output(batch, output, batch_id)
 
-    return start_for_each_batch(totals, handle, checkpoint, **trigger)
+    return start_for_each_batch(totals, handle, checkpoint, output_mode="update", **trigger)
+
+
+def latest_updates(written: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row per key of an update stream written per micro-batch."""
+    cols = [c for c in written.columns if c != "micro_batch"]
+    return (
+        written.groupBy(*keys)
+        .agg(F.max_by(F.struct(*cols), F.col("micro_batch")).alias("_row"))
+        .select("_row.*")
+    )
 
 
 def upsert_stream(
@@ -341,6 +356,7 @@ __all__ = [
     "recent_behavior_stream",
     "running_word_totals_stream",
     "upsert_stream",
+    "latest_updates",
     "item_counts_sliding_window_stream",
     "topic_throughput_per_minute_stream",
     "word_counts_per_minute_stream",

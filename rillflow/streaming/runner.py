@@ -27,13 +27,19 @@ def start_for_each_batch(
     processing_time: str | None = None,
     available_now: bool = False,
     query_name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that calls ``handler(batch_df, batch_id)`` for every micro-batch.
 
     ``processing_time`` (for example ``"2 seconds"``) cuts batches by arrival
-    time; ``available_now`` processes what is there and stops.
+    time; ``available_now`` processes what is there and stops.  Stateful
+    queries that emit updated rows use ``output_mode="update"``.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+    )
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

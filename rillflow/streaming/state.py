@@ -67,18 +67,24 @@ def update_history(
     )
 
 
-TOTAL_STATE = "total BIGINT"
+TOTAL_STATE = "total BIGINT, last_batch BIGINT, last_count BIGINT"
 TOTAL_OUT = "batch_id BIGINT, word STRING, count BIGINT, total BIGINT"
 
 
 def running_totals(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Count a word's new tokens per batch and add them to its running total.
 
-    Batches of one word arrive in order (arrival time never decreases), so
-    the total after a batch is the state plus that batch's count.
+    Batches of one word arrive in order (arrival time never decreases), but
+    one batch may be spread over two micro-batches.  The state remembers the
+    last batch and its count so far; a continued batch is emitted again with
+    its grown count and total, as an update of the row with the same
+    ``(batch_id, word)``.
     """
     (word,) = key
-    total = int(state.get[0]) if state.exists else 0
+    if state.exists:
+        total, last_batch, last_count = (int(x) for x in state.get)
+    else:
+        total, last_batch, last_count = 0, None, 0
     counts: dict[int, int] = {}
     for pdf in chunks:
         for b, c in pdf["batch_id"].value_counts().items():
@@ -86,7 +92,9 @@ def running_totals(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     rows = []
     for b in sorted(counts):
         total += counts[b]
-        rows.append((b, word, counts[b], total))
-    state.update((total,))
+        count = counts[b] + (last_count if b == last_batch else 0)
+        rows.append((b, word, count, total))
+        last_batch, last_count = b, count
+    state.update((total, last_batch, last_count))
     if rows:
         yield pd.DataFrame(rows, columns=["batch_id", "word", "count", "total"])
