@@ -58,9 +58,18 @@ def behavior_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def behavior_events(messages: DataFrame) -> DataFrame:
-    """Parsed behaviour events with their record position, key and timestamp."""
-    return parse_behaviors(behavior_records(messages))[0]
+def behavior_events(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Parsed behaviour events, one per record, with the record id and ``columns``.
+
+    Records are parsed first and copies removed afterwards on the narrow
+    parsed columns: copies are identical rows, so they parse identically, and
+    the deduplicating shuffle then carries a few numbers instead of message
+    bodies.  ``columns`` defaults to ``ts_ms, user_id, item_id, key, timestamp``.
+    """
+    cols = columns or ["ts_ms", "user_id", "item_id", "key", "timestamp"]
+    recs = messages.where(F.col("topic") == BEHAVIOR_TOPIC).select(*RECORD_ID, "key", "value", "timestamp")
+    events, _ = parse_behaviors(recs)
+    return distinct_records(events.select(*RECORD_ID, *[c for c in cols if c not in RECORD_ID]))
 
 
 def topic_as_of(messages: DataFrame, topic: str = BEHAVIOR_TOPIC) -> Column:
@@ -204,33 +213,30 @@ def behavior_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, block_ms:
     """Cut each user's events into sessions split by gaps longer than ``gap_ms``.
 
     A gap of exactly ``gap_ms`` stays inside a session.  Each user's timeline
-    is cut into ``block_ms`` blocks, so a user with a third of all events is
-    spread over many tasks: a small per-block summary carries the last event
-    time and the last session start across blocks.
+    is cut into ``block_ms`` blocks and sessions are first found inside each
+    block, so a user with a third of all events is spread over many tasks.
+    Block-local sessions are then joined up across block edges with a window
+    per user over the local sessions only; a user has at most one local
+    session per ``gap_ms`` of time plus one per block, so that window stays
+    small whatever the event volume.
     """
     ev = events.select("user_id", "ts_ms").withColumn("_blk", floor_div(F.col("ts_ms"), block_ms))
-    over_blocks = Window.partitionBy("user_id").orderBy("_blk")
-    blocks = ev.groupBy("user_id", "_blk").agg(F.max("ts_ms").alias("_bmax"))
-    blocks = blocks.withColumn("_prev_max", F.lag("_bmax").over(over_blocks)).drop("_bmax")
-
-    inner = Window.partitionBy("user_id", "_blk").orderBy("ts_ms")
-    prev = F.coalesce(F.lag("ts_ms").over(inner), F.col("_prev_max"))
-    flagged = ev.join(blocks, ["user_id", "_blk"]).withColumn(
-        "_start", F.when(prev.isNull() | (F.col("ts_ms") - prev > F.lit(gap_ms)), F.col("ts_ms"))
-    )
-    flagged = flagged.withColumn(
-        "_run_start", F.max("_start").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    starts = flagged.groupBy("user_id", "_blk").agg(F.max("_start").alias("_last_start"))
-    starts = starts.withColumn(
-        "_carry", F.max("_last_start").over(over_blocks.rowsBetween(Window.unboundedPreceding, -1))
-    ).drop("_last_start")
-    sessions = flagged.join(starts, ["user_id", "_blk"]).withColumn(
-        "session_start_ms", F.coalesce(F.col("_run_start"), F.col("_carry"))
-    )
-    return sessions.groupBy("user_id", "session_start_ms").agg(
-        F.max("ts_ms").alias("session_end_ms"), F.count(F.lit(1)).alias("events")
-    )
+    in_block = Window.partitionBy("user_id", "_blk").orderBy("ts_ms")
+    prev = F.lag("ts_ms").over(in_block)
+    starts = ev.withColumn("_new", F.when(prev.isNull() | (F.col("ts_ms") - prev > F.lit(gap_ms)), 1).otherwise(0))
+    local = starts.withColumn(
+        "_local", F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).groupBy("user_id", "_blk", "_local").agg(
+        F.min("ts_ms").alias("_s"), F.max("ts_ms").alias("_e"), F.count(F.lit(1)).alias("_n")
+    )
+    per_user = Window.partitionBy("user_id").orderBy("_s", "_e")
+    prev_end = F.max("_e").over(per_user.rowsBetween(Window.unboundedPreceding, -1))
+    joined = local.withColumn(
+        "_new", F.when(prev_end.isNull() | (F.col("_s") - prev_end > F.lit(gap_ms)), 1).otherwise(0)
+    ).withColumn("_sid", F.sum("_new").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return joined.groupBy("user_id", "_sid").agg(
+        F.min("_s").alias("session_start_ms"), F.max("_e").alias("session_end_ms"), F.sum("_n").cast("bigint").alias("events")
+    ).drop("_sid")
 
 
 def behaviors_to_messages(events: DataFrame) -> tuple[DataFrame, DataFrame]:

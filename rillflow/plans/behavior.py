@@ -16,9 +16,9 @@ from rillflow.plans.sqlparts import events_cte, fdiv, ms
 from rillflow.sources.messages import read_messages
 
 
-def _events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _events(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     messages = read_messages(spark, data_dir, [bh.BEHAVIOR_TOPIC])
-    return messages, bh.behavior_events(messages)
+    return messages, bh.behavior_events(messages, list(columns) or None)
 
 
 _AS_OF_SQL = f"""as_of AS (SELECT max({ms('"timestamp"')}) AS t FROM messages WHERE topic = 'user_actions')"""
@@ -26,7 +26,7 @@ _AS_OF_SQL = f"""as_of AS (SELECT max({ms('"timestamp"')}) AS t FROM messages WH
 
 def parse_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed behaviour events with their record position."""
-    return _events(spark, data_dir)[1].select("partition", "offset", "ts_ms", "user_id", "item_id")
+    return _events(spark, data_dir, "ts_ms", "user_id", "item_id")[1].select("partition", "offset", "ts_ms", "user_id", "item_id")
 
 
 PARSE_BEHAVIORS_SQL = f"""WITH {events_cte()} SELECT "partition", "offset", ts_ms, user_id, item_id FROM ev"""
@@ -40,7 +40,7 @@ def parse_behaviors_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose record key is not the user in the value."""
-    return bh.behavior_key_mismatch(_events(spark, data_dir)[1])
+    return bh.behavior_key_mismatch(_events(spark, data_dir, "key", "user_id")[1])
 
 
 BEHAVIOR_KEY_MISMATCH_SQL = f"""
@@ -51,7 +51,7 @@ SELECT "partition", "offset", key, user_id FROM ev WHERE key IS NULL OR key <> C
 
 def recent_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's fresh (item, time) history within three days of the newest record."""
-    messages, events = _events(spark, data_dir)
+    messages, events = _events(spark, data_dir, "user_id", "item_id", "ts_ms")
     return bh.recent_histories(events, bh.topic_as_of(messages))
 
 
@@ -65,7 +65,7 @@ FROM f GROUP BY user_id
 
 def pack_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's recent history as the packed binary value stored under ``hist:<user_id>``."""
-    messages, events = _events(spark, data_dir)
+    messages, events = _events(spark, data_dir, "user_id", "item_id", "ts_ms")
     return bh.history_export(bh.recent_histories(events, bh.topic_as_of(messages)))
 
 
@@ -83,7 +83,7 @@ SELECT user_id, 'hist:' || CAST(user_id AS VARCHAR) AS key, unhex(lpad(to_hex(n)
 
 def user_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user event counts over the last hour, day and three days."""
-    messages, events = _events(spark, data_dir)
+    messages, events = _events(spark, data_dir, "user_id", "item_id", "ts_ms")
     return bh.user_activity_features(events, bh.topic_as_of(messages))
 
 
@@ -102,7 +102,7 @@ FROM f GROUP BY user_id HAVING count(*) FILTER (WHERE ts_ms > t - 259200000) > 0
 
 def user_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per user and item with first and last time."""
-    return bh.user_item_counts(_events(spark, data_dir)[1])
+    return bh.user_item_counts(_events(spark, data_dir, "user_id", "item_id", "ts_ms")[1])
 
 
 USER_ITEM_COUNTS_SQL = f"""
@@ -114,7 +114,7 @@ FROM ev GROUP BY ALL
 
 def top_items_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active items per UTC hour of event time."""
-    return bh.top_items_per_hour(_events(spark, data_dir)[1])
+    return bh.top_items_per_hour(_events(spark, data_dir, "user_id", "item_id", "ts_ms")[1])
 
 
 TOP_ITEMS_PER_HOUR_SQL = f"""
@@ -131,7 +131,7 @@ FROM r WHERE rank <= 10
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items held together by at least two users' recent items."""
-    messages, events = _events(spark, data_dir)
+    messages, events = _events(spark, data_dir, "user_id", "item_id", "ts_ms")
     return _cooccurrence(events, bh.topic_as_of(messages))
 
 
@@ -146,7 +146,7 @@ GROUP BY ALL HAVING count(*) >= 2
 
 def behavior_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user sessions split by more than thirty minutes of inactivity."""
-    return bh.behavior_sessions(_events(spark, data_dir)[1]).select(
+    return bh.behavior_sessions(_events(spark, data_dir, "user_id", "ts_ms")[1]).select(
         "user_id", "session_start_ms", "session_end_ms", "events"
     )
 
@@ -167,12 +167,12 @@ FROM s GROUP BY user_id, sid
 
 def event_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: quantiles of the delay between event time and record time."""
-    return bh.event_delay_quantiles(_events(spark, data_dir)[1])
+    return bh.event_delay_quantiles(_events(spark, data_dir, "ts_ms", "timestamp")[1])
 
 
 def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with at least 0.5% of all behaviour events."""
-    return bh.heavy_hitter_items(_events(spark, data_dir)[1])
+    return bh.heavy_hitter_items(_events(spark, data_dir, "item_id")[1])
 
 
 HEAVY_HITTER_ITEMS_SQL = f"""
@@ -184,7 +184,7 @@ SELECT * FROM c WHERE est_events >= 0.005 * (SELECT count(*) FROM ev)
 
 def item_counts_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per item in ten-minute windows sliding every minute."""
-    return bh.item_counts_sliding_window(_events(spark, data_dir)[1])
+    return bh.item_counts_sliding_window(_events(spark, data_dir, "item_id", "ts_ms")[1])
 
 
 ITEM_COUNTS_SLIDING_WINDOW_SQL = f"""
@@ -196,7 +196,7 @@ SELECT epoch_ms(s) AS window_start, item_id, count(*) AS events FROM w GROUP BY
 
 def publish_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour events rendered back as messages keyed by user."""
-    good, _ = bh.behaviors_to_messages(_events(spark, data_dir)[1])
+    good, _ = bh.behaviors_to_messages(_events(spark, data_dir, "ts_ms", "user_id", "item_id")[1])
     return good
 
 
@@ -210,5 +210,5 @@ FROM ev
 
 def next_item_model(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Per user, the ten items most likely to come next after the user's latest item."""
-    messages, events = _events(spark, data_dir)
+    messages, events = _events(spark, data_dir, "user_id", "item_id", "ts_ms")
     return next_item_scores(events, bh.topic_as_of(messages), top)

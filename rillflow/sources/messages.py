@@ -87,11 +87,17 @@ def read_messages_stream(
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``; replayed copies are dropped.
 
-    Copies are identical rows, so any copy may be kept.  The plan is a hash
-    aggregate with a map-side partial step, so copies in one input split are
-    removed before the shuffle.
+    Copies of a record are identical rows, so removing equal rows of the
+    selected columns keeps exactly one row per record.  That plan is a hash
+    aggregate whose map-side step already drops copies within each input
+    split before the shuffle (a first-value aggregate over string columns
+    would need a sort instead).  Select the needed columns, including
+    ``topic, partition, offset``, before calling this.
     """
-    return messages.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in messages.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record id columns, missing {missing}")
+    return messages.distinct()
 
 
 def scan_messages(messages: DataFrame, topics: Iterable[str] | None = None) -> DataFrame:
