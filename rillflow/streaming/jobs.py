@@ -157,7 +157,13 @@ def comment_word_frequency_stream(
 
 
 def recent_behavior_stream(
-    messages: DataFrame, store: str, quarantine: str, checkpoint: str, retention_ms: int = bh.RETENTION_MS, **trigger
+    messages: DataFrame,
+    store: str,
+    quarantine: str,
+    checkpoint: str,
+    retention_ms: int = bh.RETENTION_MS,
+    watermark: str = "3 days",
+    **trigger,
 ) -> StreamingQuery:
     """Keep each user's recent history in state and write it to the key-value store.
 
@@ -167,16 +173,25 @@ def recent_behavior_stream(
     ``store``; :func:`rillflow.operators.keyvalue.live_entries` gives the live
     view with the three-day lifetime.  Unparsable records go to
     ``quarantine``.
+
+    The watermark on record time (default: the retention) bounds the state:
+    replayed copies of a record are dropped within it, and a user idle for
+    longer than the retention past the watermark is removed from state.
     """
     recs = messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC)
     events, _ = bh.parse_behaviors(recs)
-    keyed = events.select("user_id", "ts_ms", "item_id", epoch_ms(F.col("timestamp")).alias("rec_ms"))
+    keyed = (
+        events.select(*RECORD_ID, "user_id", "ts_ms", "item_id", F.col("timestamp").cast("timestamp").alias("_rec_ts"))
+        .withWatermark("_rec_ts", watermark)
+        .dropDuplicatesWithinWatermark(RECORD_ID)
+        .select("user_id", "ts_ms", "item_id", "_rec_ts", epoch_ms(F.col("_rec_ts")).alias("rec_ms"))
+    )
     histories = keyed.groupBy("user_id").applyInPandasWithState(
         lambda k, c, s: st.update_history(k, c, s, retention_ms),
         st.HISTORY_OUT,
         st.HISTORY_STATE,
         "update",
-        "ProcessingTimeTimeout",
+        "EventTimeTimeout",
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

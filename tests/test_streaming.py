@@ -175,3 +175,92 @@ def test_windowed_throughput_stream_counts_late_records(spark, sf0001, work):
     from rillflow.operators.messages import topic_throughput_per_minute
 
     assert sorted(spark.table("tput_test").collect()) == sorted(topic_throughput_per_minute(msgs).collect())
+
+
+def test_recent_behavior_stream_matches_table(spark, sf0001, work):
+    from rillflow.functions.binary import history_pairs
+    from rillflow.operators import behavior as bh
+
+    msgs = read_messages(spark, sf0001, ["user_actions"])
+    # Two deliveries: older records first, then newer ones and some replayed copies.
+    median = msgs.select(F.percentile_approx(F.unix_millis("timestamp"), 0.5)).first()[0]
+    first = msgs.where(F.unix_millis("timestamp") <= median)
+    second = msgs.where(F.unix_millis("timestamp") > median).unionByName(first.limit(20))
+    both = first.withColumn("_b", F.lit(0)).unionByName(second.withColumn("_b", F.lit(1)))
+    _drop_files(both, os.path.join(work, "in"), "_b", [0, 1])
+    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
+    store = os.path.join(work, "store")
+    query = jobs.recent_behavior_stream(stream, store, os.path.join(work, "q"), os.path.join(work, "ckpt"), available_now=True)
+    _run(query)
+    for q in spark.streams.active:
+        q.awaitTermination()
+    as_of = msgs.agg(F.max(F.unix_millis("timestamp"))).first()[0]
+    live = kv.live_entries(spark.read.parquet(store).drop("micro_batch"), as_of)
+    # Unpack the stored values and prune them at the topic's newest time, as the table job does.
+    pairs = live.select("key", F.explode(history_pairs(F.col("value"))).alias("p")).where(
+        F.col("p.ts_ms") >= F.lit(as_of - bh.RETENTION_MS))
+    got = sorted((r["key"], r["p"]["item_id"], r["p"]["ts_ms"]) for r in pairs.collect())
+    events = bh.behavior_events(msgs, ["user_id", "item_id", "ts_ms"])
+    expected_rows = bh.recent_histories(events, as_of).select(
+        F.concat(F.lit("hist:"), F.col("user_id").cast("string")).alias("key"), F.explode("history").alias("p"))
+    expected = sorted((r["key"], r["p"]["item_id"], r["p"]["ts_ms"]) for r in expected_rows.collect())
+    assert got == expected
+
+
+def test_comment_counts_stream_reloads_dictionary(spark, sf0001, work):
+    msgs = read_messages(spark, sf0001, ["user_comments"])
+    with_b = msgs.withColumn("_b", F.col("offset") % 2)
+    _drop_files(with_b, os.path.join(work, "in"), "_b", [0, 1])
+    url = "jdbc:derby:memory:dict_stream;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    words = read_table(spark, sf0001, "user_words").select("id", "word")
+    words.limit(0).write.mode("overwrite").jdbc(url, "user_words", properties=props)
+    loads = []
+
+    def load_dictionary():
+        # The dictionary is empty for the first batch and filled before the second.
+        # Derby cannot compare its default CLOB string type, so the word is read as a VARCHAR.
+        table = '(SELECT "id", CAST("word" AS VARCHAR(4000)) AS "word" FROM user_words) w'
+        if len(loads) == 1:
+            words.write.mode("append").jdbc(url, "user_words", properties=props)
+        loads.append(1)
+        return spark.read.jdbc(url, table, properties=props)
+
+    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
+    _run(jobs.comment_word_frequency_stream(stream, load_dictionary, url, "word_counts", os.path.join(work, "ckpt"),
+                                            props, available_now=True))
+    stored = spark.read.jdbc(url, "word_counts", properties=props)
+    assert stored.where(F.col("batch_id") == 0).count() == 0
+    from rillflow.operators import dictionary as dc
+
+    comments = dc.comment_records(with_b.where(F.col("_b") == 1).drop("_b"))
+    expected = dc.occurrences(comments, dc.dictionary_words(words), []).groupBy("word").count()
+    got = stored.where(F.col("batch_id") == 1).select("word", "count")
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_word_counts_per_minute_stream_emits_closed_windows(spark, sf0001, work):
+    lines = read_table(spark, sf0001, "text_lines")
+    cut = F.floor(F.percent_rank().over(Window.orderBy("received", "line_id")) * 2.999).cast("int")
+    _drop_files(lines.withColumn("_b", cut), os.path.join(work, "in"), "_b", [0, 1, 2])
+    stream = spark.readStream.schema(schemas.TEXT_LINE).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in"))
+    q = jobs.word_counts_per_minute_stream(stream).writeStream.outputMode("append").format("memory").queryName(
+        "wpm_test").option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start()
+    _run(q)
+    got = spark.table("wpm_test")
+    expected = wd.word_counts_per_minute(lines)
+    last_window = expected.agg(F.max("window_start")).first()[0]
+    # Every window except the newest, which no later line has closed yet, is emitted exactly once.
+    assert sorted(got.collect()) == sorted(expected.where(F.col("window_start") < last_window).collect())
+
+
+def test_commit_offsets_stream_keeps_last_commit(spark, sf0001, work):
+    commits = read_table(spark, sf0001, "offset_commits")
+    _drop_files(commits.withColumn("_b", F.col("seq") % 2), os.path.join(work, "in"), "_b", [1, 0])
+    stream = spark.readStream.schema(schemas.OFFSET_COMMIT).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in"))
+    table = VersionedTable(spark, os.path.join(work, "progress"),
+                           "group_id STRING, topic STRING, partition INT, offset BIGINT, metadata STRING, committed_at TIMESTAMP, seq BIGINT")
+    _run(jobs.commit_offsets_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
+    from rillflow.operators.offsets import commit_offsets
+
+    assert sorted(table.read_latest().collect()) == sorted(commit_offsets(commits).collect())
