@@ -22,35 +22,56 @@ RETENTION_MS = 259_200_000  # three days
 SESSION_GAP_MS = 1_800_000  # thirty minutes
 
 
+# Three tab-separated fields, each an optional minus sign and digits with
+# spaces and carriage returns around it; further fields are ignored.
+_EVENT_PATTERN = r"(?s)^[ \r]*(-?[0-9]+)[ \r]*\t[ \r]*(-?[0-9]+)[ \r]*\t[ \r]*(-?[0-9]+)[ \r]*(\t.*)?\z"
+
+
 def parse_behaviors(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split behaviour records into parsed events and rejects.
 
     Returns ``(events, rejects)``.  Events keep the record columns and add
     ``ts_ms, user_id, item_id``; rejects keep the record position and a
     ``reason``.  Negative numbers and times in seconds are accepted as they are.
+
+    Accepted values are read with one pattern whose groups are the three
+    fields, which is the splitting rule (trailing empty fields dropped, at
+    least three fields, each trimmed of spaces and carriage returns) written
+    as a regular expression; a number outside BIGINT fails the cast and is
+    rejected too.  The reason of a reject is worked out on rejects only.
     """
-    fields = split_dropping_trailing(F.col("value"), "\t")
-    parsed = records.withColumn("_f", fields).select(
+    value = F.col("value")
+    parsed = records.select(
         "*",
-        strict_long(F.get(F.col("_f"), 0)).alias("ts_ms"),
-        strict_long(F.get(F.col("_f"), 1)).alias("user_id"),
-        strict_long(F.get(F.col("_f"), 2)).alias("item_id"),
+        *[
+            F.regexp_extract(value, _EVENT_PATTERN, i + 1).try_cast("bigint").alias(name)
+            for i, name in enumerate(("ts_ms", "user_id", "item_id"))
+        ],
     )
+    ok = F.col("ts_ms").isNotNull() & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    events = parsed.where(ok)
+    fields = split_dropping_trailing(value, "\t")
     reason = (
-        F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(F.size("_f") < 3, F.lit("fewer than three fields"))
-        .when(F.col("ts_ms").isNull(), F.lit("bad ts_ms"))
-        .when(F.col("user_id").isNull(), F.lit("bad user_id"))
-        .when(F.col("item_id").isNull(), F.lit("bad item_id"))
+        F.when(value.isNull(), F.lit("null value"))
+        .when(F.size(fields) < 3, F.lit("fewer than three fields"))
+        .when(strict_long(F.get(fields, 0)).isNull(), F.lit("bad ts_ms"))
+        .when(strict_long(F.get(fields, 1)).isNull(), F.lit("bad user_id"))
+        .otherwise(F.lit("bad item_id"))
     )
-    checked = parsed.withColumn("reason", reason).drop("_f")
-    events = checked.where(F.col("reason").isNull()).drop("reason")
-    rejects = checked.where(F.col("reason").isNotNull()).select(
-        *[c for c in ("topic", "partition", "offset", "key", "value") if c in records.columns], "reason"
+    rejects = parsed.where(~F.coalesce(ok, F.lit(False))).select(
+        *[c for c in ("topic", "partition", "offset", "key", "value") if c in records.columns], reason.alias("reason")
     )
     return events, rejects
 
 
+def ingest_behaviors(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read ``ts_ms TAB user_id TAB item_id`` message values back into events.
+
+    The inverse of :func:`behaviors_to_messages`; see :func:`parse_behaviors`.
+    """
+    return parse_behaviors(records)
+
+
 def behavior_records(messages: DataFrame) -> DataFrame:
     """Distinct records of the behaviour topic."""
     return distinct_records(
@@ -87,6 +108,12 @@ def drop_stale(events: DataFrame, as_of_ms: Column | int, retention_ms: int = RE
     return events.where(F.col("ts_ms") >= as_of - F.lit(int(retention_ms)))
 
 
+def drop_stale_history(history: Column, as_of_ms: Column | int, retention_ms: int = RETENTION_MS) -> Column:
+    """Keep the ``(item_id, ts_ms)`` entries of a history array that are still fresh."""
+    as_of = as_of_ms if isinstance(as_of_ms, Column) else F.lit(int(as_of_ms))
+    return F.filter(history, lambda p: p["ts_ms"] >= as_of - F.lit(int(retention_ms)))
+
+
 def recent_histories(events: DataFrame, as_of_ms: Column | int, retention_ms: int = RETENTION_MS) -> DataFrame:
     """One row per user with fresh events: ``history`` of ``(item_id, ts_ms)`` and its size ``n``.
 

@@ -21,23 +21,36 @@ from rillflow.functions.time import MS_PER_DAY, floor_div
 from rillflow.operators.behavior import RETENTION_MS, drop_stale
 
 
+def _order() -> Column:
+    return F.struct("ts_ms", "item_id", "partition", "offset")
+
+
+def block_summary(events: DataFrame, block_ms: int = MS_PER_DAY) -> DataFrame:
+    """First and last item of every user's events in each ``block_ms`` block."""
+    ev = events.withColumn("_blk", floor_div(F.col("ts_ms"), block_ms))
+    return ev.groupBy("user_id", "_blk").agg(
+        F.min_by("item_id", _order()).alias("_first_item"), F.max_by("item_id", _order()).alias("_last_item")
+    )
+
+
 def consecutive_pairs(events: DataFrame, block_ms: int = MS_PER_DAY) -> DataFrame:
-    """``(user_id, prev_item, item_id)`` for every pair of consecutive events of a user."""
-    order = F.struct("ts_ms", "item_id", "partition", "offset")
+    """``(user_id, prev_item, item_id)`` for every pair of consecutive events of a user.
+
+    Pairs inside a block come from a window over that block; pairs across
+    block edges join the last item of one non-empty block to the first item
+    of the next, from the per-block summary.
+    """
     ev = events.select("user_id", "item_id", "ts_ms", "partition", "offset").withColumn(
         "_blk", floor_div(F.col("ts_ms"), block_ms)
     )
-    last = ev.groupBy("user_id", "_blk").agg(F.max_by("item_id", order).alias("_last_item"))
-    carried = last.withColumn(
-        "_carry", F.lag("_last_item").over(Window.partitionBy("user_id").orderBy("_blk"))
-    ).drop("_last_item")
     inner = Window.partitionBy("user_id", "_blk").orderBy("ts_ms", "item_id", "partition", "offset")
-    prev = F.when(F.row_number().over(inner) == 1, F.col("_carry")).otherwise(F.lag("item_id").over(inner))
-    return (
-        ev.join(carried, ["user_id", "_blk"])
-        .select("user_id", prev.alias("prev_item"), "item_id")
-        .where(F.col("prev_item").isNotNull())
+    within = ev.select("user_id", F.lag("item_id").over(inner).alias("prev_item"), "item_id")
+    edges = block_summary(events, block_ms).select(
+        "user_id",
+        F.lag("_last_item").over(Window.partitionBy("user_id").orderBy("_blk")).alias("prev_item"),
+        F.col("_first_item").alias("item_id"),
     )
+    return within.unionByName(edges).where(F.col("prev_item").isNotNull())
 
 
 def transition_model(pairs: DataFrame) -> DataFrame:
@@ -56,10 +69,13 @@ def next_item_scores(events: DataFrame, as_of_ms: Column | int, top: int = 10, r
     """
     recent = drop_stale(events, as_of_ms, retention_ms)
     model = transition_model(consecutive_pairs(recent))
-    order = F.struct("ts_ms", "item_id", "partition", "offset")
-    last = recent.groupBy("user_id").agg(F.max_by("item_id", order).alias("prev_item"))
-    scored = last.join(model, "prev_item").select("user_id", "item_id", "score")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top).select(
-        "user_id", "rank", "item_id", "score"
+    last = (
+        block_summary(recent)
+        .groupBy("user_id")
+        .agg(F.max_by("_last_item", F.col("_blk")).alias("prev_item"))
     )
+    # A user's ranking is its latest item's ranking, so rank per item first:
+    # each user then meets at most ``top`` candidates.
+    w = Window.partitionBy("prev_item").orderBy(F.col("score").desc(), F.col("item_id").asc())
+    best = model.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return last.join(best, "prev_item").select("user_id", "rank", "item_id", "score")

@@ -49,6 +49,21 @@ def start_for_each_batch(
     return writer.start()
 
 
+def for_each_batch(stream: DataFrame, handler: Handler, checkpoint: str, **options) -> StreamingQuery:
+    """Apply ``handler`` to every micro-batch until stopped; see :func:`start_for_each_batch`."""
+    return start_for_each_batch(stream, handler, checkpoint, **options)
+
+
+def limit_rate(records_per_second: int, batch_seconds: float, partitions: int) -> int:
+    """``maxOffsetsPerTrigger`` for a per-partition rate over fixed batches.
+
+    The topic source caps a micro-batch over all partitions together, so a
+    rate of 10 records per second per partition over 2-second batches and
+    three partitions is a cap of 60 records per batch.
+    """
+    return int(records_per_second * batch_seconds * partitions)
+
+
 def with_batch_id(batch: DataFrame, batch_id: int) -> DataFrame:
     """Add the micro-batch id as a ``batch_id`` column."""
     return batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))

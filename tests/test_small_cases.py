@@ -164,3 +164,35 @@ def test_shared_groups_chain(spark):
     rows.append(("solo\t555\t1", "contact_info", 0, 100, 1.0, "solo"))
     got = {r["name"]: (r["group_id"], r["group_size"]) for r in ct.shared_phone_groups(_msgs(spark, rows)).collect()}
     assert got["n11"] == ("n00", 12) and got["solo"] == ("solo", 1)
+
+
+def test_stale_history_entries_are_dropped(spark):
+    df = spark.createDataFrame([([(5, 6999), (6, 7000), (2, 9000), (9, 11000)],)],
+                               "h array<struct<item_id:long,ts_ms:long>>")
+    kept = df.select(bh.drop_stale_history(F.col("h"), 10_000, 3_000).alias("k")).first()["k"]
+    assert [(p["item_id"], p["ts_ms"]) for p in kept] == [(6, 7000), (2, 9000), (9, 11000)]
+
+
+def test_behaviour_messages_round_trip(spark):
+    # Events made up for the test, including negative numbers and a time in seconds.
+    events = spark.createDataFrame([(1706657176220, 7, 3), (-5, 0, -1), (1706657176, 999000001, 12)],
+                                   "ts_ms long, user_id long, item_id long")
+    messages, rejects = bh.behaviors_to_messages(events)
+    assert rejects.count() == 0
+    parsed, bad = bh.ingest_behaviors(messages.withColumn("partition", F.lit(0)))
+    assert bad.count() == 0
+    assert sorted(parsed.select("ts_ms", "user_id", "item_id").collect()) == sorted(events.collect())
+    assert sorted(r["key"] for r in messages.collect()) == ["0", "7", "999000001"]
+
+
+def test_text_batches_replace_on_replay(spark, scratch):
+    import os
+
+    from rillflow.sinks.files import format_word_counts, write_text_batches
+
+    counts = spark.createDataFrame([(1, "a", 2), (1, "", 1), (2, "b", 5)], "batch_id long, word string, count long")
+    path = os.path.join(scratch, "text")
+    write_text_batches(format_word_counts(counts), path)
+    write_text_batches(format_word_counts(counts.where("batch_id = 1")), path)
+    lines = sorted((r["batch_id"], r["value"]) for r in spark.read.text(path).collect())
+    assert lines == [(1, "(,1)"), (1, "(a,2)"), (2, "(b,5)")]
