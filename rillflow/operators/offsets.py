@@ -167,3 +167,15 @@ def offset_rewinds(commits: DataFrame) -> DataFrame:
     return with_prev.where(F.col("offset") < F.col("previous_offset")).select(
         "seq", *GROUP_PARTITION, "offset", "previous_offset"
     )
+
+
+def next_positions(records: DataFrame, group: str) -> DataFrame:
+    """Commit requests that move ``group`` past the records it has just processed.
+
+    One row per partition read, with ``offset`` the next offset to read; the
+    result can be merged with :func:`commit_offsets` once the records are
+    processed, so a restart resumes after them.
+    """
+    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset")).select(
+        F.lit(group).alias("group_id"), "topic", "partition", "offset"
+    )

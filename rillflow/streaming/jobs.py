@@ -352,13 +352,27 @@ def parse_behaviors_stream(
     return start_for_each_batch(messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC), handle, checkpoint, **trigger)
 
 
-def next_positions(records: DataFrame, group: str) -> DataFrame:
-    """Commit requests that move ``group`` past the records it just processed.
+def contact_join_windowed_stream(messages: DataFrame, tolerance_ms: int = 10_000) -> DataFrame:
+    """Phone and address records of one name stamped within ``tolerance_ms``, as a stream.
 
-    One row per partition read: ``offset`` is the next offset to read.
+    A stream-stream join on name with a time band; run it in append mode.
+    No watermark is set, so a record arriving late still finds its partners
+    (the join keeps every record in its state).
     """
-    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset")).select(
-        F.lit(group).alias("group_id"), "topic", "partition", "offset"
+    recs = ct.ingest_contacts(
+        messages.where(F.col("topic") == ct.CONTACT_TOPIC).dropDuplicates(RECORD_ID)
+    ).withColumn("_ms", epoch_ms(F.col("timestamp")))
+    phones = recs.where(F.col("tag") == ct.PHONE).select(
+        F.col("name").alias("p_name"), F.col("payload").alias("phone"), F.col("timestamp").alias("phone_at"),
+        F.col("_ms").alias("p_ms"),
+    )
+    addresses = recs.where(F.col("tag") == ct.ADDRESS).select(
+        F.col("name").alias("a_name"), F.col("payload").alias("address"), F.col("timestamp").alias("address_at"),
+        F.col("_ms").alias("a_ms"),
+    )
+    cond = (F.col("p_name") == F.col("a_name")) & (F.abs(F.col("p_ms") - F.col("a_ms")) <= F.lit(int(tolerance_ms)))
+    return phones.join(addresses, cond).select(
+        F.col("p_name").alias("name"), "phone", "address", "phone_at", "address_at"
     )
 
 
@@ -380,5 +394,5 @@ __all__ = [
     "kv_store_stream",
     "commit_offsets_stream",
     "parse_behaviors_stream",
-    "next_positions",
+    "contact_join_windowed_stream",
 ]

@@ -264,3 +264,29 @@ def test_commit_offsets_stream_keeps_last_commit(spark, sf0001, work):
     from rillflow.operators.offsets import commit_offsets
 
     assert sorted(table.read_latest().collect()) == sorted(commit_offsets(commits).collect())
+
+
+def test_windowed_contact_join_stream_finds_pairs_across_batches(spark, sf0001, work):
+    msgs = read_messages(spark, sf0001, ["contact_info"])
+    # Alternate records between two deliveries, so many pairs straddle them.
+    _drop_files(msgs.withColumn("_b", F.col("offset") % 2), os.path.join(work, "in"), "_b", [1, 0])
+    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
+    q = jobs.contact_join_windowed_stream(stream).writeStream.outputMode("append").format("memory").queryName(
+        "cjw_test").option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start()
+    _run(q)
+    assert sorted(spark.table("cjw_test").collect()) == sorted(ct.contact_join_windowed(msgs).collect())
+
+
+def test_sliding_item_counts_stream_counts_late_events(spark, sf0001, work):
+    from rillflow.operators import behavior as bh
+
+    msgs = read_messages(spark, sf0001, ["user_actions"])
+    median = msgs.select(F.percentile_approx(F.unix_millis("timestamp"), 0.5)).first()[0]
+    with_b = msgs.withColumn("_b", F.when(F.unix_millis("timestamp") > median, 0).otherwise(1))
+    _drop_files(with_b, os.path.join(work, "in"), "_b", [0, 1])
+    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
+    q = jobs.item_counts_sliding_window_stream(stream).writeStream.outputMode("complete").format("memory").queryName(
+        "slide_test").option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start()
+    _run(q)
+    expected = bh.item_counts_sliding_window(bh.behavior_events(msgs, ["item_id", "ts_ms"]))
+    assert sorted(spark.table("slide_test").collect()) == sorted(expected.collect())
