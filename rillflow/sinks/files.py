@@ -1,13 +1,16 @@
 """Per-batch folders of text lines and of typed rows.
 
 Each batch goes to its own ``batch_id=<n>`` folder under the target path.
-Writes use dynamic partition overwrite, so a replayed batch replaces its own
-folder and never duplicates it, while other batches stay untouched.
+Nothing is ever deleted: a batch folder is written once, and a replayed
+batch whose folder already holds committed files is skipped, so a replay
+neither duplicates nor loses a batch.  A stored table covering many batches
+is written in one job into a new folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,15 +21,50 @@ def format_word_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _dynamic(writer):
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def committed(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when ``path`` already holds files written by a finished job.
 
+    Files only appear in a folder when the job that writes them commits (an
+    empty result still leaves one schema-only file), so a folder with files
+    is a finished write.
+    """
+    try:
+        return len(spark.read.format(fmt).load(path).inputFiles()) > 0
+    except AnalysisException:
+        return False
 
-def write_text_batches(lines: DataFrame, path: str) -> None:
-    """Write ``value`` lines into one text folder per ``batch_id``."""
-    _dynamic(lines.select("batch_id", "value").write.partitionBy("batch_id")).text(path)
 
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it.
 
-def write_typed_batches(rows: DataFrame, path: str) -> None:
-    """Write rows into one Parquet folder per ``batch_id``; they reload with their types."""
-    _dynamic(rows.write.partitionBy("batch_id")).parquet(path)
+    Returns True when this call wrote the data.  Appending to a folder that
+    holds no committed files never removes anything.
+    """
+    if committed(df.sparkSession, path, fmt):
+        return False
+    df.write.mode("append").format(fmt).save(path)
+    return True
+
+
+def write_text_batches(lines: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Write ``value`` lines into one text folder per batch.
+
+    With ``batch_id`` (one micro-batch) the lines go to ``<path>/batch_id=<n>``
+    once.  Without it, all batches of a stored table are written in one job
+    into ``path``, which must not exist yet.
+    """
+    if batch_id is not None:
+        write_once(lines.select("value"), f"{path.rstrip('/')}/batch_id={int(batch_id)}", "text")
+        return
+    lines.select("batch_id", "value").write.mode("errorifexists").partitionBy("batch_id").text(path)
+
+
+def write_typed_batches(rows: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Write rows into one Parquet folder per batch; they reload with their types.
+
+    Same rules as :func:`write_text_batches`.
+    """
+    if batch_id is not None:
+        write_once(rows.drop("batch_id"), f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+        return
+    rows.write.mode("errorifexists").partitionBy("batch_id").parquet(path)

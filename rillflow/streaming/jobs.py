@@ -26,7 +26,7 @@ from rillflow.operators import logs as lg
 from rillflow.operators import messages as msg
 from rillflow.operators import offsets as off
 from rillflow.sinks.console import preview
-from rillflow.sinks.files import format_word_counts, write_text_batches, write_typed_batches
+from rillflow.sinks.files import format_word_counts, write_once, write_text_batches, write_typed_batches
 from rillflow.sinks.jdbc import append_jdbc
 from rillflow.sources.messages import RECORD_ID
 from rillflow.streaming import state as st
@@ -34,8 +34,11 @@ from rillflow.streaming.runner import VersionedTable, fan_out, start_for_each_ba
 
 
 def _batch_output(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch result into its own ``micro_batch=<n>`` folder; a replay replaces it."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/micro_batch={int(batch_id)}")
+    """Write one micro-batch result into its own ``micro_batch=<n>`` folder, once.
+
+    A replayed batch finds its folder committed and writes nothing again.
+    """
+    write_once(df, f"{path.rstrip('/')}/micro_batch={int(batch_id)}")
 
 
 def contact_join_stream(
@@ -73,8 +76,8 @@ def word_count_stream(
         words = with_batch_id(batch, batch_id).select("batch_id", F.explode(space_tokens(F.col("value"))).alias("word"))
         counts = words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
         sinks = [
-            lambda d: write_text_batches(format_word_counts(d), text_dir),
-            lambda d: write_typed_batches(d, typed_dir),
+            lambda d: write_text_batches(format_word_counts(d), text_dir, batch_id),
+            lambda d: write_typed_batches(d, typed_dir, batch_id),
         ]
         if show:
             sinks.append(preview)

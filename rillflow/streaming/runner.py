@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillflow.sinks.files import write_once
+
 Handler = Callable[[DataFrame, int], None]
 
 
@@ -85,10 +87,11 @@ def fan_out(batch: DataFrame, sinks: list[Callable[[DataFrame], None]]) -> None:
 class VersionedTable:
     """State kept as one complete table version per batch, in ``version=<n>`` folders.
 
-    Batch ``n`` reads the newest version below ``n`` and overwrites version
-    ``n``, so replaying a batch after a failure rewrites the same version
-    instead of applying its changes twice.  A version becomes visible only
-    when its write job commits.  Versions are
+    Batch ``n`` reads the newest version below ``n`` and writes version ``n``
+    once, so replaying a batch after a failure cannot apply its changes twice
+    and nothing is ever deleted.  A version becomes visible only when its
+    write job commits.  Old versions stay until the owner of the folder
+    removes them.  Versions are
     plain Parquet folders in a shared location, readable by any job.
     """
 
@@ -130,5 +133,8 @@ class VersionedTable:
         return self._version(versions[-1])
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        """Write version ``batch_id``; an empty table still leaves a schema-only file."""
-        df.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/version={int(batch_id)}")
+        """Write version ``batch_id`` once; an empty table still leaves a schema-only file.
+
+        A replayed batch finds its version committed and leaves it as it is.
+        """
+        write_once(df, f"{self.path.rstrip('/')}/version={int(batch_id)}")

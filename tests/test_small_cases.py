@@ -185,14 +185,19 @@ def test_behaviour_messages_round_trip(spark):
     assert sorted(r["key"] for r in messages.collect()) == ["0", "7", "999000001"]
 
 
-def test_text_batches_replace_on_replay(spark, scratch):
+def test_batch_folders_are_written_once(spark, scratch):
     import os
 
     from rillflow.sinks.files import format_word_counts, write_text_batches
 
     counts = spark.createDataFrame([(1, "a", 2), (1, "", 1), (2, "b", 5)], "batch_id long, word string, count long")
     path = os.path.join(scratch, "text")
-    write_text_batches(format_word_counts(counts), path)
-    write_text_batches(format_word_counts(counts.where("batch_id = 1")), path)
+    for b in (1, 2):
+        write_text_batches(format_word_counts(counts.where(f"batch_id = {b}")), path, b)
+    # A replayed batch finds its folder committed and writes nothing.
+    write_text_batches(format_word_counts(counts.where("batch_id = 1")), path, 1)
     lines = sorted((r["batch_id"], r["value"]) for r in spark.read.text(path).collect())
     assert lines == [(1, "(,1)"), (1, "(a,2)"), (2, "(b,5)")]
+    whole = os.path.join(scratch, "whole")
+    write_text_batches(format_word_counts(counts), whole)
+    assert sorted((r["batch_id"], r["value"]) for r in spark.read.text(whole).collect()) == lines
