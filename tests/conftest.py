@@ -45,13 +45,6 @@ def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def odd(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
-
-
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="rillflow-run-")
