@@ -8,11 +8,12 @@ exact answers within their error allowance in the tests instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillflow.operators import behavior as bh
 from rillflow.operators.cooccurrence import item_cooccurrence as _cooccurrence
 from rillflow.operators.recommend import next_item_scores
-from rillflow.plans.sqlparts import events_cte, fdiv, ms
+from rillflow.plans.sqlparts import RECORDS, events_cte, fdiv, jsplit, ms, strict_long
 from rillflow.sources.messages import read_messages
 
 
@@ -212,3 +213,27 @@ def next_item_model(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     """Per user, the ten items most likely to come next after the user's latest item."""
     messages, events = _events(spark, data_dir, "user_id", "item_id", "ts_ms")
     return next_item_scores(events, bh.topic_as_of(messages), top)
+
+
+def behavior_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour records that do not parse, counted per reason, to watch producer quality."""
+    messages = read_messages(spark, data_dir, [bh.BEHAVIOR_TOPIC])
+    rejects = bh.parse_behaviors(bh.behavior_records(messages))[1]
+    return rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+BEHAVIOR_REJECT_REASONS_SQL = f"""
+WITH r AS (SELECT * FROM {RECORDS} WHERE topic = 'user_actions'),
+f AS (SELECT value, {jsplit('value')} AS f FROM r),
+c AS (
+  SELECT CASE
+    WHEN value IS NULL THEN 'null value'
+    WHEN len(f) < 3 THEN 'fewer than three fields'
+    WHEN {strict_long('f[1]')} IS NULL THEN 'bad ts_ms'
+    WHEN {strict_long('f[2]')} IS NULL THEN 'bad user_id'
+    WHEN {strict_long('f[3]')} IS NULL THEN 'bad item_id'
+  END AS reason
+  FROM f
+)
+SELECT reason, count(*) AS records FROM c WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillflow.operators import keyvalue as kv
 from rillflow.sources.tables import read_table
@@ -124,3 +125,29 @@ live AS (
 )
 SELECT epoch_ms(h.h * 3600000) AS hour_start, coalesce(live.n, 0) AS live_keys FROM h LEFT JOIN live USING (h)
 """
+
+
+def kv_malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes whose packed value is malformed, counted per reason, with the keys affected.
+
+    Malformed values are lost histories; the counts show which writer sends
+    them (null, shorter than the count, or a length that does not match it).
+    """
+    malformed = kv.unpack_history(_writes(spark, data_dir))[1]
+    return malformed.groupBy("reason").agg(F.count(F.lit(1)).alias("writes"), F.countDistinct("key").alias("keys"))
+
+
+KV_MALFORMED_VALUES_SQL = """
+WITH w AS (SELECT DISTINCT seq, key, value FROM kv_writes),
+c AS (
+  SELECT key, CASE
+    WHEN value IS NULL THEN 'null value'
+    WHEN octet_length(value) < 4 THEN 'shorter than the count'
+    WHEN CAST(('0x' || substr(hex(value), 1, 8))::UBIGINT AS BIGINT) >= 2147483648
+      OR octet_length(value) <> 4 + 16 * CAST(('0x' || substr(hex(value), 1, 8))::UBIGINT AS BIGINT)
+      THEN 'length does not match the count'
+  END AS reason
+  FROM w
+)
+SELECT reason, count(*) AS writes, count(DISTINCT key) AS keys FROM c WHERE reason IS NOT NULL GROUP BY reason
+"""
