@@ -214,3 +214,12 @@ def test_running_totals_carry_across_blocks(spark):
     small = sorted(tuple(r) for r in wd.running_word_totals(lines, block_batches=2).collect())
     assert small == sorted(tuple(r) for r in wd.running_word_totals(lines).collect())
     assert [r for r in small if r[1] == "a"] == [(0, "a", 1, 1), (2, "a", 1, 2), (4, "a", 2, 4), (5, "a", 1, 5)]
+
+
+def test_routing_by_tag(spark):
+    rows = [("a\t1\t1", "contact_info", 0, 1, 1.0, "a"), ("a\tx\t0", "contact_info", 0, 2, 1.0, "a"),
+            ("a\tx\t0\r", "contact_info", 0, 3, 1.0, "a"), (None, "contact_info", 0, 4, 1.0, "a")]
+    values = ct.message_values(_msgs(spark, rows))
+    assert values.columns == ["value"]
+    assert [r["value"] for r in ct.route_by_tag(values, ct.PHONE).collect()] == ["a\t1\t1"]
+    assert [r["value"] for r in ct.route_by_tag(values, ct.ADDRESS).collect()] == ["a\tx\t0"]
