@@ -290,3 +290,29 @@ def test_sliding_item_counts_stream_counts_late_events(spark, sf0001, work):
     _run(q)
     expected = bh.item_counts_sliding_window(bh.behavior_events(msgs, ["item_id", "ts_ms"]))
     assert sorted(spark.table("slide_test").collect()) == sorted(expected.collect())
+
+
+def test_contact_book_stream_keeps_latest_per_name(spark, sf0001, work):
+    msgs = read_messages(spark, sf0001, ["contact_info"])
+    # Deliveries cut by offset parity, so later records of a name often come in the other batch.
+    _drop_files(msgs.withColumn("_b", F.col("offset") % 2), os.path.join(work, "in"), "_b", [1, 0])
+    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
+    table = VersionedTable(spark, os.path.join(work, "book"),
+                           "name STRING, phone STRING, phone_at TIMESTAMP, address STRING, address_at TIMESTAMP")
+    _run(jobs.contact_book_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
+    assert sorted(table.read_latest().collect()) == sorted(ct.contact_book_upsert(msgs).collect())
+
+
+def test_parse_behaviors_stream_writes_events_and_quarantine(spark, sf0001, work):
+    from rillflow.operators import behavior as bh
+
+    msgs = read_messages(spark, sf0001, ["user_actions"])
+    _drop_files(msgs.withColumn("_b", F.col("offset") % 2), os.path.join(work, "in"), "_b", [0, 1])
+    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
+    events_path, quarantine = os.path.join(work, "events"), os.path.join(work, "quarantine")
+    _run(jobs.parse_behaviors_stream(stream, events_path, quarantine, os.path.join(work, "ckpt"), available_now=True))
+    got = spark.read.parquet(events_path).drop("micro_batch")
+    expected = bh.behavior_events(msgs, ["ts_ms", "user_id", "item_id"]).select("partition", "offset", "ts_ms", "user_id", "item_id")
+    assert sorted(got.collect()) == sorted(expected.collect())
+    rejected = spark.read.parquet(quarantine).select("partition", "offset").distinct().count()
+    assert rejected == bh.parse_behaviors(bh.behavior_records(msgs))[1].count()
