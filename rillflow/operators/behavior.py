@@ -215,24 +215,30 @@ def heavy_hitter_items(events: DataFrame, share: float = 0.005) -> DataFrame:
 
 
 def item_counts_sliding_window(
-    events: DataFrame, window_ms: int = 600_000, slide_ms: int = MS_PER_MINUTE
+    events: DataFrame, window_ms: int = 600_000, slide_ms: int = MS_PER_MINUTE, pre_aggregate: bool = True
 ) -> DataFrame:
     """Events per item in event-time windows of ``window_ms`` sliding every ``slide_ms``.
 
     Windows are ``[s, s + window_ms)`` for every ``s`` that is a multiple of
-    ``slide_ms``; an event falls in ``window_ms / slide_ms`` windows.
+    ``slide_ms``; an event falls in ``window_ms / slide_ms`` windows.  With
+    ``pre_aggregate`` (tables), events are first counted per item and slide,
+    and only those counts are copied into the windows that hold them, so the
+    fan-out applies to counts, not to events.  A streaming query allows one
+    aggregation, so streams copy events into their windows directly.
     """
     if window_ms % slide_ms:
         raise ValueError("window_ms must be a multiple of slide_ms")
     k = window_ms // slide_ms
-    last_start = floor_div(F.col("ts_ms"), slide_ms) * F.lit(slide_ms)
-    starts = events.select(
-        "item_id",
-        F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"),
-        last_start.alias("_s"),
-    ).select("item_id", (F.col("_s") - F.col("_i") * F.lit(slide_ms)).alias("_start"))
+    slide = (floor_div(F.col("ts_ms"), slide_ms) * F.lit(slide_ms)).alias("_s")
+    if pre_aggregate:
+        per_slide = events.groupBy("item_id", slide).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        per_slide = events.select("item_id", slide, F.lit(1).cast("bigint").alias("_n"))
+    starts = per_slide.select(
+        "item_id", "_n", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"), "_s"
+    ).select("item_id", "_n", (F.col("_s") - F.col("_i") * F.lit(slide_ms)).alias("_start"))
     return starts.groupBy(F.timestamp_millis(F.col("_start")).alias("window_start"), "item_id").agg(
-        F.count(F.lit(1)).alias("events")
+        F.sum("_n").cast("bigint").alias("events")
     )
 
 

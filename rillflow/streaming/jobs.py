@@ -269,7 +269,7 @@ def item_counts_sliding_window_stream(messages: DataFrame) -> DataFrame:
     its windows; the state keeps every window.
     """
     events, _ = bh.parse_behaviors(messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC))
-    return bh.item_counts_sliding_window(events.dropDuplicates(RECORD_ID))
+    return bh.item_counts_sliding_window(events.dropDuplicates(RECORD_ID), pre_aggregate=False)
 
 
 def topic_throughput_per_minute_stream(messages: DataFrame) -> DataFrame:
