@@ -120,14 +120,16 @@ def _requests(lookups: DataFrame) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def lookup_keys(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
+def lookup_keys(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL_MS, block_ms: int = MS_PER_HOUR) -> DataFrame:
     """One answer per requested key, in request order, at each lookup's own time.
 
     Rows ``lookup_id, position, key, value, found``; a missing, deleted or
     expired key gives a null value and ``found = false``.  Empty and null key
     lists give no rows.
     """
-    return _answers(_requests(lookups), writes, ttl_ms).select("lookup_id", "position", "key", "value", "found")
+    return _answers(_requests(lookups), writes, ttl_ms, block_ms).select(
+        "lookup_id", "position", "key", "value", "found"
+    )
 
 
 def kv_lookup_hit_rates(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
