@@ -1,6 +1,6 @@
 """Writers for the results of the jobs."""
 
-from rillflow.sinks.files import write_text_batches, write_typed_batches, format_word_counts
+from rillflow.sinks.files import format_word_counts, write_message_dump, write_text_batches, write_typed_batches
 from rillflow.sinks.jdbc import append_jdbc, load_jdbc
 from rillflow.sinks.topic import write_topic
 from rillflow.sinks.console import preview
@@ -8,6 +8,7 @@ from rillflow.sinks.console import preview
 __all__ = [
     "write_text_batches",
     "write_typed_batches",
+    "write_message_dump",
     "format_word_counts",
     "append_jdbc",
     "load_jdbc",

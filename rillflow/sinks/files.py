@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.time import epoch_ms, utc_day_of_ms
+
 
 def format_word_counts(counts: DataFrame) -> DataFrame:
     """Render ``(word,count)`` lines, keeping ``batch_id`` for partitioning."""
@@ -68,3 +70,19 @@ def write_typed_batches(rows: DataFrame, path: str, batch_id: int | None = None)
         write_once(rows.drop("batch_id"), f"{path.rstrip('/')}/batch_id={int(batch_id)}")
         return
     rows.write.mode("errorifexists").partitionBy("batch_id").parquet(path)
+
+
+def write_message_dump(messages: DataFrame, path: str) -> None:
+    """Store message records partitioned by topic and UTC day of record time.
+
+    Jobs that read one topic (every job here does) then skip the other
+    topics' files entirely: the topic filter becomes a partition filter.
+    ``path`` is the table folder, for example ``<data_dir>/messages.parquet``,
+    and must not exist yet.
+    """
+    (
+        messages.withColumn("day", utc_day_of_ms(epoch_ms(F.col("timestamp"))))
+        .write.mode("errorifexists")
+        .partitionBy("topic", "day")
+        .parquet(path)
+    )

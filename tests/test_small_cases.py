@@ -223,3 +223,23 @@ def test_routing_by_tag(spark):
     assert values.columns == ["value"]
     assert [r["value"] for r in ct.route_by_tag(values, ct.PHONE).collect()] == ["a\t1\t1"]
     assert [r["value"] for r in ct.route_by_tag(values, ct.ADDRESS).collect()] == ["a\tx\t0"]
+
+
+def test_topic_partitioned_dump_gives_same_results_and_prunes(spark, data_root, scratch):
+    import contextlib
+    import io
+    import os
+
+    from rillflow.plans import contacts as plan_contacts
+    from rillflow.sinks.files import write_message_dump
+    from rillflow.sources.messages import read_messages
+
+    folder = os.path.join(data_root, "sf0.001")
+    write_message_dump(read_messages(spark, folder), os.path.join(scratch, "messages.parquet"))
+    assert sorted(plan_contacts.contact_join(spark, scratch).collect()) == sorted(
+        plan_contacts.contact_join(spark, folder).collect()
+    )
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        read_messages(spark, scratch, ["contact_info"]).explain()
+    assert "PartitionFilters: [isnotnull(topic" in plan.getvalue()
