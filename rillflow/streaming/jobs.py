@@ -355,6 +355,44 @@ def parse_behaviors_stream(
     return start_for_each_batch(messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC), handle, checkpoint, **trigger)
 
 
+def behavior_sessions_stream(
+    messages: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    gap_ms: int = bh.SESSION_GAP_MS,
+    dedupe_delay: str = "3 days",
+    **trigger,
+) -> StreamingQuery:
+    """Keep each user's sessions in state and maintain the session table, late events included.
+
+    Per-user state holds the sessions so far; a late event extends a session
+    or merges two.  Each batch's changed sessions replace their rows in the
+    stored table and merged-away sessions are removed from it, so the table
+    always equals cutting all events seen so far into sessions.  Replayed
+    copies of a record are dropped when they arrive within ``dedupe_delay``
+    of record time; the event time inside the value may be arbitrarily late.
+    """
+    recs = messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC)
+    events, _ = bh.parse_behaviors(recs)
+    distinct = (
+        events.select(*RECORD_ID, "user_id", "ts_ms", F.col("timestamp").cast("timestamp").alias("_rec_ts"))
+        .withWatermark("_rec_ts", dedupe_delay)
+        .dropDuplicatesWithinWatermark(RECORD_ID)
+    )
+    changes = distinct.select("user_id", "ts_ms").groupBy("user_id").applyInPandasWithState(
+        lambda k, c, s: st.update_sessions(k, c, s, gap_ms), st.SESSION_OUT, st.SESSION_STATE, "update", "NoTimeout"
+    )
+    keys = ["user_id", "session_start_ms"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        old = table.read_before(batch_id)
+        current = batch.where(~F.col("deleted")).drop("deleted")
+        merged = current if old is None else old.join(batch.select(*keys), keys, "left_anti").unionByName(current)
+        table.write(batch_id, merged)
+
+    return start_for_each_batch(changes, handle, checkpoint, output_mode="update", **trigger)
+
+
 def contact_join_windowed_stream(messages: DataFrame, tolerance_ms: int = 10_000) -> DataFrame:
     """Phone and address records of one name stamped within ``tolerance_ms``, as a stream.
 
@@ -398,4 +436,5 @@ __all__ = [
     "commit_offsets_stream",
     "parse_behaviors_stream",
     "contact_join_windowed_stream",
+    "behavior_sessions_stream",
 ]

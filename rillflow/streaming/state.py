@@ -99,3 +99,52 @@ def running_totals(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     state.update((total, last_batch, last_count))
     if rows:
         yield pd.DataFrame(rows, columns=["batch_id", "word", "count", "total"])
+
+
+SESSION_STATE = "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+SESSION_OUT = "user_id BIGINT, session_start_ms BIGINT, session_end_ms BIGINT, events BIGINT, deleted BOOLEAN"
+
+
+def merge_sessions(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap_ms: int):
+    """Merge sessions sorted by start wherever the gap to the previous one is at most ``gap_ms``."""
+    out_s, out_e, out_c = [], [], []
+    for s, e, c in zip(starts.tolist(), ends.tolist(), counts.tolist()):
+        if out_s and s - out_e[-1] <= gap_ms:
+            out_e[-1] = max(out_e[-1], e)
+            out_c[-1] += c
+        else:
+            out_s.append(s)
+            out_e.append(e)
+            out_c.append(c)
+    return out_s, out_e, out_c
+
+
+def update_sessions(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, gap_ms: int = 1_800_000
+) -> Iterator[pd.DataFrame]:
+    """Fold a user's new events into its sessions, late events included.
+
+    A late event can extend a session or join two sessions into one.  The
+    output lists every session of the user that is new or changed, and marks
+    sessions that disappeared in a merge as ``deleted``, so a sink keyed by
+    ``(user_id, session_start_ms)`` stays exact.
+    """
+    (user_id,) = key
+    if state.exists:
+        old_s, old_e, old_c = (np.asarray(x, dtype="int64") for x in state.get)
+    else:
+        old_s = old_e = old_c = np.empty(0, dtype="int64")
+    new_ts = [pdf["ts_ms"].to_numpy(dtype="int64") for pdf in chunks]
+    ts = np.concatenate(new_ts) if new_ts else np.empty(0, dtype="int64")
+    starts = np.concatenate([old_s, ts])
+    ends = np.concatenate([old_e, ts])
+    counts = np.concatenate([old_c, np.ones(len(ts), dtype="int64")])
+    order = np.lexsort((ends, starts))
+    s, e, c = merge_sessions(starts[order], ends[order], counts[order], gap_ms)
+    state.update((s, e, c))
+    before = {int(a): (int(b), int(n)) for a, b, n in zip(old_s.tolist(), old_e.tolist(), old_c.tolist())}
+    after = {a: (b, n) for a, b, n in zip(s, e, c)}
+    rows = [(int(user_id), a, b, n, False) for a, (b, n) in after.items() if before.get(a) != (b, n)]
+    rows += [(int(user_id), a, b, n, True) for a, (b, n) in before.items() if a not in after]
+    if rows:
+        yield pd.DataFrame(rows, columns=["user_id", "session_start_ms", "session_end_ms", "events", "deleted"])

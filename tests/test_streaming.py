@@ -316,3 +316,17 @@ def test_parse_behaviors_stream_writes_events_and_quarantine(spark, sf0001, work
     assert sorted(got.collect()) == sorted(expected.collect())
     rejected = spark.read.parquet(quarantine).select("partition", "offset").distinct().count()
     assert rejected == bh.parse_behaviors(bh.behavior_records(msgs))[1].count()
+
+
+def test_sessions_stream_merges_late_events(spark, sf0001, work):
+    from rillflow.operators import behavior as bh
+
+    msgs = read_messages(spark, sf0001, ["user_actions"])
+    # Events split by offset parity: the second delivery fills gaps inside the first one's sessions.
+    _drop_files(msgs.withColumn("_b", F.col("offset") % 2), os.path.join(work, "in"), "_b", [0, 1])
+    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
+    table = VersionedTable(spark, os.path.join(work, "sessions"),
+                           "user_id BIGINT, session_start_ms BIGINT, session_end_ms BIGINT, events BIGINT")
+    _run(jobs.behavior_sessions_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
+    expected = bh.behavior_sessions(bh.behavior_events(msgs, ["user_id", "ts_ms"]))
+    assert sorted(table.read_latest().collect()) == sorted(expected.collect())
