@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rillflow.session import cut_lineage
 
+
 def connected_components(
     edges: DataFrame, left: str, right: str, max_iterations: int | None = None
 ) -> DataFrame:
@@ -32,7 +33,6 @@ def connected_components(
     e = edges.select(F.col(left).alias("v"), F.col(right).alias("w")).distinct()
     e = cut_lineage(e)
     labels = e.select("v").distinct().withColumn("label", F.col("v"))
-    labels = cut_lineage(labels)
     rounds = 0
     while True:
         rounds += 1
