@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import space_tokens
-from rillflow.functions.time import MS_PER_MINUTE, batch_of_ms, epoch_ms, floor_div, utc_floor_ts
+from rillflow.functions.time import MS_PER_MINUTE, batch_of_ms, epoch_ms, utc_floor_ts
 from rillflow.operators.counting import distinct_estimate, heavy_hitters
 
 BATCH_MS = 5000
@@ -107,27 +107,14 @@ def word_counts_per_minute(lines: DataFrame) -> DataFrame:
     return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_totals(lines: DataFrame, interval_ms: int = BATCH_MS, block_batches: int = 4096) -> DataFrame:
+def running_word_totals(lines: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     """Per batch and word: the batch count and the running total over all batches so far.
 
-    The running sum runs over per-batch counts, one row per batch a word
-    occurs in.  Batches are grouped into blocks of ``block_batches``; each
-    block's sum is carried forward from a small per-word summary, so even a
-    word found in every batch (the empty token) is summed block by block in
-    many tasks.
+    The running sum is a window per word over that word's per-batch counts,
+    so a word's window holds at most one row per batch: its size is bounded
+    by the time span divided by the batch length (about 120,000 rows per
+    week of 5-second batches), not by how often the word occurs.
     """
-    counts = word_count_batches(lines, interval_ms).withColumn("_blk", floor_div(F.col("batch_id"), block_batches))
-    sums = counts.groupBy("word", "_blk").agg(F.sum("count").alias("_s"))
-    carried = sums.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_s").over(Window.partitionBy("word").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_s")
-    inner = Window.partitionBy("word", "_blk").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        counts.join(carried, ["word", "_blk"])
-        .withColumn("total", (F.sum("count").over(inner) + F.col("_before")).cast("bigint"))
-        .select("batch_id", "word", "count", "total")
-    )
+    counts = word_count_batches(lines, interval_ms)
+    w = Window.partitionBy("word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("total", F.sum("count").over(w).cast("bigint"))

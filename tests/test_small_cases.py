@@ -203,7 +203,7 @@ def test_batch_folders_are_written_once(spark, scratch):
     assert sorted((r["batch_id"], r["value"]) for r in spark.read.text(whole).collect()) == lines
 
 
-def test_running_totals_carry_across_blocks(spark):
+def test_running_totals(spark):
     import datetime as dt
 
     from rillflow.operators import words as wd
@@ -211,8 +211,7 @@ def test_running_totals_carry_across_blocks(spark):
     # Lines made up for the test, one batch every 5 seconds.
     rows = [(i, dt.datetime.fromtimestamp(5 * i, UTC), v) for i, v in enumerate(["a b", "", "a", "  ", "b a a", "a"])]
     lines = spark.createDataFrame(rows, schemas.TEXT_LINE)
-    small = sorted(tuple(r) for r in wd.running_word_totals(lines, block_batches=2).collect())
-    assert small == sorted(tuple(r) for r in wd.running_word_totals(lines).collect())
+    small = sorted(tuple(r) for r in wd.running_word_totals(lines).collect())
     assert [r for r in small if r[1] == "a"] == [(0, "a", 1, 1), (2, "a", 1, 2), (4, "a", 2, 4), (5, "a", 1, 5)]
 
 
