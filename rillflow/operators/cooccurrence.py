@@ -89,6 +89,7 @@ def item_pair_users(user_items: DataFrame, min_users: int = 2) -> DataFrame:
 
     ``user_items`` has columns ``user_id, item_id``; repeats are ignored.
     """
+    # Distinct first: a user then sends each item once, however many events it has.
     distinct = user_items.select(F.col("user_id").cast("long"), F.col("item_id").cast("long")).distinct()
     by_user = distinct.repartition("user_id").sortWithinPartitions("user_id", "item_id")
     partial = by_user.mapInPandas(_pair_counts, schema=_SCHEMA)
