@@ -1,7 +1,7 @@
-"""Reusable DuckDB SQL fragments for the reference queries that test the jobs.
+"""Reusable DuckDB SQL fragments for the reference SQL that tests the jobs.
 
-The reference queries restate each job's result independently of Spark, as
-plain SQL over the stored tables registered as views under their table names.
+The reference SQL restates each job's result independently of Spark, as plain
+SQL over the stored tables registered as views under their table names.
 """
 
 TAB = "chr(9)"
