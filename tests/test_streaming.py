@@ -330,3 +330,37 @@ def test_sessions_stream_merges_late_events(spark, sf0001, work):
     _run(jobs.behavior_sessions_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
     expected = bh.behavior_sessions(bh.behavior_events(msgs, ["user_id", "ts_ms"]))
     assert sorted(table.read_latest().collect()) == sorted(expected.collect())
+
+
+def test_sql_over_log_batches_stream(spark, sf0001, work):
+    lines = read_table(spark, sf0001, "log_lines")
+    folder = os.path.join(work, "logs")
+    os.makedirs(folder)
+    for i, p in enumerate(r["path"] for r in lines.select("path").distinct().orderBy("path").collect()):
+        rows = lines.where(F.col("path") == p).orderBy("line_no").collect()
+        with open(os.path.join(folder, f"f{i:03d}.log"), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(r["value"] + "\n" for r in rows))
+    got = []
+
+    def sink(df, batch_id):
+        got.extend(tuple(r) for r in df.collect())
+
+    statement = "SELECT logLevel, count(*) AS n FROM {all_data} GROUP BY logLevel"
+    _run(jobs.sql_over_log_batches_stream(read_text_dir_stream(spark, folder, max_files_per_trigger=100), statement,
+                                          sink, os.path.join(work, "ckpt"), available_now=True))
+    from rillflow.operators.logs import ingest_logs
+
+    expected = ingest_logs(lines)[0].groupBy("logLevel").count()
+    assert sorted(got) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_upsert_stream_replaces_rows_by_key(spark, work):
+    folder = os.path.join(work, "in")
+    os.makedirs(folder)
+    # Two deliveries of made-up rows: the second updates key "a" and adds "c".
+    for i, rows in enumerate([[("a", 1), ("b", 2)], [("a", 5), ("c", 7)]]):
+        spark.createDataFrame(rows, "k string, v long").coalesce(1).write.parquet(os.path.join(folder, f"d{i}"))
+    stream = spark.readStream.schema("k string, v long").option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*"))
+    table = VersionedTable(spark, os.path.join(work, "t"), "k STRING, v BIGINT")
+    _run(jobs.upsert_stream(stream, ["k"], table, os.path.join(work, "ckpt"), available_now=True))
+    assert sorted(tuple(r) for r in table.read_latest().collect()) == [("a", 5), ("b", 2), ("c", 7)]
