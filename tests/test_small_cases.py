@@ -242,3 +242,20 @@ def test_topic_partitioned_dump_gives_same_results_and_prunes(spark, data_root,
     with contextlib.redirect_stdout(plan):
         read_messages(spark, scratch, ["contact_info"]).explain()
     assert "PartitionFilters: [isnotnull(topic" in plan.getvalue()
+
+
+def test_pending_read_then_commit_moves_the_group(spark):
+    rows = [("v", "t", 0, o, float(o), "k") for o in (5, 6, 8, 9)] + [("v", "t", 1, o, float(o), "k") for o in (1, 2)]
+    m = _msgs(spark, rows)
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 6, None, dt.datetime.fromtimestamp(1, UTC), 1)], schemas.OFFSET_COMMIT
+    )
+    pending = off.pending_messages(commits, m, "g")
+    assert sorted((r["partition"], r["offset"]) for r in pending.collect()) == [(0, 6), (0, 8), (0, 9)]
+    new = off.next_positions(pending, "g").select(
+        "*", F.lit(None).cast("string").alias("metadata"),
+        F.lit(dt.datetime.fromtimestamp(2, UTC)).alias("committed_at"), F.lit(2).cast("long").alias("seq"),
+    )
+    progress = off.commit_offsets(new, off.commit_offsets(commits))
+    assert [(r["partition"], r["offset"]) for r in progress.collect()] == [(0, 10)]
+    assert off.pending_messages(progress, m, "g").count() == 0

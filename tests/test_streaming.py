@@ -73,10 +73,15 @@ def test_word_count_stream_equals_table_and_replays_cleanly(spark, sf0001, work)
 def test_contact_join_stream_per_batch(spark, sf0001, work):
     msgs = read_messages(spark, sf0001, ["contact_info"])
     with_b = msgs.withColumn("_b", F.col("offset") % 2)
-    _drop_files(with_b, os.path.join(work, "in"), "_b", [0, 1])
-    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
+    _drop_files(with_b, os.path.join(work, "staged"), "_b", [0, 1])
+    folder = os.path.join(work, "in")
+    os.makedirs(folder)
     out = os.path.join(work, "out")
-    _run(jobs.contact_join_stream(stream, out, os.path.join(work, "ckpt"), show=False, available_now=True))
+    # Stop after the first delivery, then resume from the checkpoint: nothing lost, nothing repeated.
+    for name in ("batch-0000.parquet", "batch-0001.parquet"):
+        os.rename(os.path.join(work, "staged", name), os.path.join(folder, name))
+        stream = read_messages_stream(spark, folder, max_files_per_trigger=1)
+        _run(jobs.contact_join_stream(stream, out, os.path.join(work, "ckpt"), show=False, available_now=True))
     got = sorted((r["micro_batch"], r["line"]) for r in spark.read.parquet(out).collect())
     expected = []
     for b in (0, 1):
@@ -187,13 +192,17 @@ def test_recent_behavior_stream_matches_table(spark, sf0001, work):
     first = msgs.where(F.unix_millis("timestamp") <= median)
     second = msgs.where(F.unix_millis("timestamp") > median).unionByName(first.limit(20))
     both = first.withColumn("_b", F.lit(0)).unionByName(second.withColumn("_b", F.lit(1)))
-    _drop_files(both, os.path.join(work, "in"), "_b", [0, 1])
-    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
+    _drop_files(both, os.path.join(work, "staged"), "_b", [0, 1])
+    folder = os.path.join(work, "in")
+    os.makedirs(folder)
     store = os.path.join(work, "store")
-    query = jobs.recent_behavior_stream(stream, store, os.path.join(work, "q"), os.path.join(work, "ckpt"), available_now=True)
-    _run(query)
-    for q in spark.streams.active:
-        q.awaitTermination()
+    # The query stops after the first delivery and resumes from its checkpoint for the second.
+    for name in ("batch-0000.parquet", "batch-0001.parquet"):
+        os.rename(os.path.join(work, "staged", name), os.path.join(folder, name))
+        stream = read_messages_stream(spark, folder, max_files_per_trigger=1)
+        _run(jobs.recent_behavior_stream(stream, store, os.path.join(work, "q"), os.path.join(work, "ckpt"), available_now=True))
+        for q in spark.streams.active:
+            q.awaitTermination()
     as_of = msgs.agg(F.max(F.unix_millis("timestamp"))).first()[0]
     live = kv.live_entries(spark.read.parquet(store).drop("micro_batch"), as_of)
     # Unpack the stored values and prune them at the topic's newest time, as the table job does.
