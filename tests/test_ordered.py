@@ -69,3 +69,21 @@ def test_lookups_do_not_depend_on_block_size(spark, data_root):
     base = sorted(kv.lookup_keys(lookups, writes).collect())
     assert sorted(kv.lookup_keys(lookups, writes, block_ms=60_000).collect()) == base
     assert sorted(kv.lookup_keys(lookups, writes, block_ms=86_400_000 * 30).collect()) == base
+
+
+def test_hot_group_is_spread_over_tasks(spark):
+    # One made-up topic partition holding most rows, offsets spread over many blocks.
+    hot = spark.range(0, 200_000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                                         F.col("id").alias("offset"), (F.col("id") % 97).alias("v"))
+    cold = spark.range(0, 1_000).select(F.lit("t").alias("topic"), F.lit(1).alias("partition"),
+                                        F.col("id").alias("offset"), F.lit(1).alias("v"))
+    df = hot.unionByName(cold)
+    ranked = position_in_group(df, ["topic", "partition"], "offset", block_size=10_000)
+    # Small test data would otherwise be coalesced into one task by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = ranked.where("partition = 0").select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1
+    assert ranked.where("partition = 0 and position = offset").count() == 200_000
