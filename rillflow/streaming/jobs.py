@@ -324,11 +324,7 @@ def kv_store_stream(writes: DataFrame, table: VersionedTable, checkpoint: str, t
     def handle(batch: DataFrame, batch_id: int) -> None:
         old = table.read_before(batch_id)
         merged = batch if old is None else old.unionByName(batch.select(*old.columns))
-        as_of = merged.agg(F.max("written_ms")).first()[0]
-        if as_of is None:
-            table.write(batch_id, merged)
-            return
-        table.write(batch_id, kv.live_entries(merged, int(as_of), ttl_ms))
+        table.write(batch_id, kv.live_entries(merged, None, ttl_ms))
 
     return start_for_each_batch(writes, handle, checkpoint, **trigger)
 

@@ -4,8 +4,8 @@
 the micro-batch as an ordinary DataFrame plus its batch id, so the operators
 written for stored tables serve streams unchanged.  Progress is kept in the
 checkpoint folder; a restarted query replays an unfinished batch with the same
-batch id, so handlers write idempotently per batch id (dynamic partition
-overwrite of ``batch_id=<n>`` folders, or versioned state tables).
+batch id, so handlers write idempotently per batch id: each batch's output
+folder and each state version is written once.
 """
 
 from __future__ import annotations
