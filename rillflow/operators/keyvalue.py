@@ -133,7 +133,7 @@ def lookup_keys(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL_MS, blo
 
 
 def kv_lookup_hit_rates(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
-    """Per UTC day of request: lookups, requested keys, keys answered and the hit rate."""
+    """Per UTC day with requested keys: lookups, requested keys, keys answered and the hit rate."""
     per_lookup = lookups.where(F.col("keys").isNotNull()).groupBy(
         utc_day_of_ms(F.col("requested_ms")).alias("day")
     ).agg(F.count(F.lit(1)).alias("lookups"))
@@ -141,10 +141,9 @@ def kv_lookup_hit_rates(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL
     per_day = answers.groupBy(utc_day_of_ms(F.col("as_of_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if("found").alias("hits")
     )
-    requests = F.coalesce(F.col("requests"), F.lit(0))
-    hits = F.coalesce(F.col("hits"), F.lit(0))
-    return per_lookup.join(per_day, "day", "left").select(
-        "day", "lookups", requests.alias("requests"), hits.alias("hits"), F.try_divide(hits, requests).alias("hit_rate")
+    # Only days with at least one requested key have a hit rate.
+    return per_lookup.join(per_day, "day").select(
+        "day", "lookups", "requests", "hits", (F.col("hits") / F.col("requests")).alias("hit_rate")
     )
 
 

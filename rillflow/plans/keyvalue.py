@@ -77,9 +77,8 @@ l AS (SELECT CAST(epoch_ms(requested_ms) AS DATE) AS day, count(*) AS lookups FR
       WHERE keys IS NOT NULL GROUP BY ALL),
 h AS (SELECT CAST(epoch_ms(requested_ms) AS DATE) AS day, count(*) AS requests,
              count(*) FILTER (WHERE found) AS hits FROM ans GROUP BY ALL)
-SELECT day, lookups, coalesce(requests, 0) AS requests, coalesce(hits, 0) AS hits,
-       CASE WHEN coalesce(requests, 0) > 0 THEN hits / requests END AS hit_rate
-FROM l LEFT JOIN h USING (day)
+SELECT day, lookups, requests, hits, hits / requests AS hit_rate
+FROM l JOIN h USING (day)
 """
 
 
