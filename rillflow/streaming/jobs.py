@@ -30,7 +30,7 @@ from rillflow.sinks.files import format_word_counts, write_once, write_text_batc
 from rillflow.sinks.jdbc import append_jdbc
 from rillflow.sources.messages import RECORD_ID
 from rillflow.streaming import state as st
-from rillflow.streaming.runner import VersionedTable, fan_out, start_for_each_batch, with_batch_id
+from rillflow.streaming.runner import BucketedTable, VersionedTable, fan_out, start_for_each_batch, with_batch_id
 
 
 def _batch_output(df: DataFrame, path: str, batch_id: int) -> None:
@@ -305,35 +305,45 @@ def dedupe_messages_stream(messages: DataFrame, output: str, checkpoint: str, **
     return start_for_each_batch(distinct, handle, checkpoint, **trigger)
 
 
-def contact_book_stream(messages: DataFrame, table: VersionedTable, checkpoint: str, **trigger) -> StreamingQuery:
-    """Merge each batch of contact records into the stored contact table."""
+def contact_book_stream(messages: DataFrame, table: BucketedTable, checkpoint: str, **trigger) -> StreamingQuery:
+    """Merge each batch of contact records into the stored contact table (keyed by ``name``).
+
+    Only the hash buckets of the names in the batch are rewritten.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old = table.read_before(batch_id)
-        table.write(batch_id, ct.contact_book_upsert(batch, old))
+        latest = ct.contact_book_upsert(batch)
+        table.merge(batch_id, latest, lambda old, new: new if old is None else ct.merge_contact_tables(old, new))
 
     return start_for_each_batch(messages.where(F.col("topic") == ct.CONTACT_TOPIC), handle, checkpoint, **trigger)
 
 
-def kv_store_stream(writes: DataFrame, table: VersionedTable, checkpoint: str, ttl_ms: int = kv.TTL_MS, **trigger) -> StreamingQuery:
-    """Merge each batch of key-value writes into the stored entries and drop expired ones.
+def kv_store_stream(writes: DataFrame, table: BucketedTable, checkpoint: str, ttl_ms: int = kv.TTL_MS, **trigger) -> StreamingQuery:
+    """Merge each batch of key-value writes into the stored entries (keyed by ``key``).
 
-    Expiry is judged at the newest write time seen so far.
+    The last write by ``seq`` wins per key.  Entries that expired before the
+    newest write seen in the touched buckets are removed; read the table with
+    :func:`rillflow.operators.keyvalue.live_entries` at the time of reading.
     """
 
+    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        merged = new if old is None else old.unionByName(new.select(*old.columns))
+        return kv.live_entries(merged, None, ttl_ms)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old = table.read_before(batch_id)
-        merged = batch if old is None else old.unionByName(batch.select(*old.columns))
-        table.write(batch_id, kv.live_entries(merged, None, ttl_ms))
+        table.merge(batch_id, batch.select("key", "value", "written_ms", "seq"), combine)
 
     return start_for_each_batch(writes, handle, checkpoint, **trigger)
 
 
-def commit_offsets_stream(commits: DataFrame, table: VersionedTable, checkpoint: str, **trigger) -> StreamingQuery:
-    """Merge each batch of commit requests into the progress table; the last seq wins."""
+def commit_offsets_stream(commits: DataFrame, table: BucketedTable, checkpoint: str, **trigger) -> StreamingQuery:
+    """Merge each batch of commit requests into the progress table; the last seq wins.
+
+    The table is keyed by ``group_id, topic, partition``.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, off.commit_offsets(batch, table.read_before(batch_id)))
+        table.merge(batch_id, batch, lambda old, new: off.commit_offsets(new, old))
 
     return start_for_each_batch(commits, handle, checkpoint, **trigger)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -138,3 +138,78 @@ class VersionedTable:
         A replayed batch finds its version committed and leaves it as it is.
         """
         write_once(df, f"{self.path.rstrip('/')}/version={int(batch_id)}")
+
+
+class BucketedTable:
+    """A keyed state table whose micro-batches rewrite only the buckets they touch.
+
+    Rows are spread over ``buckets`` hash buckets of ``keys``.  Each bucket is
+    stored as complete versions, ``bucket=<b>/version=<n>``; batch ``n``
+    reads the newest version below ``n`` of each bucket its updates touch,
+    merges, and writes version ``n`` of just those buckets in one job.  The
+    cost of a batch therefore follows the size of the touched buckets, not of
+    the whole table.  A bucket emptied by a batch gets a placeholder row, so
+    an older version cannot come back.  Versions are written once and never
+    deleted; a replayed batch finds its version written and skips.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.buckets = int(buckets)
+        self._stored = f"{schema}, _placeholder BOOLEAN, bucket INT, version BIGINT"
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _listing(self) -> dict[int, list[int]]:
+        try:
+            files = self.spark.read.schema(self._stored).parquet(self.path).inputFiles()
+        except AnalysisException:
+            return {}
+        found: dict[int, set[int]] = {}
+        for f in files:
+            parts = dict(p.split("=", 1) for p in f.split("/") if p.startswith(("bucket=", "version=")))
+            if "bucket" in parts and "version" in parts:
+                found.setdefault(int(parts["bucket"]), set()).add(int(parts["version"]))
+        return {b: sorted(v) for b, v in found.items()}
+
+    def _read(self, wanted: dict[int, int]) -> DataFrame:
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        folders = [f"{self.path}/bucket={b}/version={v}" for b, v in sorted(wanted.items())]
+        rows = self.spark.read.option("basePath", self.path).schema(self._stored).parquet(*folders)
+        return rows.where(~F.col("_placeholder")).drop("_placeholder", "bucket", "version")
+
+    def read_latest(self) -> DataFrame:
+        """The current table: the newest version of every bucket."""
+        return self._read({b: v[-1] for b, v in self._listing().items()})
+
+    def merge(self, batch_id: int, updates: DataFrame, combine) -> None:
+        """Apply ``combine(old_rows_or_None, updates)`` to the buckets ``updates`` touch."""
+        listing = self._listing()
+        if any(batch_id in versions for versions in listing.values()):
+            return
+        touched = [r[0] for r in updates.select(self.bucket_of().alias("b")).distinct().collect()]
+        before = {}
+        for b in touched:
+            older = [v for v in listing.get(b, []) if v < batch_id]
+            if older:
+                before[b] = older[-1]
+        old = self._read(before) if before else None
+        merged = combine(old, updates).withColumn("bucket", self.bucket_of()).withColumn("_placeholder", F.lit(False))
+        emptied = (
+            self.spark.createDataFrame([(b,) for b in touched], "bucket INT")
+            .join(merged.select("bucket").distinct(), "bucket", "left_anti")
+        )
+        empty_row = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.spark.createDataFrame([], self.schema).schema]
+        placeholders = emptied.select(*empty_row, F.lit(True).alias("_placeholder"), "bucket")
+        out = merged.select(*placeholders.columns).unionByName(placeholders)
+        (
+            out.withColumn("version", F.lit(int(batch_id)).cast("bigint"))
+            .write.mode("append")
+            .partitionBy("bucket", "version")
+            .parquet(self.path)
+        )

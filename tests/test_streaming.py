@@ -22,7 +22,7 @@ from rillflow.sources.messages import read_messages, read_messages_stream
 from rillflow.sources.tables import read_table
 from rillflow.sources.text import read_text_dir, read_text_dir_stream
 from rillflow.streaming import jobs
-from rillflow.streaming.runner import VersionedTable
+from rillflow.streaming.runner import BucketedTable, VersionedTable
 
 
 @pytest.fixture()
@@ -159,7 +159,8 @@ def test_kv_store_stream_matches_table(spark, sf0001, work):
     with_b = writes.withColumn("_b", (F.col("written_ms") % 3))
     _drop_files(with_b, os.path.join(work, "in"), "_b", [0, 1, 2])
     stream = spark.readStream.schema(schemas.KV_WRITE).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in"))
-    table = VersionedTable(spark, os.path.join(work, "store"), "key STRING, value BINARY, written_ms BIGINT, seq BIGINT")
+    table = BucketedTable(spark, os.path.join(work, "store"), "key STRING, value BINARY, written_ms BIGINT, seq BIGINT",
+                          ["key"], buckets=4)
     _run(jobs.kv_store_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
     as_of = writes.agg(F.max("written_ms")).first()[0]
     got = kv.live_entries(table.read_latest(), as_of)
@@ -267,8 +268,9 @@ def test_commit_offsets_stream_keeps_last_commit(spark, sf0001, work):
     commits = read_table(spark, sf0001, "offset_commits")
     _drop_files(commits.withColumn("_b", F.col("seq") % 2), os.path.join(work, "in"), "_b", [1, 0])
     stream = spark.readStream.schema(schemas.OFFSET_COMMIT).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in"))
-    table = VersionedTable(spark, os.path.join(work, "progress"),
-                           "group_id STRING, topic STRING, partition INT, offset BIGINT, metadata STRING, committed_at TIMESTAMP, seq BIGINT")
+    table = BucketedTable(spark, os.path.join(work, "progress"),
+                          "group_id STRING, topic STRING, partition INT, offset BIGINT, metadata STRING, committed_at TIMESTAMP, seq BIGINT",
+                          ["group_id", "topic", "partition"], buckets=4)
     _run(jobs.commit_offsets_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
     from rillflow.operators.offsets import commit_offsets
 
@@ -306,8 +308,8 @@ def test_contact_book_stream_keeps_latest_per_name(spark, sf0001, work):
     # Deliveries cut by offset parity, so later records of a name often come in the other batch.
     _drop_files(msgs.withColumn("_b", F.col("offset") % 2), os.path.join(work, "in"), "_b", [1, 0])
     stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
-    table = VersionedTable(spark, os.path.join(work, "book"),
-                           "name STRING, phone STRING, phone_at TIMESTAMP, address STRING, address_at TIMESTAMP")
+    table = BucketedTable(spark, os.path.join(work, "book"),
+                          "name STRING, phone STRING, phone_at TIMESTAMP, address STRING, address_at TIMESTAMP", ["name"], buckets=4)
     _run(jobs.contact_book_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
     assert sorted(table.read_latest().collect()) == sorted(ct.contact_book_upsert(msgs).collect())
 
@@ -373,3 +375,26 @@ def test_upsert_stream_replaces_rows_by_key(spark, work):
     table = VersionedTable(spark, os.path.join(work, "t"), "k STRING, v BIGINT")
     _run(jobs.upsert_stream(stream, ["k"], table, os.path.join(work, "ckpt"), available_now=True))
     assert sorted(tuple(r) for r in table.read_latest().collect()) == [("a", 5), ("b", 2), ("c", 7)]
+
+
+def test_bucketed_table_rewrites_touched_buckets_only(spark, work):
+    table = BucketedTable(spark, os.path.join(work, "t"), "k STRING, v BIGINT", ["k"], buckets=8)
+
+    def combine(old, new):
+        # Rows with a negative value delete their key; made-up values for the test.
+        merged = new if old is None else old.join(new.select("k"), "k", "left_anti").unionByName(new)
+        return merged.where("v >= 0")
+
+    keys = [f"k{i}" for i in range(20)]
+    table.merge(0, spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v long"), combine)
+    table.merge(1, spark.createDataFrame([("k3", -1), ("k4", 40)], "k string, v long"), combine)
+    table.merge(1, spark.createDataFrame([("k4", 99)], "k string, v long"), combine)  # replay: skipped
+    got = dict((r["k"], r["v"]) for r in table.read_latest().collect())
+    expected = {k: i for i, k in enumerate(keys) if k != "k3"}
+    expected["k4"] = 40
+    assert got == expected
+    # Batch 1 wrote only the buckets of k3 and k4.
+    touched = {r["b"] for r in spark.createDataFrame([("k3",), ("k4",)], "k string").select(table.bucket_of().alias("b")).collect()}
+    files = spark.read.parquet(table.path).inputFiles()
+    written = {int(p.split("bucket=")[1].split("/")[0]) for p in files if "/version=1/" in p}
+    assert written == touched
