@@ -91,7 +91,13 @@ def item_pair_users(user_items: DataFrame, min_users: int = 2) -> DataFrame:
     """
     # Distinct first: a user then sends each item once, however many events it has.
     distinct = user_items.select(F.col("user_id").cast("long"), F.col("item_id").cast("long")).distinct()
-    by_user = distinct.repartition("user_id").sortWithinPartitions("user_id", "item_id")
+    # A pair held by min_users users needs both items held by that many users, so items with
+    # fewer holders cannot be in any reported pair and are dropped before pairs are counted.
+    shared = distinct.groupBy("item_id").agg(F.count(F.lit(1)).alias("_holders")).where(
+        F.col("_holders") >= int(min_users)
+    )
+    kept = distinct.join(shared.select("item_id"), "item_id", "left_semi")
+    by_user = kept.repartition("user_id").sortWithinPartitions("user_id", "item_id")
     partial = by_user.mapInPandas(_pair_counts, schema=_SCHEMA)
     return (
         partial.groupBy("item_a", "item_b")
