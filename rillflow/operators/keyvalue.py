@@ -18,9 +18,15 @@ from rillflow.functions.time import MS_PER_HOUR, floor_div, utc_day_of_ms
 TTL_MS = 259_200_000  # three days
 
 
-def distinct_writes(writes: DataFrame) -> DataFrame:
-    """One row per ``seq``."""
-    return writes.dropDuplicates(["seq"])
+def distinct_writes(writes: DataFrame, columns: list | None = None) -> DataFrame:
+    """One row per ``seq``, with ``columns`` (default the four write columns).
+
+    Retried writes are identical rows, so removing equal rows keeps one per
+    ``seq``; that is a hash aggregate with a map-side step, on just the
+    columns a job needs.
+    """
+    cols = columns or ["key", "value", "written_ms", "seq"]
+    return writes.select(*cols).distinct()
 
 
 def last_writes(writes: DataFrame, as_of_ms: Column | int | None = None) -> DataFrame:
@@ -153,7 +159,7 @@ def unpack_history(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(pairs, malformed)``; malformed writes keep ``seq, key`` and a
     ``reason``.  A zero count gives no rows.
     """
-    w = distinct_writes(writes).select("seq", "key", "value")
+    w = distinct_writes(writes, ["seq", "key", "value"])
     n = packed_pair_count(F.col("value"))
     pairs = w.where(n > 0).select(
         "seq", "key", F.posexplode(history_pairs(F.col("value"))).alias("position", "_p")
@@ -179,10 +185,10 @@ def live_keys_per_hour(writes: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
     expiry.  Summing +1/-1 deltas per hour gives the counts without a row per
     key and hour; the per-key window spans at most one row per hour.
     """
-    w = distinct_writes(writes).select("key", "value", "written_ms", "seq")
+    w = distinct_writes(writes, ["key", F.col("value").isNotNull().alias("present"), "written_ms", "seq"])
     hour = floor_div(F.col("written_ms"), MS_PER_HOUR)
     per_hour = w.groupBy("key", hour.alias("h")).agg(
-        F.max(F.struct("seq", F.col("value").isNotNull().alias("present"), "written_ms")).alias("_best")
+        F.max(F.struct("seq", "present", "written_ms")).alias("_best")
     )
     by_key = Window.partitionBy("key").orderBy("h")
     current = per_hour.withColumn(

@@ -162,7 +162,7 @@ def pending_messages(commits: DataFrame, messages: DataFrame, group: str = "beha
 
 def offset_rewinds(commits: DataFrame) -> DataFrame:
     """Commits whose offset is lower than that of the group partition's previous commit."""
-    distinct = commits.select(*GROUP_PARTITION, "offset", "seq").dropDuplicates(["seq"])
+    distinct = commits.select(*GROUP_PARTITION, "offset", "seq").distinct()
     with_prev = previous_in_group(distinct, GROUP_PARTITION, "seq", {"previous_offset": "prev:offset"}, block_size=1 << 16)
     return with_prev.where(F.col("offset") < F.col("previous_offset")).select(
         "seq", *GROUP_PARTITION, "offset", "previous_offset"
