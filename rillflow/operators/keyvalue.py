@@ -89,9 +89,8 @@ def _answers(requests: DataFrame, writes: DataFrame, ttl_ms: int, block_ms: int
         )
     ).withColumn("_blk", floor_div(F.col("_t"), block_ms))
 
-    blocks = timeline.where(F.col("_kind") == 0).groupBy("key", "_blk").agg(F.max("_w").alias("_bmax"))
-    # Requests also need the blocks that hold no write; keep one row per (key, block).
-    all_blocks = timeline.select("key", "_blk").distinct().join(blocks, ["key", "_blk"], "left")
+    # One row per (key, block) of writes or requests; blocks with requests only get a null maximum.
+    all_blocks = timeline.groupBy("key", "_blk").agg(F.max("_w").alias("_bmax"))
     carried = all_blocks.withColumn(
         "_carry",
         F.max("_bmax").over(
