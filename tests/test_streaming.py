@@ -172,12 +172,17 @@ def test_windowed_throughput_stream_counts_late_records(spark, sf0001, work):
     # Late records: the second file holds the oldest half of the records.
     median = msgs.select(F.percentile_approx(F.unix_millis("timestamp"), 0.5)).first()[0]
     with_b = msgs.withColumn("_b", F.when(F.unix_millis("timestamp") > median, 0).otherwise(1))
-    _drop_files(with_b, os.path.join(work, "in"), "_b", [0, 1])
-    stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
-    agg = jobs.topic_throughput_per_minute_stream(stream)
-    q = agg.writeStream.outputMode("complete").format("memory").queryName("tput_test").option(
-        "checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start()
-    _run(q)
+    _drop_files(with_b, os.path.join(work, "staged"), "_b", [0, 1])
+    folder = os.path.join(work, "in")
+    os.makedirs(folder)
+    # The query stops after the first delivery and resumes from its checkpoint: nothing counted twice.
+    for name in ("batch-0000.parquet", "batch-0001.parquet"):
+        os.rename(os.path.join(work, "staged", name), os.path.join(folder, name))
+        stream = read_messages_stream(spark, folder, max_files_per_trigger=1)
+        agg = jobs.topic_throughput_per_minute_stream(stream)
+        q = agg.writeStream.outputMode("complete").format("memory").queryName("tput_test").option(
+            "checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start()
+        _run(q)
     from rillflow.operators.messages import topic_throughput_per_minute
 
     assert sorted(spark.table("tput_test").collect()) == sorted(topic_throughput_per_minute(msgs).collect())
