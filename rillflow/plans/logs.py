@@ -40,6 +40,17 @@ def parse_log_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.ingest_logs(_lines(spark, data_dir).select("path", "line_no", "value"))[1]
 
 
+def log_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the log parser: every line with fewer than three fields, as received."""
+    return parse_log_lines_rejects(spark, data_dir).select("path", "line_no", "value", "reason")
+
+
+LOG_LINES_REJECTS_SQL = f"""
+SELECT path, line_no, value, 'fewer than three fields' AS reason
+FROM log_lines WHERE len({jsplit('value')}) < 3
+"""
+
+
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines per UTC day of file arrival and raw level."""
     return lg.log_level_counts(_lines(spark, data_dir))
