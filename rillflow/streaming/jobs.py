@@ -203,7 +203,7 @@ def recent_behavior_stream(
             F.concat(F.lit("hist:"), F.col("user_id").cast("string")).alias("key"),
             pack_history(history).alias("value"),
             "written_ms",
-            (F.lit(int(batch_id)) * F.lit(1 << 32) + F.col("user_id") % F.lit(1 << 32)).alias("seq"),
+            (F.lit(int(batch_id)) * F.lit(1 << 32) + F.pmod(F.col("user_id"), F.lit(1 << 32))).alias("seq"),
         )
         _batch_output(writes, store, batch_id)
 
