@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm import bpe, exact_dedup, line_dedup, mixing, quality
+from rillflow.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, quality, toxicity
 from rillflow.sources import read_table
 
 #: File of the tokenizer folder that the jobs use.
@@ -43,3 +43,17 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that every document belongs to, and whether it is the one that stays."""
     return exact_dedup.assign_groups(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a classifier fitted on labelled documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
+    scored = toxicity.score(docs.select("doc_id", "lang", "text"), classifier)
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         toxicity.rejected(classifier).alias("rejected"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
