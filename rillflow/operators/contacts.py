@@ -172,14 +172,14 @@ def merge_contact_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     return joined.select(F.coalesce("name", "o_name").alias("name"), *pick("phone"), *pick("address"))
 
 
-def shared_phone_groups(messages: DataFrame, max_iterations: int = 64) -> DataFrame:
+def shared_phone_groups(messages: DataFrame) -> DataFrame:
     """Connected groups of names linked by a shared phone payload or a shared address payload.
 
     ``group_id`` is the smallest name of the group in code-point order.
     """
     recs = contact_records(messages).select("name", "tag", "payload").distinct()
     edges = recs.select("name", F.concat(F.col("tag"), F.lit("\t"), F.col("payload")).alias("node"))
-    labels = connected_components(edges, "name", "node", max_iterations=max_iterations)
+    labels = connected_components(edges, "name", "node")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("name", F.col("label").alias("group_id"), "group_size")
 
