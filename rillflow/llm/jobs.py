@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, quality, toxicity
+from rillflow.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, ngram_model, quality, toxicity
 from rillflow.sources import read_table
 
 #: File of the tokenizer folder that the jobs use.
@@ -57,3 +57,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a word-pair model learned from those that are not held out."""
+    return ngram_model.score_held_out(read_table(spark, data_dir, "documents"))

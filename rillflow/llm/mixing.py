@@ -28,7 +28,7 @@ LARGEST_CYCLE = 10_000
 #: Characters of text in a block.
 BLOCK_CHARS = 100_000
 #: Characters of text in a part of a source whose documents are counted off in one task.
-PART_CHARS = 64_000_000
+PART_CHARS = 8_000_000
 
 
 def _size(text: str = "text"):
