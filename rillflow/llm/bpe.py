@@ -46,7 +46,7 @@ UNASSIGNED = "".join("-".join(chr(int(code, 16)) for code in span.split("-")) fo
 LETTERS, DIGIT = (rf"[\p{{{kind}}}--[{UNASSIGNED}]]" for kind in "LN")
 WORD = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|{LETTERS}+|{DIGIT}|[^{SPACE}{LETTERS}{DIGIT}]+")
 #: Words kept with their ids in each task; the memory is emptied when full, which changes no result.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 #: Lower case is taken letter by letter, so a capital sigma never becomes the form for word ends.
 CAPITAL_SIGMA, SIGMA = chr(0x3A3), chr(0x3C3)
 #: Stands for the word end behind the last byte of a word.

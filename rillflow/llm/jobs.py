@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, ngram_model, quality, toxicity
+from rillflow.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, ngram_model, passage_dedup, quality, toxicity
 from rillflow.sources import read_table
 
 #: File of the tokenizer folder that the jobs use.
@@ -62,3 +62,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a word-pair model learned from those that are not held out."""
     return ngram_model.score_held_out(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once passages of 50 bytes that an earlier document has are removed."""
+    return passage_dedup.digests(read_table(spark, data_dir, "documents"))

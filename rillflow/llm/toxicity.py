@@ -18,6 +18,7 @@ one kind only, there is nothing to learn and all scores are 0.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,8 @@ from rillflow.llm.batches import hashes, map_texts, words
 #: Labelled documents that the model is fitted on at most, and words of each that one pass uses.
 SAMPLE_ROWS = 8_000
 SAMPLE_WORDS = 400
+#: Words of each sampled document that are kept at all, cut from a place that depends on its words.
+LONGEST_SAMPLE = 4_000
 BUCKETS = 1 << 17
 #: Lengths in bytes of the beginnings that count besides the whole word.
 STEMS = (4, 6)
@@ -201,7 +204,9 @@ def best_cut(answers: np.ndarray, labels: np.ndarray) -> float:
 def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Learn from the labelled sample; a fifth of it is left out of training and calibrates the thresholds."""
     def hashed(batch: pa.RecordBatch) -> dict:
-        packed = [buckets(x).tobytes() for x in batch.column("text").to_pylist()]
+        found = [buckets(x) for x in batch.column("text").to_pylist()]
+        starts = [zlib.crc32(x.tobytes()) % max(1, len(x) - LONGEST_SAMPLE + 1) for x in found]
+        packed = [x[start:start + LONGEST_SAMPLE].tobytes() for x, start in zip(found, starts)]
         return {"lang": batch.column("lang"), "toxic": batch.column("toxic"), "words": pa.array(packed, pa.binary())}
 
     sample = labelled_sample(docs, labels).select("doc_id", "lang", "toxic", "text")
