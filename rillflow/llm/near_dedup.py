@@ -10,8 +10,8 @@ one draw per shingle.
 
 Texts that agree in a band of registers are candidates.  In each bucket, members
 are compared with one leader by the exact Jaccard similarity of their shingle sets,
-not with each other; those that differ from it form a smaller bucket with a new
-leader, until a round finds no further link.  Linked texts and their links' links
+not with each other.  Those that neither it nor a common third text links to it form a
+smaller bucket with a new leader, until a round finds no further link.  Linked texts and their links' links
 are one class.
 
 Texts with equal words are copies of one text and compared once; texts without
@@ -123,6 +123,21 @@ def _similar(pairs: DataFrame, packed: DataFrame, similarity: float) -> DataFram
     return map_texts(sides.select("doc", "leader", "own", "other"), run, "doc long, leader long", "own")
 
 
+def _unsettled(led: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of each bucket that this round did not bring together with its leader, one for each group they joined.
+
+    A text's group goes by the smallest leader that it, or that leader, was linked to.
+    """
+    groups = found.groupBy("doc").agg(F.min("leader").alias("group"))
+    above = groups.select(F.col("doc").alias("group"), F.col("group").alias("above"))
+    groups = groups.join(above, "group", "left").select("doc", F.coalesce("above", "group").alias("group"))
+    of_leader = groups.select(F.col("doc").alias("leader"), F.col("group").alias("leader_group"))
+    apart = led.join(found, ["doc", "leader"], "left_anti").join(groups, "doc", "left").join(of_leader, "leader", "left")
+    group = F.coalesce("group", "doc")
+    return apart.where(group != F.coalesce("leader_group", "leader")).groupBy("bucket", group.alias("group")).agg(
+        F.min("doc").alias("doc")).select("doc", "bucket")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` with ``class_id``, the smallest ``doc_id`` of its class, for every row."""
     spark = docs.sparkSession
@@ -150,7 +165,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         if found.isEmpty():
             break
         links.append(found)
-        buckets = stored(led.join(found, ["doc", "leader"], "left_anti").select("doc", "bucket"), "buckets")
+        buckets = stored(_unsettled(led, found), "buckets")
 
     if links:
         labels = components_of_links(reduce(DataFrame.unionByName, links), "doc", "leader")
