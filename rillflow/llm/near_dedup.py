@@ -127,6 +127,8 @@ def _unsettled(led: DataFrame, found: DataFrame) -> DataFrame:
     """The members of each bucket that this round did not bring together with its leader, one for each group they joined.
 
     A text's group goes by the smallest leader that it, or that leader, was linked to.
+    As the rest may resemble a text that the leader was linked to, one of these stays
+    with them, another one in each bucket.
     """
     groups = found.groupBy("doc").agg(F.min("leader").alias("group"))
     above = groups.select(F.col("doc").alias("group"), F.col("group").alias("above"))
@@ -134,8 +136,11 @@ def _unsettled(led: DataFrame, found: DataFrame) -> DataFrame:
     of_leader = groups.select(F.col("doc").alias("leader"), F.col("group").alias("leader_group"))
     apart = led.join(found, ["doc", "leader"], "left_anti").join(groups, "doc", "left").join(of_leader, "leader", "left")
     group = F.coalesce("group", "doc")
-    return apart.where(group != F.coalesce("leader_group", "leader")).groupBy("bucket", group.alias("group")).agg(
+    rest = apart.where(group != F.coalesce("leader_group", "leader")).groupBy("bucket", group.alias("group")).agg(
         F.min("doc").alias("doc")).select("doc", "bucket")
+    linked = led.join(found, ["doc", "leader"], "left_semi").groupBy("bucket").agg(
+        F.max_by("doc", F.xxhash64("doc", "bucket")).alias("doc"))
+    return rest.unionByName(linked.join(rest.select("bucket").distinct(), "bucket", "left_semi"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
