@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+#: Timestamps count microseconds in 64 bits.
+FURTHEST_MS = (1 << 63) // 1000 - 1
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -40,6 +42,11 @@ def utc_day_of_ms(ms: Column) -> Column:
     return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).cast("int"))
 
 
+def timestamp_of_ms(ms: Column) -> Column:
+    """Timestamp of an epoch-millisecond value; null where it lies beyond what a timestamp can hold."""
+    return F.when(ms.between(-FURTHEST_MS, FURTHEST_MS), F.timestamp_millis(ms))
+
+
 def utc_floor_ts(ms: Column, unit_ms: int) -> Column:
     """Timestamp of ``ms`` floored to a whole multiple of ``unit_ms`` since the epoch."""
-    return F.timestamp_millis(floor_div(ms, unit_ms) * F.lit(int(unit_ms)))
+    return timestamp_of_ms(floor_div(ms, unit_ms) * F.lit(int(unit_ms)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.binary import pack_history
 from rillflow.functions.text import split_dropping_trailing, strict_long
-from rillflow.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, epoch_ms, floor_div, utc_day_of_ms, utc_floor_ts
+from rillflow.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, epoch_ms, floor_div, timestamp_of_ms, utc_day_of_ms, utc_floor_ts
 from rillflow.operators.counting import heavy_hitters
 from rillflow.sources.messages import RECORD_ID, distinct_records
 
@@ -237,7 +237,7 @@ def item_counts_sliding_window(
     starts = per_slide.select(
         "item_id", "_n", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"), "_s"
     ).select("item_id", "_n", (F.col("_s") - F.col("_i") * F.lit(slide_ms)).alias("_start"))
-    return starts.groupBy(F.timestamp_millis(F.col("_start")).alias("window_start"), "item_id").agg(
+    return starts.groupBy(timestamp_of_ms(F.col("_start")).alias("window_start"), "item_id").agg(
         F.sum("_n").cast("bigint").alias("events")
     )
 

@@ -53,7 +53,7 @@ def contact_join_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = ct.ingest_contacts(batch.dropDuplicates(RECORD_ID))
+        recs = ct.ingest_contacts(batch)
         joined = ct.join_within_batch(
             with_batch_id(recs.where(F.col("tag") == ct.PHONE), batch_id),
             with_batch_id(recs.where(F.col("tag") == ct.ADDRESS), batch_id),
@@ -64,7 +64,7 @@ def contact_join_stream(
             sinks.append(lambda d: preview(d.select("line")))
         fan_out(lines, sinks)
 
-    return start_for_each_batch(messages.where(F.col("topic") == ct.CONTACT_TOPIC), handle, checkpoint, **trigger)
+    return start_for_each_batch(messages.where(F.col("topic") == ct.CONTACT_TOPIC).dropDuplicates(RECORD_ID), handle, checkpoint, **trigger)
 
 
 def word_count_stream(
@@ -150,13 +150,13 @@ def comment_word_frequency_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        comments = batch.where(F.col("value").isNotNull()).dropDuplicates(RECORD_ID)
+        comments = batch.where(F.col("value").isNotNull())
         dictionary = dc.dictionary_words(load_dictionary())
         occ = dc.occurrences(with_batch_id(comments, batch_id), dictionary, ["batch_id"])
         counts = occ.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
         append_jdbc(counts, url, table, properties)
 
-    return start_for_each_batch(messages.where(F.col("topic") == dc.COMMENT_TOPIC), handle, checkpoint, **trigger)
+    return start_for_each_batch(messages.where(F.col("topic") == dc.COMMENT_TOPIC).dropDuplicates(RECORD_ID), handle, checkpoint, **trigger)
 
 
 def recent_behavior_stream(
@@ -351,14 +351,14 @@ def commit_offsets_stream(commits: DataFrame, table: BucketedTable, checkpoint:
 def parse_behaviors_stream(
     messages: DataFrame, events_path: str, quarantine: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
-    """Write parsed behaviour events and quarantined records, per batch."""
+    """Write parsed behaviour events and quarantined records, per batch; a record delivered again later is written once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events, rejects = bh.parse_behaviors(batch.dropDuplicates(RECORD_ID))
+        events, rejects = bh.parse_behaviors(batch)
         _batch_output(events.select("partition", "offset", "ts_ms", "user_id", "item_id"), events_path, batch_id)
         _batch_output(rejects.select("partition", "offset", "reason"), quarantine, batch_id)
 
-    return start_for_each_batch(messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC), handle, checkpoint, **trigger)
+    return start_for_each_batch(messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC).dropDuplicates(RECORD_ID), handle, checkpoint, **trigger)
 
 
 def behavior_sessions_stream(
@@ -366,7 +366,6 @@ def behavior_sessions_stream(
     table: VersionedTable,
     checkpoint: str,
     gap_ms: int = bh.SESSION_GAP_MS,
-    dedupe_delay: str = "3 days",
     **trigger,
 ) -> StreamingQuery:
     """Keep each user's sessions in state and maintain the session table, late events included.
@@ -374,17 +373,12 @@ def behavior_sessions_stream(
     Per-user state holds the sessions so far; a late event extends a session
     or merges two.  Each batch's changed sessions replace their rows in the
     stored table and merged-away sessions are removed from it, so the table
-    always equals cutting all events seen so far into sessions.  Replayed
-    copies of a record are dropped when they arrive within ``dedupe_delay``
-    of record time; the event time inside the value may be arbitrarily late.
+    always equals cutting all events seen so far into sessions.  No record is
+    too late, so the state keeps the id of every record seen to drop copies.
     """
     recs = messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC)
     events, _ = bh.parse_behaviors(recs)
-    distinct = (
-        events.select(*RECORD_ID, "user_id", "ts_ms", F.col("timestamp").cast("timestamp").alias("_rec_ts"))
-        .withWatermark("_rec_ts", dedupe_delay)
-        .dropDuplicatesWithinWatermark(RECORD_ID)
-    )
+    distinct = events.select(*RECORD_ID, "user_id", "ts_ms").dropDuplicates(RECORD_ID)
     changes = distinct.select("user_id", "ts_ms").groupBy("user_id").applyInPandasWithState(
         lambda k, c, s: st.update_sessions(k, c, s, gap_ms), st.SESSION_OUT, st.SESSION_STATE, "update", "NoTimeout"
     )
