@@ -123,12 +123,12 @@ def _similar(pairs: DataFrame, packed: DataFrame, similarity: float) -> DataFram
     return map_texts(sides.select("doc", "leader", "own", "other"), run, "doc long, leader long", "own")
 
 
-def _unsettled(led: DataFrame, found: DataFrame) -> DataFrame:
+def _unsettled(led: DataFrame, found: DataFrame, first_round: bool) -> DataFrame:
     """The members of each bucket that this round did not bring together with its leader, one for each group they joined.
 
     A text's group goes by the smallest leader that it, or that leader, was linked to.
     As the rest may resemble a text that the leader was linked to, one of these stays
-    with them, another one in each bucket.
+    with them after the first round, another one in each bucket.
     """
     groups = found.groupBy("doc").agg(F.min("leader").alias("group"))
     above = groups.select(F.col("doc").alias("group"), F.col("group").alias("above"))
@@ -138,6 +138,8 @@ def _unsettled(led: DataFrame, found: DataFrame) -> DataFrame:
     group = F.coalesce("group", "doc")
     rest = apart.where(group != F.coalesce("leader_group", "leader")).groupBy("bucket", group.alias("group")).agg(
         F.min("doc").alias("doc")).select("doc", "bucket")
+    if not first_round:
+        return rest
     linked = led.join(found, ["doc", "leader"], "left_semi").groupBy("bucket").agg(
         F.max_by("doc", F.xxhash64("doc", "bucket")).alias("doc"))
     return rest.unionByName(linked.join(rest.select("bucket").distinct(), "bucket", "left_semi"))
@@ -170,7 +172,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         if found.isEmpty():
             break
         links.append(found)
-        buckets = stored(_unsettled(led, found), "buckets")
+        buckets = stored(_unsettled(led, found, len(links) == 1), "buckets")
 
     if links:
         labels = components_of_links(reduce(DataFrame.unionByName, links), "doc", "leader")
