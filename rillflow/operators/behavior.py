@@ -242,32 +242,24 @@ def item_counts_sliding_window(
     )
 
 
-def behavior_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, block_ms: int = MS_PER_DAY) -> DataFrame:
+def behavior_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Cut each user's events into sessions split by gaps longer than ``gap_ms``.
 
-    A gap of exactly ``gap_ms`` stays inside a session.  Each user's timeline
-    is cut into ``block_ms`` blocks and sessions are first found inside each
-    block, so a user with a third of all events is spread over many tasks.
-    Block-local sessions are then joined up across block edges with a window
-    per user over the local sessions only; a user has at most one local
-    session per ``gap_ms`` of time plus one per block, so that window stays
-    small whatever the event volume.
+    A gap of exactly ``gap_ms`` stays inside a session, so all events of one user
+    in a time bucket of ``gap_ms`` are in one session.  They are first reduced to
+    one row per user and bucket, with a map-side step, and the window per user
+    then only sees as many rows as the time span has buckets.
     """
-    ev = events.select("user_id", "ts_ms").withColumn("_blk", floor_div(F.col("ts_ms"), block_ms))
-    in_block = Window.partitionBy("user_id", "_blk").orderBy("ts_ms")
-    prev = F.lag("ts_ms").over(in_block)
-    starts = ev.withColumn("_new", F.when(prev.isNull() | (F.col("ts_ms") - prev > F.lit(gap_ms)), 1).otherwise(0))
-    local = starts.withColumn(
-        "_local", F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).groupBy("user_id", "_blk", "_local").agg(
+    bucket = floor_div(F.col("ts_ms"), max(int(gap_ms), 1))
+    parts = events.groupBy("user_id", bucket.alias("_bucket")).agg(
         F.min("ts_ms").alias("_s"), F.max("ts_ms").alias("_e"), F.count(F.lit(1)).alias("_n")
     )
-    per_user = Window.partitionBy("user_id").orderBy("_s", "_e")
-    prev_end = F.max("_e").over(per_user.rowsBetween(Window.unboundedPreceding, -1))
-    joined = local.withColumn(
-        "_new", F.when(prev_end.isNull() | (F.col("_s") - prev_end > F.lit(gap_ms)), 1).otherwise(0)
+    per_user = Window.partitionBy("user_id").orderBy("_bucket")
+    prev_end = F.lag("_e").over(per_user)
+    numbered = parts.withColumn(
+        "_new", F.when(prev_end.isNull() | (F.col("_s") - prev_end > F.lit(int(gap_ms))), 1).otherwise(0)
     ).withColumn("_sid", F.sum("_new").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return joined.groupBy("user_id", "_sid").agg(
+    return numbered.groupBy("user_id", "_sid").agg(
         F.min("_s").alias("session_start_ms"), F.max("_e").alias("session_end_ms"), F.sum("_n").cast("bigint").alias("events")
     ).drop("_sid")
 

@@ -72,16 +72,15 @@ def message_rates(records: DataFrame, interval_ms: int = 2000) -> DataFrame:
 
 def topic_stats(messages: DataFrame) -> DataFrame:
     """Profile each topic: rows, records, replayed copies, null keys and values, keys, partitions."""
-    per_record = messages.groupBy(*RECORD_ID).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("key").alias("key"), F.first("value").alias("value")
-    )
+    flagged = messages.select(*RECORD_ID, "key", F.col("value").isNull().alias("deleted"))
+    per_record = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_record.groupBy("topic")
         .agg(
             F.sum("copies").cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("key").isNull()).alias("null_keys"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
+            F.count_if("deleted").alias("null_values"),
             F.countDistinct("key").alias("distinct_keys"),
             F.countDistinct("partition").alias("partitions"),
         )
@@ -131,12 +130,12 @@ def key_partition_spread(messages: DataFrame) -> DataFrame:
 
 def topic_throughput_per_minute(messages: DataFrame) -> DataFrame:
     """Records and UTF-8 value bytes per topic per minute of record time."""
-    recs = distinct_records(messages.select(*RECORD_ID, "timestamp", "value"))
+    recs = distinct_records(messages.select(*RECORD_ID, "timestamp", utf8_length(F.col("value")).alias("size")))
     return recs.groupBy(
         "topic", utc_floor_ts(epoch_ms(F.col("timestamp")), MS_PER_MINUTE).alias("window_start")
     ).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(utf8_length(F.col("value"))), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("value_bytes"),
     )
 
 
@@ -146,8 +145,8 @@ def value_size_quantiles(messages: DataFrame, accuracy: int = 20_000) -> DataFra
     ``percentile_approx`` keeps a mergeable summary per task; with the default
     accuracy the rank error is at most ``n / accuracy``.
     """
-    sizes = distinct_records(messages.select(*RECORD_ID, "value")).where(F.col("value").isNotNull())
-    sizes = sizes.select("topic", utf8_length(F.col("value")).alias("size"))
+    present = messages.where(F.col("value").isNotNull())
+    sizes = distinct_records(present.select(*RECORD_ID, utf8_length(F.col("value")).alias("size")))
     q = F.percentile_approx("size", [0.5, 0.95, 0.99], accuracy)
     return sizes.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q"), F.max("size").alias("max_size")

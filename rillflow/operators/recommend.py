@@ -6,8 +6,8 @@ events of one user (ordered by time, then item, then record position), item
 all transitions leaving ``a``.  A user's next items are scored from the last
 item of the user's history; items never seen after it get no score.
 
-Consecutive pairs come from a window per user and day, with a small per-day
-summary carrying the last event across days, so one very active user does not
+Consecutive pairs come from a window per user and minute, with a small
+summary carrying the last event across minutes, so one very active user does not
 put a whole history in one task.  Transition counts are summed with partial
 aggregation.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.functions.time import MS_PER_DAY, floor_div
+from rillflow.functions.time import MS_PER_MINUTE, floor_div
 from rillflow.operators.behavior import RETENTION_MS, drop_stale
 
 
@@ -25,7 +25,7 @@ def _order() -> Column:
     return F.struct("ts_ms", "item_id", "partition", "offset")
 
 
-def block_summary(events: DataFrame, block_ms: int = MS_PER_DAY) -> DataFrame:
+def block_summary(events: DataFrame, block_ms: int = MS_PER_MINUTE) -> DataFrame:
     """First and last item of every user's events in each ``block_ms`` block."""
     ev = events.withColumn("_blk", floor_div(F.col("ts_ms"), block_ms))
     return ev.groupBy("user_id", "_blk").agg(
@@ -33,7 +33,7 @@ def block_summary(events: DataFrame, block_ms: int = MS_PER_DAY) -> DataFrame:
     )
 
 
-def consecutive_pairs(events: DataFrame, block_ms: int = MS_PER_DAY) -> DataFrame:
+def consecutive_pairs(events: DataFrame, block_ms: int = MS_PER_MINUTE) -> DataFrame:
     """``(user_id, prev_item, item_id)`` for every pair of consecutive events of a user.
 
     Pairs inside a block come from a window over that block; pairs across

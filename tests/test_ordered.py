@@ -40,7 +40,7 @@ def test_previous_in_group(spark, groups, block):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
-def test_sessions_and_pairs_do_not_depend_on_block_size(spark):
+def test_sessions_and_pairs_equal_plain_windows(spark):
     from rillflow.operators import behavior as bh
     from rillflow.operators.recommend import consecutive_pairs
 
@@ -48,9 +48,12 @@ def test_sessions_and_pairs_do_not_depend_on_block_size(spark):
     # Events made up for the test: one very active user and a few quiet ones.
     rows = [(1 if i % 3 else rnd.randrange(2, 6), rnd.randrange(0, 20_000_000), rnd.randrange(8), 0, i) for i in range(600)]
     ev = spark.createDataFrame(rows, "user_id long, ts_ms long, item_id long, partition int, offset long")
-    base = sorted(bh.behavior_sessions(ev).collect())
-    for block in (1_000_000, 3_600_000):
-        assert sorted(bh.behavior_sessions(ev, block_ms=block).collect()) == base
+    for gap in (0, 1_000, 60_000, 1_800_000):
+        by_time = Window.partitionBy("user_id").orderBy("ts_ms")
+        new = F.coalesce(F.col("ts_ms") - F.lag("ts_ms").over(by_time) > gap, F.lit(True)).cast("int")
+        cut = ev.withColumn("new", new).withColumn("session", F.sum("new").over(by_time))
+        plain = cut.groupBy("user_id", "session").agg(F.min("ts_ms"), F.max("ts_ms"), F.count("*")).drop("session")
+        assert sorted(map(tuple, bh.behavior_sessions(ev, gap).collect())) == sorted(map(tuple, plain.collect()))
     pairs = sorted(consecutive_pairs(ev).collect())
     assert sorted(consecutive_pairs(ev, block_ms=500_000).collect()) == pairs
     w = Window.partitionBy("user_id").orderBy("ts_ms", "item_id", "partition", "offset")

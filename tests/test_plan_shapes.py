@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -50,6 +51,19 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001, job):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("job", [
+    messages.topic_stats, messages.value_size_quantiles, messages.topic_throughput_per_minute,
+    comments.comment_stats_per_user, comments.approx_distinct_commenters_per_hour,
+])
+def test_message_bodies_are_not_shuffled(spark, sf001, job):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        job(spark, sf001).explain("formatted")
+    exchanges = [part for part in out.getvalue().split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert exchanges
+    assert not any(re.search(r"\bvalue#", part) for part in exchanges)
+
+
 def test_dictionary_is_broadcast_after_measuring(spark, sf001):
     plan = _plan(comments.comment_word_frequency(spark, sf001))
     assert "BroadcastHashJoin" in plan
