@@ -19,6 +19,9 @@ from rillflow.sources.messages import RECORD_ID, distinct_records
 CONTACT_TOPIC = "contact_info"
 PHONE = "1"
 ADDRESS = "0"
+#: Columns of a stored contact table: the last record of each kind, with its place so that later batches compare exactly.
+CONTACT_ENTRY = ", ".join(["name STRING", *(
+    f"{kind} STRUCT<at: TIMESTAMP, partition: INT, offset: BIGINT, payload: STRING>" for kind in ("phone", "address"))])
 
 
 def message_values(messages: DataFrame) -> DataFrame:
@@ -127,49 +130,36 @@ def contact_join_windowed(messages: DataFrame, tolerance_ms: int = 10_000) -> Da
     return joined.select("name", "phone", "address", "phone_at", "address_at")
 
 
-def contact_book_upsert(messages: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Latest phone and latest address per name, ordered by (timestamp, partition, offset).
-
-    ``current`` is a stored contact table from an earlier run; rows of the new
-    records replace it where they are later.
-    """
+def contact_entries(messages: DataFrame) -> DataFrame:
+    """The last phone and the last address record of each name, as :data:`CONTACT_ENTRY` rows."""
     recs = contact_records(messages)
-    order = F.struct("timestamp", "partition", "offset")
-    latest = recs.groupBy("name").agg(
-        F.max_by(F.struct(F.col("payload").alias("v"), F.col("timestamp").alias("at")),
-                 F.when(F.col("tag") == PHONE, order)).alias("_p"),
-        F.max_by(F.struct(F.col("payload").alias("v"), F.col("timestamp").alias("at")),
-                 F.when(F.col("tag") == ADDRESS, order)).alias("_a"),
-        F.max(F.when(F.col("tag") == PHONE, order)).alias("_po"),
-        F.max(F.when(F.col("tag") == ADDRESS, order)).alias("_ao"),
-    )
-    table = latest.select(
+    record = F.struct(F.col("timestamp").alias("at"), "partition", "offset", "payload")
+    return merge_contact_entries(recs.select(
+        "name",
+        F.when(F.col("tag") == PHONE, record).alias("phone"),
+        F.when(F.col("tag") == ADDRESS, record).alias("address"),
+    ))
+
+
+def merge_contact_entries(entries: DataFrame) -> DataFrame:
+    """Reduce entries to one per name; the later record by (timestamp, partition, offset) wins for each kind."""
+    return entries.groupBy("name").agg(F.max("phone").alias("phone"), F.max("address").alias("address"))
+
+
+def contact_table(entries: DataFrame) -> DataFrame:
+    """Entries as plain columns: ``name, phone, phone_at, address, address_at``."""
+    return entries.select(
         "name",
-        F.when(F.col("_po").isNotNull(), F.col("_p.v")).alias("phone"),
-        F.when(F.col("_po").isNotNull(), F.col("_p.at")).alias("phone_at"),
-        F.when(F.col("_ao").isNotNull(), F.col("_a.v")).alias("address"),
-        F.when(F.col("_ao").isNotNull(), F.col("_a.at")).alias("address_at"),
+        F.col("phone.payload").alias("phone"),
+        F.col("phone.at").alias("phone_at"),
+        F.col("address.payload").alias("address"),
+        F.col("address.at").alias("address_at"),
     )
-    if current is None:
-        return table
-    return merge_contact_tables(current, table)
-
-
-def merge_contact_tables(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge two contact tables; per name and kind the later stamped entry wins."""
-    o = old.select(*[F.col(c).alias("o_" + c) for c in old.columns])
-    joined = new.join(o, new["name"] == o["o_name"], "full_outer")
-
-    def pick(kind: str):
-        newer = F.col(f"{kind}_at").isNotNull() & (
-            F.col(f"o_{kind}_at").isNull() | (F.col(f"{kind}_at") >= F.col(f"o_{kind}_at"))
-        )
-        return (
-            F.when(newer, F.col(kind)).otherwise(F.col(f"o_{kind}")).alias(kind),
-            F.when(newer, F.col(f"{kind}_at")).otherwise(F.col(f"o_{kind}_at")).alias(f"{kind}_at"),
-        )
-
-    return joined.select(F.coalesce("name", "o_name").alias("name"), *pick("phone"), *pick("address"))
+
+
+def contact_book_upsert(messages: DataFrame) -> DataFrame:
+    """Latest phone and latest address per name, ordered by (timestamp, partition, offset)."""
+    return contact_table(contact_entries(messages))
 
 
 def shared_phone_groups(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.binary import history_pairs, packed_pair_count
-from rillflow.functions.time import MS_PER_HOUR, floor_div, utc_day_of_ms
+from rillflow.functions.time import MS_PER_HOUR, MS_PER_MINUTE, floor_div, utc_day_of_ms
 
 TTL_MS = 259_200_000  # three days
 
@@ -52,69 +52,54 @@ def live_entries(writes: DataFrame, as_of_ms: Column | int | None = None, ttl_ms
     return last.where(F.col("value").isNotNull() & (F.col("written_ms") >= as_of - F.lit(int(ttl_ms))))
 
 
-def upsert_with_ttl(stored: DataFrame, writes: DataFrame, as_of_ms: int, ttl_ms: int = TTL_MS) -> DataFrame:
-    """Merge a batch of writes into stored entries and drop what expired at ``as_of_ms``.
+def merge_writes(stored: DataFrame | None, writes: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
+    """Merge a batch of writes into the stored last write of each key.
 
-    ``stored`` has the columns of a write.  The result replaces it.
+    A deleted key keeps its row, with a null value, so that an older write that is
+    delivered again cannot bring it back.  An entry that expired before the newest
+    write loses its value likewise.  Read the result with :func:`live_entries`.
     """
-    merged = stored.select("key", "value", "written_ms", "seq").unionByName(
-        writes.select("key", "value", "written_ms", "seq")
-    )
-    return live_entries(merged, as_of_ms, ttl_ms)
+    columns = ["key", "value", "written_ms", "seq"]
+    merged = writes.select(*columns) if stored is None else stored.select(*columns).unionByName(writes.select(*columns))
+    newest = merged.select(F.max("written_ms")).scalar()
+    alive = F.col("written_ms") >= newest - F.lit(int(ttl_ms))
+    return last_writes(merged).select("key", F.when(alive, F.col("value")).alias("value"), "written_ms", "seq")
 
 
-def _answers(requests: DataFrame, writes: DataFrame, ttl_ms: int, block_ms: int = MS_PER_HOUR) -> DataFrame:
-    """Answer requests ``(..., key, as_of_ms)`` with the state of their key at their own time.
+def _answers(requests: DataFrame, writes: DataFrame, ttl_ms: int, block_ms: int = MS_PER_MINUTE) -> DataFrame:
+    """Find the write that answers each request ``(..., key, as_of_ms)`` at its own time.
 
     A key's state at ``t`` is its write with the largest ``seq`` among writes
     with ``written_ms <= t``.  Requests and writes of a key are merged into one
-    time line and the state is a running maximum of ``(seq, value,
-    written_ms)`` along it, so no request is paired with more than its own
-    answer.  The time line is cut into ``block_ms`` blocks per key; a small
+    time line and the state is a running maximum of ``(seq, written_ms, present)``
+    along it, so no request is paired with more than its own answer and no stored
+    value is moved.  The time line is cut into ``block_ms`` blocks per key; a small
     per-block summary carries the maximum across blocks, so a hot key is
-    spread over many tasks.
+    spread over many tasks.  A null key is never found.
+
+    Adds ``found`` and ``seq``, the answering write, null when not found.
     """
-    w = distinct_writes(writes)
-    state = F.struct(F.col("seq").alias("seq"), F.col("value").alias("value"), F.col("written_ms").alias("written_ms"))
-    req_cols = [c for c in requests.columns if c not in ("key", "as_of_ms")]
-    req_payload = F.struct(*[F.col(c) for c in req_cols]) if req_cols else F.lit(None)
-    timeline = w.select(
-        "key", F.col("written_ms").alias("_t"), F.lit(0).alias("_kind"), state.alias("_w"),
-        F.lit(None).cast(requests.select(req_payload.alias("r")).schema["r"].dataType).alias("_r"),
-    ).unionByName(
-        requests.select(
-            "key", F.col("as_of_ms").alias("_t"), F.lit(1).alias("_kind"),
-            F.lit(None).cast(w.select(state.alias("s")).schema["s"].dataType).alias("_w"),
-            req_payload.alias("_r"),
-        )
-    ).withColumn("_blk", floor_div(F.col("_t"), block_ms))
+    present = F.col("value").isNotNull().alias("present")
+    w = distinct_writes(writes.where(F.col("key").isNotNull()), ["key", "seq", "written_ms", present])
+    state = F.struct("seq", "written_ms", "present")
+    timeline = w.select("key", F.col("written_ms").alias("as_of_ms"), F.lit(0).alias("_kind"), state.alias("_w")).unionByName(
+        requests.withColumn("_kind", F.lit(1)), allowMissingColumns=True
+    ).withColumn("_blk", floor_div(F.col("as_of_ms"), block_ms))
 
     # One row per (key, block) of writes or requests; blocks with requests only get a null maximum.
-    all_blocks = timeline.groupBy("key", "_blk").agg(F.max("_w").alias("_bmax"))
-    carried = all_blocks.withColumn(
-        "_carry",
-        F.max("_bmax").over(
-            Window.partitionBy("key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).drop("_bmax")
-    inner = Window.partitionBy("key", "_blk").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = timeline.where(F.col("key").isNotNull()).groupBy("key", "_blk").agg(F.max("_w").alias("_bmax")).select(
+        "key", "_blk", F.max("_bmax").over(earlier).alias("_carry")
+    )
+    inner = Window.partitionBy("key", "_blk").orderBy("as_of_ms", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answered = (
-        timeline.join(carried, ["key", "_blk"])
+        timeline.join(carried, ["key", "_blk"], "left")
         .withColumn("_state", F.greatest(F.max("_w").over(inner), F.col("_carry")))
         .where(F.col("_kind") == 1)
     )
-    live = (
-        F.col("_state").isNotNull()
-        & F.col("_state.value").isNotNull()
-        & (F.col("_state.written_ms") >= F.col("_t") - F.lit(int(ttl_ms)))
-    )
-    return answered.select(
-        *[F.col("_r." + c).alias(c) for c in req_cols],
-        "key",
-        F.col("_t").alias("as_of_ms"),
-        F.when(live, F.col("_state.value")).alias("value"),
-        live.alias("found"),
-    )
+    live = F.col("_state.present") & (F.col("_state.written_ms") >= F.col("as_of_ms") - F.lit(int(ttl_ms)))
+    found = F.coalesce(live, F.lit(False))
+    return answered.select(*requests.columns, found.alias("found"), F.when(found, F.col("_state.seq")).alias("seq"))
 
 
 def _requests(lookups: DataFrame) -> DataFrame:
@@ -125,16 +110,18 @@ def _requests(lookups: DataFrame) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def lookup_keys(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL_MS, block_ms: int = MS_PER_HOUR) -> DataFrame:
+def lookup_keys(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL_MS, block_ms: int = MS_PER_MINUTE) -> DataFrame:
     """One answer per requested key, in request order, at each lookup's own time.
 
-    Rows ``lookup_id, position, key, value, found``; a missing, deleted or
-    expired key gives a null value and ``found = false``.  Empty and null key
+    Rows ``lookup_id, position, key, value, found``; a missing, deleted, expired
+    or null key gives a null value and ``found = false``.  Empty and null key
     lists give no rows.
     """
-    return _answers(_requests(lookups), writes, ttl_ms, block_ms).select(
-        "lookup_id", "position", "key", "value", "found"
-    )
+    answers = _answers(_requests(lookups), writes, ttl_ms, block_ms)
+    values = distinct_writes(writes, [F.col("seq").alias("_seq"), "value"])
+    # Requests without an answer match no write; their lookup id spreads them over the tasks of the join.
+    matches = (F.coalesce("seq", "lookup_id") == F.col("_seq")) & F.col("found")
+    return answers.join(values, matches, "left").select("lookup_id", "position", "key", "value", "found")
 
 
 def kv_lookup_hit_rates(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:

@@ -1,16 +1,16 @@
 """Per-batch folders of text lines and of typed rows.
 
 Each batch goes to its own ``batch_id=<n>`` folder under the target path.
-Nothing is ever deleted: a batch folder is written once, and a replayed
-batch whose folder already holds committed files is skipped, so a replay
-neither duplicates nor loses a batch.  A stored table covering many batches
+Nothing is ever deleted: a replayed batch adds only the rows that its folder
+does not hold yet, so a replay neither duplicates nor loses rows, even after a
+write that stopped halfway.  A stored table covering many batches
 is written in one job into a new folder.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import epoch_ms, utc_day_of_ms
@@ -23,29 +23,22 @@ def format_word_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def committed(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when ``path`` already holds files written by a finished job.
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to ``path``, leaving out rows that an earlier attempt at the same data already wrote there.
 
-    Files only appear in a folder when the job that writes them commits (an
-    empty result still leaves one schema-only file), so a folder with files
-    is a finished write.
+    A job that is stopped while it commits can leave some of its files.  Each of
+    them is whole, so the next attempt adds just the rows that are missing.
     """
+    spark = df.sparkSession
     try:
-        return len(spark.read.format(fmt).load(path).inputFiles()) > 0
+        there = spark.read.schema(df.schema).format(fmt).option("lineSep", "\n").load(path)
     except AnalysisException:
-        return False
-
-
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it.
-
-    Returns True when this call wrote the data.  Appending to a folder that
-    holds no committed files never removes anything.
-    """
-    if committed(df.sparkSession, path, fmt):
-        return False
+        there = None
+    if there is not None and there.inputFiles():
+        df = df.exceptAll(there)
+        if df.isEmpty():
+            return
     df.write.mode("append").format(fmt).save(path)
-    return True
 
 
 def write_text_batches(lines: DataFrame, path: str, batch_id: int | None = None) -> None:

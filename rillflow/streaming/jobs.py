@@ -34,10 +34,7 @@ from rillflow.streaming.runner import BucketedTable, VersionedTable, fan_out, st
 
 
 def _batch_output(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch result into its own ``micro_batch=<n>`` folder, once.
-
-    A replayed batch finds its folder committed and writes nothing again.
-    """
+    """Write one micro-batch result into its own ``micro_batch=<n>`` folder; a replay adds only rows not yet there."""
     write_once(df, f"{path.rstrip('/')}/micro_batch={int(batch_id)}")
 
 
@@ -294,7 +291,7 @@ def dedupe_messages_stream(messages: DataFrame, output: str, checkpoint: str, **
     """Append each record once, also across restarts.
 
     The deduplication state of ``(topic, partition, offset)`` lives in the
-    checkpoint, and each batch overwrites its own folder, so a replayed batch
+    checkpoint, and a replayed batch only completes its own folder, so it
     cannot write a record twice.
     """
     distinct = messages.dropDuplicates(RECORD_ID)
@@ -308,12 +305,14 @@ def dedupe_messages_stream(messages: DataFrame, output: str, checkpoint: str, **
 def contact_book_stream(messages: DataFrame, table: BucketedTable, checkpoint: str, **trigger) -> StreamingQuery:
     """Merge each batch of contact records into the stored contact table (keyed by ``name``).
 
-    Only the hash buckets of the names in the batch are rewritten.
+    The table has the columns of :data:`rillflow.operators.contacts.CONTACT_ENTRY`;
+    read it with :func:`rillflow.operators.contacts.contact_table`.  Only the hash
+    buckets of the names in the batch are rewritten.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = ct.contact_book_upsert(batch)
-        table.merge(batch_id, latest, lambda old, new: new if old is None else ct.merge_contact_tables(old, new))
+        table.merge(batch_id, ct.contact_entries(batch),
+                    lambda old, new: new if old is None else ct.merge_contact_entries(old.unionByName(new)))
 
     return start_for_each_batch(messages.where(F.col("topic") == ct.CONTACT_TOPIC), handle, checkpoint, **trigger)
 
@@ -321,17 +320,14 @@ def contact_book_stream(messages: DataFrame, table: BucketedTable, checkpoint: s
 def kv_store_stream(writes: DataFrame, table: BucketedTable, checkpoint: str, ttl_ms: int = kv.TTL_MS, **trigger) -> StreamingQuery:
     """Merge each batch of key-value writes into the stored entries (keyed by ``key``).
 
-    The last write by ``seq`` wins per key.  Entries that expired before the
-    newest write seen in the touched buckets are removed; read the table with
+    The last write by ``seq`` wins per key, whatever the order of delivery.
+    Values that were deleted, or expired before the newest write seen in the
+    touched buckets, are removed; read the table with
     :func:`rillflow.operators.keyvalue.live_entries` at the time of reading.
     """
 
-    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        merged = new if old is None else old.unionByName(new.select(*old.columns))
-        return kv.live_entries(merged, None, ttl_ms)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, batch.select("key", "value", "written_ms", "seq"), combine)
+        table.merge(batch_id, batch, lambda old, new: kv.merge_writes(old, new, ttl_ms))
 
     return start_for_each_batch(writes, handle, checkpoint, **trigger)
 

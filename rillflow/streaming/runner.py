@@ -4,8 +4,8 @@
 the micro-batch as an ordinary DataFrame plus its batch id, so the operators
 written for stored tables serve streams unchanged.  Progress is kept in the
 checkpoint folder; a restarted query replays an unfinished batch with the same
-batch id, so handlers write idempotently per batch id: each batch's output
-folder and each state version is written once.
+batch id, so handlers write idempotently per batch id: a replay only completes
+the batch's output folder and state version.
 """
 
 from __future__ import annotations
@@ -133,9 +133,9 @@ class VersionedTable:
         return self._version(versions[-1])
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        """Write version ``batch_id`` once; an empty table still leaves a schema-only file.
+        """Write version ``batch_id``; an empty table still leaves a schema-only file.
 
-        A replayed batch finds its version committed and leaves it as it is.
+        A replayed batch completes its version and changes nothing in a complete one.
         """
         write_once(df, f"{self.path.rstrip('/')}/version={int(batch_id)}")
 
@@ -149,8 +149,10 @@ class BucketedTable:
     merges, and writes version ``n`` of just those buckets in one job.  The
     cost of a batch therefore follows the size of the touched buckets, not of
     the whole table.  A bucket emptied by a batch gets a placeholder row, so
-    an older version cannot come back.  Versions are written once and never
-    deleted; a replayed batch finds its version written and skips.
+    an older version cannot come back.  Each bucket's version is one file, so it
+    is there as a whole or not at all; a replayed batch writes the versions that
+    are missing.  Choose ``buckets`` so that one bucket fits a task.  Nothing is
+    deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int = 64):
@@ -190,9 +192,11 @@ class BucketedTable:
     def merge(self, batch_id: int, updates: DataFrame, combine) -> None:
         """Apply ``combine(old_rows_or_None, updates)`` to the buckets ``updates`` touch."""
         listing = self._listing()
-        if any(batch_id in versions for versions in listing.values()):
-            return
+        done = [b for b, versions in listing.items() if batch_id in versions]
+        updates = updates.where(~self.bucket_of().isin(done))
         touched = [r[0] for r in updates.select(self.bucket_of().alias("b")).distinct().collect()]
+        if not touched:
+            return
         before = {}
         for b in touched:
             older = [v for v in listing.get(b, []) if v < batch_id]
@@ -209,6 +213,7 @@ class BucketedTable:
         out = merged.select(*placeholders.columns).unionByName(placeholders)
         (
             out.withColumn("version", F.lit(int(batch_id)).cast("bigint"))
+            .repartition(len(touched), "bucket")
             .write.mode("append")
             .partitionBy("bucket", "version")
             .parquet(self.path)

@@ -104,10 +104,12 @@ def test_expiring_lookups(spark):
     writes = spark.createDataFrame(
         [("a", b"x", 0, 0), ("b", b"y", 0, 1), ("a", b"z", 2000, 2), ("a", b"z", 2000, 2)], schemas.KV_WRITE
     )
-    lookups = spark.createDataFrame([(1, 4000, ["a", "b", "c", "a"]), (2, 4000, []), (3, 4000, None)],
+    lookups = spark.createDataFrame([(1, 4000, ["a", "b", "c", "a", None]), (2, 4000, []), (3, 4000, None)],
                                     "lookup_id long, requested_ms long, keys array<string>")
     got = [(r["position"], r["value"], r["found"]) for r in kv.lookup_keys(lookups, writes, ttl_ms=3000).orderBy("position").collect()]
-    assert got == [(0, b"z", True), (1, None, False), (2, None, False), (3, b"z", True)]
+    assert got == [(0, b"z", True), (1, None, False), (2, None, False), (3, b"z", True), (4, None, False)]
+    rate = kv.kv_lookup_hit_rates(lookups, writes, ttl_ms=3000).first()
+    assert (rate["requests"], rate["hits"]) == (5, 2)
     single = spark.createDataFrame([("k", b"v", 5, 9)], schemas.KV_WRITE)
     assert kv.live_entries(single, 5).count() == 1
 

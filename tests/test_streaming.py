@@ -6,6 +6,7 @@ Input files are cut from the stored tables: each file becomes one micro-batch
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -313,10 +314,9 @@ def test_contact_book_stream_keeps_latest_per_name(spark, sf0001, work):
     # Deliveries cut by offset parity, so later records of a name often come in the other batch.
     _drop_files(msgs.withColumn("_b", F.col("offset") % 2), os.path.join(work, "in"), "_b", [1, 0])
     stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
-    table = BucketedTable(spark, os.path.join(work, "book"),
-                          "name STRING, phone STRING, phone_at TIMESTAMP, address STRING, address_at TIMESTAMP", ["name"], buckets=4)
+    table = BucketedTable(spark, os.path.join(work, "book"), ct.CONTACT_ENTRY, ["name"], buckets=4)
     _run(jobs.contact_book_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
-    assert sorted(table.read_latest().collect()) == sorted(ct.contact_book_upsert(msgs).collect())
+    assert sorted(ct.contact_table(table.read_latest()).collect()) == sorted(ct.contact_book_upsert(msgs).collect())
 
 
 def test_parse_behaviors_stream_writes_events_and_quarantine(spark, sf0001, work):
@@ -403,3 +403,53 @@ def test_bucketed_table_rewrites_touched_buckets_only(spark, work):
     files = spark.read.parquet(table.path).inputFiles()
     written = {int(p.split("bucket=")[1].split("/")[0]) for p in files if "/version=1/" in p}
     assert written == touched
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1], [1, 2, 0, 1, 0]])
+def test_stored_tables_do_not_depend_on_delivery_order(spark, work, order):
+    # Made-up writes: k1 is deleted last, k2 has its last write earlier in time than the one before.
+    writes = [("k1", b"a", 10, 1), ("k1", None, 20, 4), ("k2", b"b", 30, 2), ("k2", b"c", 25, 3), ("k3", b"d", 5, 5)]
+    parts = [[writes[0], writes[2]], [writes[1], writes[4]], [writes[3]]]
+    # Made-up contacts stamped with one time, so partition and offset decide.
+    records = [("ann\t111\t1", 0, 7), ("ann\t222\t1", 1, 2), ("ann\tx#1\t0", 0, 8)]
+    store = BucketedTable(spark, os.path.join(work, "kv"), "key STRING, value BINARY, written_ms BIGINT, seq BIGINT", ["key"], buckets=2)
+    book = BucketedTable(spark, os.path.join(work, "book"), ct.CONTACT_ENTRY, ["name"], buckets=2)
+    for batch, part in enumerate(order):
+        store.merge(batch, spark.createDataFrame(parts[part], schemas.KV_WRITE), lambda old, new: kv.merge_writes(old, new))
+        value, partition, offset = records[part]
+        message = spark.createDataFrame([(None, value, "contact_info", partition, offset, dt.datetime(2026, 3, 2))], schemas.MESSAGE)
+        book.merge(batch, ct.contact_entries(message),
+                   lambda old, new: new if old is None else ct.merge_contact_entries(old.unionByName(new)))
+    live = {(r["key"], bytes(r["value"])) for r in kv.live_entries(store.read_latest(), 30).collect()}
+    assert live == {("k2", b"c"), ("k3", b"d")}
+    assert [(r["phone"], r["address"]) for r in ct.contact_table(book.read_latest()).collect()] == [("222", "x#1")]
+
+
+def test_replay_completes_a_half_written_folder(spark, work):
+    from rillflow.sinks.files import write_text_batches, write_typed_batches
+
+    # Made-up rows with repeats; the first write stands for the files that a stopped job left behind.
+    rows = spark.createDataFrame([(f"w{i % 40}", i % 3) for i in range(100)], "word string, n long")
+    lines = rows.select(F.concat("word", F.lit("\r")).alias("value"))
+    typed, text = os.path.join(work, "typed"), os.path.join(work, "text")
+    rows.limit(30).write.parquet(os.path.join(typed, "batch_id=4"))
+    lines.limit(30).write.text(os.path.join(text, "batch_id=4"))
+    for _ in range(2):
+        write_typed_batches(rows, typed, 4)
+        write_text_batches(lines, text, 4)
+        assert sorted(spark.read.parquet(typed).select("word", "n").collect()) == sorted(rows.collect())
+        assert sorted(spark.read.option("lineSep", "\n").text(text).select("value").collect()) == sorted(lines.collect())
+
+
+def test_replay_completes_missing_buckets(spark, work):
+    table = BucketedTable(spark, os.path.join(work, "t"), "k STRING, v BIGINT", ["k"], buckets=8)
+
+    def combine(old, new):
+        both = new if old is None else old.unionByName(new)
+        return both.groupBy("k").agg(F.sum("v").alias("v"))
+
+    keys = spark.createDataFrame([(f"k{i}", i) for i in range(20)], "k string, v long")
+    table.merge(0, keys, combine)
+    table.merge(1, keys.where(table.bucket_of() < 3), combine)  # stands for a job that stopped after three buckets
+    table.merge(1, keys, combine)
+    assert {r["k"]: r["v"] for r in table.read_latest().collect()} == {f"k{i}": 2 * i for i in range(20)}
