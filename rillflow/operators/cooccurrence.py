@@ -2,11 +2,11 @@
 
 For every unordered pair of different items, count the users whose recent
 items hold both.  Shipping one row per (user, pair) through a shuffle grows
-with the square of the largest user's item set.  Instead, the distinct
-``(user, item)`` rows are hash-partitioned by user and each task accumulates
-pair counts for all of its users in vectorised numpy code, flushing partial
-counts every few million pairs.  Only those per-task partial counts are
-shuffled and summed by pair, the same map-side combine a hash aggregate does.
+with the square of the largest user's item set.  Instead, each user's items are
+cut into blocks, every two blocks (and each block with itself) form a tile, and
+tasks count the pairs of their tiles in numpy, flushing partial counts every few
+million pairs.  Only those partial counts are shuffled and summed by pair.  Most
+users have a single tile; a user with very many items is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,71 +20,63 @@ from pyspark.sql import functions as F
 
 from rillflow.operators.behavior import RETENTION_MS, drop_stale
 
+#: Items of one user in a block, on average; a tile has at most about the square of it in pairs.
+TILE_ITEMS = 1_000
 _FLUSH_PAIRS = 2_000_000
-_BLOCK_PAIRS = 1_000_000
 _SCHEMA = "item_a long, item_b long, users long"
 
 
-class _PairCounter:
-    def __init__(self) -> None:
-        self.a: list[np.ndarray] = []
-        self.b: list[np.ndarray] = []
-        self.buffered = 0
-
-    def add_user(self, items: np.ndarray) -> Iterator[pd.DataFrame]:
-        items = np.unique(items)
-        d = len(items)
-        if d < 2:
-            return
-        # Rows i of the upper triangle, a block at a time: pairs (i, j), i < j.
-        step = max(1, _BLOCK_PAIRS // d)
-        for lo in range(0, d - 1, step):
-            rows = np.arange(lo, min(lo + step, d - 1))
-            counts = d - 1 - rows
-            first = np.cumsum(counts) - counts
-            i = np.repeat(rows, counts)
-            j = np.arange(counts.sum()) - np.repeat(first, counts) + i + 1
-            self.a.append(items[i])
-            self.b.append(items[j])
-            self.buffered += len(i)
-            if self.buffered >= _FLUSH_PAIRS:
-                yield self.flush()
-
-    def flush(self) -> pd.DataFrame:
-        if not self.a:
-            return pd.DataFrame({"item_a": [], "item_b": [], "users": []}, dtype="int64")
-        pairs = pd.DataFrame({"item_a": np.concatenate(self.a), "item_b": np.concatenate(self.b)})
-        self.a, self.b, self.buffered = [], [], 0
-        return pairs.groupby(["item_a", "item_b"], sort=False).size().rename("users").reset_index()
+def tiles(user_items: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
+    """Copy each distinct ``(user_id, item_id)`` into the tiles ``(low, high)`` of its block; ``block`` is its own."""
+    sizes = user_items.groupBy("user_id").agg(F.ceil(F.count("*") / F.lit(int(tile_items))).cast("int").alias("_blocks"))
+    # Users with one block need no join partner, so the joined side stays small.
+    placed = user_items.join(sizes.where("_blocks > 1"), "user_id", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("item_id"), F.col("_blocks")).cast("int"))
+    copied = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return copied.select("user_id", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "item_id")
+
+
+def _tile_pairs(items: np.ndarray, block: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both items of every pair of a tile, the smaller one first; ``items`` are distinct."""
+    if low == high:
+        items = np.sort(items)
+        i, j = np.triu_indices(len(items), 1)
+        return items[i], items[j]
+    left, right = items[block == low], items[block == high]
+    a, b = np.repeat(left, len(right)), np.tile(right, len(left))
+    return np.minimum(a, b), np.maximum(a, b)
+
+
+def _summed(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    a, b = (np.concatenate(side) for side in zip(*pairs))
+    return pd.DataFrame({"item_a": a, "item_b": b}).groupby(["item_a", "item_b"], sort=False).size().rename("users").reset_index()
 
 
 def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counter = _PairCounter()
-    carry_user = None
-    carry_items: list[np.ndarray] = []
-    for pdf in batches:
-        if pdf.empty:
+    """Partial pair counts of sorted tile rows; a tile may go on in the next batch."""
+    pairs: list[tuple[np.ndarray, np.ndarray]] = []
+    buffered, rest = 0, None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if rows.empty:
             continue
-        users = pdf["user_id"].to_numpy()
-        items = pdf["item_id"].to_numpy()
-        cuts = np.flatnonzero(users[1:] != users[:-1]) + 1
-        starts = np.concatenate(([0], cuts))
-        ends = np.concatenate((cuts, [len(users)]))
-        for s, e in zip(starts, ends):
-            u = users[s]
-            if carry_user is not None and u != carry_user:
-                yield from counter.add_user(np.concatenate(carry_items))
-                carry_items = []
-            carry_user = u
-            carry_items.append(items[s:e])
-    if carry_items:
-        yield from counter.add_user(np.concatenate(carry_items))
-    out = counter.flush()
-    if len(out):
-        yield out
-
-
-def item_pair_users(user_items: DataFrame, min_users: int = 2) -> DataFrame:
+        keys = rows[["user_id", "low", "high"]].to_numpy()
+        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist()]
+        items, block = rows["item_id"].to_numpy(), rows["block"].to_numpy()
+        for start, stop in zip(starts, starts[1:]):
+            pairs.append(_tile_pairs(items[start:stop], block[start:stop], *keys[start, 1:]))
+            buffered += len(pairs[-1][0])
+            if buffered >= _FLUSH_PAIRS:
+                yield _summed(pairs)
+                pairs, buffered = [], 0
+        rest = rows.iloc[starts[-1]:]
+    if rest is not None:
+        pairs.append(_tile_pairs(rest["item_id"].to_numpy(), rest["block"].to_numpy(), rest["low"].iloc[0], rest["high"].iloc[0]))
+    if pairs:
+        yield _summed(pairs)
+
+
+def item_pair_users(user_items: DataFrame, min_users: int = 2, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Pairs ``item_a < item_b`` held together by at least ``min_users`` users.
 
     ``user_items`` has columns ``user_id, item_id``; repeats are ignored.
@@ -97,8 +89,9 @@ def item_pair_users(user_items: DataFrame, min_users: int = 2) -> DataFrame:
         F.col("_holders") >= int(min_users)
     )
     kept = distinct.join(shared.select("item_id"), "item_id", "left_semi")
-    by_user = kept.repartition("user_id").sortWithinPartitions("user_id", "item_id")
-    partial = by_user.mapInPandas(_pair_counts, schema=_SCHEMA)
+    tile = ["user_id", "low", "high"]
+    by_tile = tiles(kept, tile_items).repartition(*tile).sortWithinPartitions(*tile)
+    partial = by_tile.mapInPandas(_pair_counts, schema=_SCHEMA)
     return (
         partial.groupBy("item_a", "item_b")
         .agg(F.sum("users").cast("bigint").alias("users"))

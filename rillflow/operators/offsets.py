@@ -9,9 +9,9 @@ with Spark's own checkpoint; these tables answer questions about positions.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import epoch_ms
@@ -169,13 +169,26 @@ def offset_rewinds(commits: DataFrame) -> DataFrame:
     )
 
 
-def next_positions(records: DataFrame, group: str) -> DataFrame:
-    """Commit requests that move ``group`` past the records it has just processed.
+def next_positions(records: DataFrame, group: str, seq: Column | int, metadata: str | None = None) -> DataFrame:
+    """Commit requests that move ``group`` past ``records``: the next offset to read of each partition read.
 
-    One row per partition read, with ``offset`` the next offset to read; the
-    result can be merged with :func:`commit_offsets` once the records are
-    processed, so a restart resumes after them.
+    ``seq`` places them after earlier commits; :func:`commit_offsets` merges them.
     """
     return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset")).select(
-        F.lit(group).alias("group_id"), "topic", "partition", "offset"
+        F.lit(group).alias("group_id"), "topic", "partition", "offset",
+        F.lit(metadata).cast("string").alias("metadata"),
+        F.current_timestamp().alias("committed_at"),
+        (seq if isinstance(seq, Column) else F.lit(int(seq))).cast("bigint").alias("seq"),
     )
+
+
+def consume_pending(progress: DataFrame, messages: DataFrame, group: str, process: Callable[[DataFrame], None]) -> DataFrame:
+    """Pass the pending records of ``group`` to ``process`` and return the progress table that follows.
+
+    Nothing is committed if ``process`` fails, so the next run gets the same records
+    again.  Store the result as the new progress table.
+    """
+    pending = pending_messages(progress, messages, group)
+    process(pending)
+    after = progress.select(F.max("seq") + 1).scalar()
+    return commit_offsets(next_positions(pending, group, after), progress)

@@ -2,7 +2,7 @@
 
 from rillflow.sinks.files import format_word_counts, write_message_dump, write_text_batches, write_typed_batches
 from rillflow.sinks.jdbc import append_jdbc, load_jdbc
-from rillflow.sinks.topic import write_topic
+from rillflow.sinks.topic import publish, write_topic
 from rillflow.sinks.console import preview
 
 __all__ = [
@@ -13,5 +13,6 @@ __all__ = [
     "append_jdbc",
     "load_jdbc",
     "write_topic",
+    "publish",
     "preview",
 ]

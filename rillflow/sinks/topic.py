@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +23,14 @@ def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str, extra_o
     for k, v in (extra_options or {}).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def publish(messages: DataFrame, send: Callable[[DataFrame], None], rejects: DataFrame | None = None, quarantine: str | None = None) -> None:
+    """Store ``rejects`` under ``quarantine`` and pass ``key, value`` rows to ``send``.
+
+    ``send`` is usually :func:`write_topic` with its server and topic.  The rejects
+    are stored first, so a failed delivery can be repeated without losing them.
+    """
+    if rejects is not None and quarantine is not None:
+        rejects.write.mode("append").parquet(quarantine)
+    send(messages.select("key", "value"))

@@ -162,56 +162,57 @@ def recent_behavior_stream(
     quarantine: str,
     checkpoint: str,
     retention_ms: int = bh.RETENTION_MS,
-    watermark: str = "3 days",
     **trigger,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep each user's recent history in state and write it to the key-value store.
 
     Every updated history is written as ``key = hist:<user_id>``, the packed
     value, ``written_ms`` (the newest record time seen for the user) and a
     ``seq`` that orders writes (batch id, then user), appended per batch to
     ``store``; :func:`rillflow.operators.keyvalue.live_entries` gives the live
-    view with the three-day lifetime.  Unparsable records go to
-    ``quarantine``.
+    view with the three-day lifetime.  Entries older than the retention at the
+    newest record time of the batch are left out, and so are empty histories.
+    Unparsable records go to ``quarantine`` by a second query; both are returned.
 
-    The watermark on record time (default: the retention) bounds the state:
-    replayed copies of a record are dropped within it, and a user idle for
-    longer than the retention past the watermark is removed from state.
+    No record is too late, so the state keeps the id of every record seen, to drop
+    copies, and the recent items of every user.
     """
     recs = messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC)
     events, _ = bh.parse_behaviors(recs)
     keyed = (
-        events.select(*RECORD_ID, "user_id", "ts_ms", "item_id", F.col("timestamp").cast("timestamp").alias("_rec_ts"))
-        .withWatermark("_rec_ts", watermark)
-        .dropDuplicatesWithinWatermark(RECORD_ID)
-        .select("user_id", "ts_ms", "item_id", "_rec_ts", epoch_ms(F.col("_rec_ts")).alias("rec_ms"))
+        events.select(*RECORD_ID, "user_id", "ts_ms", "item_id", epoch_ms(F.col("timestamp")).alias("rec_ms"))
+        .dropDuplicates(RECORD_ID)
+        .select("user_id", "ts_ms", "item_id", "rec_ms")
     )
     histories = keyed.groupBy("user_id").applyInPandasWithState(
         lambda k, c, s: st.update_history(k, c, s, retention_ms),
         st.HISTORY_OUT,
         st.HISTORY_STATE,
         "update",
-        "EventTimeTimeout",
+        "NoTimeout",
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        history = F.arrays_zip(F.col("items").alias("item_id"), F.col("times").alias("ts_ms"))
-        writes = batch.select(
+        zipped = F.arrays_zip(F.col("items").alias("item_id"), F.col("times").alias("ts_ms"))
+        batch.persist()
+        newest = batch.agg(F.max("written_ms")).first()[0]
+        history = F.filter(zipped, lambda pair: pair["ts_ms"] >= F.lit(newest) - F.lit(int(retention_ms)))
+        writes = batch.where(F.size(history) > 0).select(
             F.concat(F.lit("hist:"), F.col("user_id").cast("string")).alias("key"),
             pack_history(history).alias("value"),
             "written_ms",
             (F.lit(int(batch_id)) * F.lit(1 << 32) + F.pmod(F.col("user_id"), F.lit(1 << 32))).alias("seq"),
         )
         _batch_output(writes, store, batch_id)
+        batch.unpersist()
 
     query = start_for_each_batch(histories, handle, checkpoint, output_mode="update", **trigger)
 
     def reject(batch: DataFrame, batch_id: int) -> None:
-        _, rejects = bh.parse_behaviors(batch.dropDuplicates(RECORD_ID))
+        _, rejects = bh.parse_behaviors(batch)
         _batch_output(rejects, quarantine, batch_id)
 
-    start_for_each_batch(recs, reject, checkpoint.rstrip("/") + "-rejects", **trigger)
-    return query
+    return query, start_for_each_batch(recs.dropDuplicates(RECORD_ID), reject, checkpoint.rstrip("/") + "-rejects", **trigger)
 
 
 def running_word_totals_stream(lines: DataFrame, output: str, checkpoint: str, interval_ms: int = 5000, **trigger) -> StreamingQuery:

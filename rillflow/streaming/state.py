@@ -27,14 +27,9 @@ def update_history(
 
     ``as_of`` is the newest record time seen for the user; an entry is fresh
     while ``ts_ms >= as_of - retention_ms``.  The history is kept ordered by
-    ``(ts_ms, item_id)``.  Once the event-time watermark passes the newest
-    record time plus the retention, the user is removed from state; its
-    stored value expires on its own.
+    ``(ts_ms, item_id)``.
     """
     (user_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
     if state.exists:
         items, times, as_of = state.get
         items = np.asarray(items, dtype="int64")
@@ -56,7 +51,6 @@ def update_history(
     order = np.lexsort((items, times))
     items, times = items[order], times[order]
     state.update((items.tolist(), times.tolist(), int(as_of)))
-    state.setTimeoutTimestamp(int(as_of) + int(retention_ms))
     yield pd.DataFrame(
         {
             "user_id": [int(user_id)],

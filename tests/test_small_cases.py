@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillflow import schemas
@@ -254,10 +256,46 @@ def test_pending_read_then_commit_moves_the_group(spark):
     )
     pending = off.pending_messages(commits, m, "g")
     assert sorted((r["partition"], r["offset"]) for r in pending.collect()) == [(0, 6), (0, 8), (0, 9)]
-    new = off.next_positions(pending, "g").select(
-        "*", F.lit(None).cast("string").alias("metadata"),
-        F.lit(dt.datetime.fromtimestamp(2, UTC)).alias("committed_at"), F.lit(2).cast("long").alias("seq"),
-    )
-    progress = off.commit_offsets(new, off.commit_offsets(commits))
+    seen = []
+    progress = off.consume_pending(commits, m, "g", lambda records: seen.extend(r["offset"] for r in records.collect()))
+    assert sorted(seen) == [6, 8, 9]
     assert [(r["partition"], r["offset"]) for r in progress.collect()] == [(0, 10)]
     assert off.pending_messages(progress, m, "g").count() == 0
+
+
+def test_failed_processing_commits_nothing(spark):
+    m = _msgs(spark, [("v", "t", 0, 7, 1.0, "k")])
+    commits = spark.createDataFrame([("g", "t", 0, 6, None, dt.datetime.fromtimestamp(1, UTC), 1)], schemas.OFFSET_COMMIT)
+
+    def fail(records):
+        raise ValueError("made up for the test")
+
+    with pytest.raises(ValueError):
+        off.consume_pending(commits, m, "g", fail)
+    assert off.pending_messages(commits, m, "g").count() == 1
+
+
+def test_item_pairs_of_a_large_user_are_split(spark):
+    from rillflow.operators import cooccurrence as co
+
+    # Made-up users: one holds 60 items, more than fit one tile of 7, the other every third of them.
+    rows = [(1, i) for i in range(60)] + [(2, i) for i in range(0, 60, 3)] + [(3, 0)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long")
+    got = sorted(map(tuple, item_pair_users(df, 1, tile_items=7).collect()))
+    shared = set(range(0, 60, 3))
+    assert got == [(a, b, 1 + (a in shared and b in shared)) for a in range(60) for b in range(a + 1, 60)]
+    sizes = co.tiles(df, 7).groupBy("user_id", "low", "high").count()
+    assert sizes.where("user_id = 1").count() > 20
+
+
+def test_publishing_sends_messages_and_stores_rejects(spark, scratch):
+    from rillflow.sinks.topic import publish
+
+    # Made-up contacts: the second has no address, the third a separator in its name.
+    book = spark.createDataFrame([(1, "ann", "111", "x#1"), (2, "bob", "222", None), (3, "c\td", "333", "y#2")],
+                                 "contact_id long, name string, phone string, address string")
+    messages, rejects = ct.contacts_to_messages(book)
+    publish(messages, lambda m: m.write.parquet(os.path.join(scratch, "topic")), rejects, os.path.join(scratch, "rejects"))
+    sent = {(r["key"], r["value"]) for r in spark.read.parquet(os.path.join(scratch, "topic")).collect()}
+    assert sent == {("ann", "ann\tx#1\t0"), ("ann", "ann\t111\t1"), ("bob", "bob\t222\t1")}
+    assert spark.read.parquet(os.path.join(scratch, "rejects")).count() == 3

@@ -194,10 +194,10 @@ def test_recent_behavior_stream_matches_table(spark, sf0001, work):
     from rillflow.operators import behavior as bh
 
     msgs = read_messages(spark, sf0001, ["user_actions"])
-    # Two deliveries: older records first, then newer ones and some replayed copies.
+    # Two deliveries: newer records first, then some copies of them and the older ones, all of which come late.
     median = msgs.select(F.percentile_approx(F.unix_millis("timestamp"), 0.5)).first()[0]
-    first = msgs.where(F.unix_millis("timestamp") <= median)
-    second = msgs.where(F.unix_millis("timestamp") > median).unionByName(first.limit(20))
+    first = msgs.where(F.unix_millis("timestamp") > median)
+    second = msgs.where(F.unix_millis("timestamp") <= median).unionByName(first.limit(20))
     both = first.withColumn("_b", F.lit(0)).unionByName(second.withColumn("_b", F.lit(1)))
     _drop_files(both, os.path.join(work, "staged"), "_b", [0, 1])
     folder = os.path.join(work, "in")
@@ -207,9 +207,8 @@ def test_recent_behavior_stream_matches_table(spark, sf0001, work):
     for name in ("batch-0000.parquet", "batch-0001.parquet"):
         os.rename(os.path.join(work, "staged", name), os.path.join(folder, name))
         stream = read_messages_stream(spark, folder, max_files_per_trigger=1)
-        _run(jobs.recent_behavior_stream(stream, store, os.path.join(work, "q"), os.path.join(work, "ckpt"), available_now=True))
-        for q in spark.streams.active:
-            q.awaitTermination()
+        for query in jobs.recent_behavior_stream(stream, store, os.path.join(work, "q"), os.path.join(work, "ckpt"), available_now=True):
+            _run(query)
     as_of = msgs.agg(F.max(F.unix_millis("timestamp"))).first()[0]
     live = kv.live_entries(spark.read.parquet(store).drop("micro_batch"), as_of)
     # Unpack the stored values and prune them at the topic's newest time, as the table job does.
