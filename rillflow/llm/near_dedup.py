@@ -12,7 +12,9 @@ Texts that agree in a band of registers are candidates.  In each bucket, members
 are compared with one leader by the exact Jaccard similarity of their shingle sets,
 not with each other.  Those that neither it nor a common third text links to it form a
 smaller bucket with a new leader, until a round finds no further link.  Linked texts and their links' links
-are one class.
+are one class.  At the end, texts that share a bucket of up to ``FULL_BUCKET`` texts
+but not a class are compared with each other, so such buckets lose no link.  In larger
+ones a text that resembles only some of a class meets a few of its texts, not all.
 
 Texts with equal words are copies of one text and compared once; texts without
 words are copies of each other.  A text of fewer than five words has one shingle,
@@ -39,6 +41,8 @@ SIMILARITY = 0.8
 #: Registers of a signature, and registers in each band: texts at the least similarity share no band once in 20,000 pairs.
 REGISTERS = 128
 BAND = 5
+#: Texts of a bucket up to which all that are still apart are compared in the end, so that the pairs grow with the texts.
+FULL_BUCKET = 50
 
 
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +149,17 @@ def _unsettled(led: DataFrame, found: DataFrame, first_round: bool) -> DataFrame
     return rest.unionByName(linked.join(rest.select("bucket").distinct(), "bucket", "left_semi"))
 
 
+def _between_classes(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (``doc``, ``leader``) of texts that share a bucket of up to ``FULL_BUCKET`` texts, but not a class."""
+    placed = buckets.join(labels.withColumnRenamed("vertex", "doc"), "doc", "left").select(
+        "bucket", "doc", F.coalesce("label", "doc").alias("class"))
+    mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where(
+        f"low < high AND n <= {FULL_BUCKET}").select("bucket")
+    one = placed.join(mixed, "bucket")
+    other = one.select("bucket", F.col("doc").alias("leader"), F.col("class").alias("leader_class"))
+    return one.join(other, "bucket").where("doc > leader AND class != leader_class").select("doc", "leader").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` with ``class_id``, the smallest ``doc_id`` of its class, for every row."""
     spark = docs.sparkSession
@@ -158,7 +173,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts = signed.groupBy("copy").agg(F.min(F.struct("doc_id", "bands")).alias("one")).select("copy", "one.doc_id", "one.bands")
     listed = texts.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("bucket"))
     shared = listed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = stored(listed.join(shared, "bucket"), "buckets")
+    all_buckets = buckets = stored(listed.join(shared, "bucket"), "buckets")
 
     candidates = buckets.select(F.col("doc").alias("doc_id")).distinct()
     chosen = join_small(docs.select(F.col("doc_id").cast("long"), "text"), candidates, "doc_id")
@@ -175,7 +190,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         buckets = stored(_unsettled(led, found, len(links) == 1), "buckets")
 
     if links:
-        labels = components_of_links(reduce(DataFrame.unionByName, links), "doc", "leader")
+        labels = stored(components_of_links(reduce(DataFrame.unionByName, links), "doc", "leader"), "labels")
+        missed = stored(_similar(_between_classes(all_buckets, labels), packed, similarity), "links")
+        if not missed.isEmpty():
+            labels = components_of_links(reduce(DataFrame.unionByName, [*links, missed]), "doc", "leader")
         texts = texts.join(labels, F.col("doc_id") == F.col("vertex"), "left").select("copy", F.coalesce("label", "doc_id").alias("class_id"))
     else:
         texts = texts.select("copy", F.col("doc_id").alias("class_id"))

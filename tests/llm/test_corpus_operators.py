@@ -150,3 +150,19 @@ def test_arrays_in_several_shards(spark, monkeypatch):
     monkeypatch.setattr(ngram_model, "SHARD_BYTES", 1 << 24)
     one = {r.doc_id: r.score for r in ngram_model.score_held_out(docs(spark, rows)).collect()}
     assert many == pytest.approx(one)
+
+
+def test_drifting_copies_keep_their_links(spark):
+    from rillflow.llm import near_dedup
+
+    # Made-up families: every text changes a few words of the one before, so the first and the last are far apart.
+    rnd, texts = random.Random(3), []
+    for _ in range(6):
+        words = [f"w{rnd.randrange(5000)}" for _ in range(200)]
+        for _ in range(12):
+            texts.append(" ".join(words))
+            for _ in range(3):
+                words[rnd.randrange(200)] = f"w{rnd.randrange(5000)}"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert classes == {i: i - i % 12 for i in range(len(texts))}
