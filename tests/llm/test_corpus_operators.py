@@ -153,8 +153,6 @@ def test_arrays_in_several_shards(spark, monkeypatch):
 
 
 def test_drifting_copies_keep_their_links(spark):
-    from rillflow.llm import near_dedup
-
     # Made-up families: every text changes a few words of the one before, so the first and the last are far apart.
     rnd, texts = random.Random(3), []
     for _ in range(6):
