@@ -12,9 +12,9 @@ Texts that agree in a band of registers are candidates.  In each bucket, members
 are compared with one leader by the exact Jaccard similarity of their shingle sets,
 not with each other.  Those that neither it nor a common third text links to it form a
 smaller bucket with a new leader, until a round finds no further link.  Linked texts and their links' links
-are one class.  At the end, texts that share a bucket of up to ``FULL_BUCKET`` texts
-but not a class are compared with each other, so such buckets lose no link.  In larger
-ones a text that resembles only some of a class meets a few of its texts, not all.
+are one class.  At the end, texts that share a bucket but not a class are compared with
+each other, so no bucket loses a link.  In buckets of more than ``FULL_BUCKET`` texts only
+those pairs are compared that share one of their rarest shingles, as all similar pairs do.
 
 Texts with equal words are copies of one text and compared once; texts without
 words are copies of each other.  A text of fewer than five words has one shingle,
@@ -30,6 +30,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rillflow.llm.batches import hashes, map_texts, window_hashes, words
 from rillflow.operators.graph import components_of_links
@@ -41,7 +42,7 @@ SIMILARITY = 0.8
 #: Registers of a signature, and registers in each band: texts at the least similarity share no band once in 20,000 pairs.
 REGISTERS = 128
 BAND = 5
-#: Texts of a bucket up to which all that are still apart are compared in the end, so that the pairs grow with the texts.
+#: Texts of a bucket up to which all that are still apart are compared in the end; larger ones are first searched by rare shingles.
 FULL_BUCKET = 50
 
 
@@ -149,15 +150,55 @@ def _unsettled(led: DataFrame, found: DataFrame, first_round: bool) -> DataFrame
     return rest.unionByName(linked.join(rest.select("bucket").distinct(), "bucket", "left_semi"))
 
 
-def _between_classes(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs (``doc``, ``leader``) of texts that share a bucket of up to ``FULL_BUCKET`` texts, but not a class."""
+def _between_classes(buckets: DataFrame, labels: DataFrame, packed: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``doc``, ``leader``) of texts that share a bucket, but not a class, and may be similar."""
     placed = buckets.join(labels.withColumnRenamed("vertex", "doc"), "doc", "left").select(
         "bucket", "doc", F.coalesce("label", "doc").alias("class"))
     mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where(
-        f"low < high AND n <= {FULL_BUCKET}").select("bucket")
-    one = placed.join(mixed, "bucket")
+        "low < high").select("bucket", "n")
+    one = placed.join(mixed.where(F.col("n") <= FULL_BUCKET), "bucket")
     other = one.select("bucket", F.col("doc").alias("leader"), F.col("class").alias("leader_class"))
-    return one.join(other, "bucket").where("doc > leader AND class != leader_class").select("doc", "leader").distinct()
+    small = one.join(other, "bucket").where("doc > leader AND class != leader_class").select("doc", "leader")
+    crowded = placed.join(mixed.where(F.col("n") > FULL_BUCKET), "bucket").select("doc", "class").distinct()
+    return small.unionByName(_by_rare_shingles(crowded, packed, similarity)).distinct()
+
+
+def _by_rare_shingles(texts: DataFrame, packed: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (``doc``, ``leader``) of different classes in ``texts`` (``doc``, ``class``) that can be similar enough.
+
+    Each text lists its shingles from the rarest to the most common.  If the first one
+    that two texts share comes late in either list, too few are left for the similarity.
+    So only the head of each list is joined, and for the shorter text of a pair an even
+    shorter head.  Texts from one template that are not similar differ in more shingles
+    than that head holds, so what they have in common makes no pairs.
+    """
+
+    def unpack(batch: pa.RecordBatch) -> dict:
+        lists = [np.frombuffer(x, np.int32) for x in batch.column("shingles").to_pylist()]
+        return {"doc": batch.column("doc"), "class": batch.column("class"), "shingles": pa.array(lists, pa.list_(pa.int32()))}
+
+    held = map_texts(texts.join(packed.withColumnRenamed("doc_id", "doc"), "doc").select("doc", "class", "shingles"), unpack,
+                     "doc long, class long, shingles array<int>", "shingles")
+    listed = held.select("doc", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = listed.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high")).where("texts > 1")
+    # Shingles of one text only come first; they take places in the list but join nothing.
+    of_text = Window.partitionBy("doc")
+    left = F.count("*").over(of_text) - F.row_number().over(of_text.orderBy("texts", "shingle")) + 1
+    heads = listed.join(common, "shingle").withColumn("left", left).where(
+        (F.col("low") < F.col("high")) & (F.col("left") >= similarity * F.col("size") - 1e-6)).select("shingle", "doc", "class", "size", "left")
+
+    # Two texts of a shingle's most frequent class never meet: those of it in the role of the shorter text join only the others.
+    usual = heads.groupBy("shingle").agg(F.mode("class").alias("usual"), F.min("class").alias("low"), F.max("class").alias("high")).where(
+        "low < high").select("shingle", "usual")
+    heads = heads.join(usual, "shingle").withColumn("is_usual", F.col("class") == F.col("usual"))
+    share = similarity / (1 + similarity)
+    shorter = heads.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).select(
+        "shingle", F.col("is_usual").alias("others_only"), *[F.col(c).alias(f"short_{c}") for c in ("doc", "class", "size", "left")])
+    longer = heads.withColumn("others_only", F.explode(F.when(F.col("is_usual"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    enough = F.least("left", "short_left") >= share * (F.col("size") + F.col("short_size")) - 1e-6
+    pairs = longer.join(shorter, ["shingle", "others_only"]).where(
+        (F.col("class") != F.col("short_class")) & (F.col("short_size") <= F.col("size")) & enough)
+    return pairs.select(F.greatest("doc", "short_doc").alias("doc"), F.least("doc", "short_doc").alias("leader")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -189,14 +230,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         links.append(found)
         buckets = stored(_unsettled(led, found, len(links) == 1), "buckets")
 
+    labels = spark.createDataFrame([], "vertex long, label long")
     if links:
         labels = stored(components_of_links(reduce(DataFrame.unionByName, links), "doc", "leader"), "labels")
-        missed = stored(_similar(_between_classes(all_buckets, labels), packed, similarity), "links")
-        if not missed.isEmpty():
-            labels = components_of_links(reduce(DataFrame.unionByName, [*links, missed]), "doc", "leader")
-        texts = texts.join(labels, F.col("doc_id") == F.col("vertex"), "left").select("copy", F.coalesce("label", "doc_id").alias("class_id"))
-    else:
-        texts = texts.select("copy", F.col("doc_id").alias("class_id"))
+    missed = stored(_similar(_between_classes(all_buckets, labels, packed, similarity), packed, similarity), "links")
+    if not missed.isEmpty():
+        labels = components_of_links(reduce(DataFrame.unionByName, [*links, missed]), "doc", "leader")
+    texts = texts.join(labels, F.col("doc_id") == F.col("vertex"), "left").select("copy", F.coalesce("label", "doc_id").alias("class_id"))
     return signed.select("doc_id", "copy").join(texts, "copy").select("doc_id", "class_id")
 
 

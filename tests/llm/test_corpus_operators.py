@@ -164,3 +164,16 @@ def test_drifting_copies_keep_their_links(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     classes = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
     assert classes == {i: i - i % 12 for i in range(len(texts))}
+
+
+def test_large_buckets_keep_their_links(spark):
+    # Made-up pages of one template: most are a little too different to be linked, but each of the last ones resembles one other page.
+    rnd = random.Random(5)
+    template = [f"t{i}" for i in range(400)]
+    texts = [" ".join(template + [f"own{i}_{j}" for j in range(56)]) for i in range(120)]
+    texts += [" ".join(template + [f"own{i}_{j}" for j in range(40)] + [f"new{i}_{j}" for j in range(16)]) for i in rnd.sample(range(60, 120), 30)]
+    sets = [set(near_dedup.shingles(t)[0].tolist()) for t in texts]
+    expected = {i: next((j for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])), i) for i in range(len(texts))}
+    assert sum(i != j for i, j in expected.items()) == 30
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == expected
