@@ -15,6 +15,9 @@ from rillflow.llm.jobs import tokenizer_file
 from rillflow.session import scratch_path
 from rillflow.sources import read_table
 
+#: Sorting by these columns gives the training order.
+ORDER = ["slot", "place", "doc_id"]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier, fitted on the stored labels, does not reject."""
@@ -32,13 +35,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, in an order that interleaves the sources by their shares."""
-    return mixing.in_mixed_order(docs)
+    """All documents, in an order that interleaves the sources by their shares: that of the columns in ``ORDER``."""
+    return mixing.mix(docs).drop("block").orderBy(*ORDER)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document, in the same order, as packed token ids."""
-    return bpe.encode(docs.select("doc_id", "source", "text"), tokenizer_file())
+    """Every document as packed token ids, in the same order.
+
+    Files are not read in the order in which they were written, so the documents are
+    sorted again, and keep the columns in ``ORDER`` for later readers.
+    """
+    return bpe.encode(docs.select("source", *ORDER, "text"), tokenizer_file()).orderBy(*ORDER)
 
 
 STAGES = [
@@ -51,10 +58,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents."""
+    """Apply all stages to the stored documents; the result comes in training order."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy(*ORDER)

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rillflow.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, ngram_model, quality, secret_scan, toxicity
 from rillflow.llm.batches import hashes, words
 
@@ -177,3 +178,17 @@ def test_large_buckets_keep_their_links(spark):
     assert sum(i != j for i, j in expected.items()) == 30
     found = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == expected
+
+
+def test_training_order_survives_files_of_unequal_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "tokenizer_file", lambda: "")
+    monkeypatch.setattr(bpe, "encode", lambda texts, _: texts.withColumnRenamed("text", "ids"))
+    rows = [(i, "x" * (1 + i * i % 4000), "en", f"s{i % 3}", "", "") for i in range(600)]
+    mixed = corpus_pipeline.mix_sources(spark, docs(spark, rows), "")
+    expected = [r.doc_id for r in mixed.collect()]
+    cuts = [0, 20, 500, 530, 600]
+    for n, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+        spark.createDataFrame(mixed.collect()[start:stop], mixed.schema).coalesce(1).write.parquet(str(tmp_path / f"mixed/file={n}"))
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert [r.doc_id for r in encoded.collect()] == expected
+    assert {"slot", "place"} <= set(encoded.columns)
