@@ -26,7 +26,9 @@ WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Measures compared with the group's range: name and the count that is divided by the words.
-MEASURES = {"word_length": "word_chars", "symbols": "n_symbols", "repeat_words": "n_repeat_words"}
+MEASURES = {"word_length": "word_chars", "symbols": "n_symbols", "repeat_lines": "n_dup_lines", "repeat_words": "n_repeat_words"}
+#: Room that a measure has at least on both sides of its quartiles; 0.03 repeated lines a word are about three in ten lines.
+LEAST_ROOM = {"word_length": 0.05, "symbols": 0.1, "repeat_lines": 0.03, "repeat_words": 0.15}
 WINDOW = 5
 
 
@@ -82,15 +84,16 @@ def base_failed(least_words: int = 10, most_repeated_percent: int = 20) -> Colum
 
 
 def measures() -> dict[str, Column]:
-    """The compared measures, per word, and the share of repeated lines."""
+    """The compared measures, each per word."""
     return {name: F.col(count) / F.greatest(F.col("n_words"), F.lit(1)) for name, count in MEASURES.items()}
 
 
-def thresholds(measured: DataFrame, spread: float = 4.0, least_rows: int = 200) -> DataFrame:
+def thresholds(measured: DataFrame, spread: float = 3.0, least_rows: int = 200) -> DataFrame:
     """The allowed range ``<measure>_low`` to ``<measure>_high`` of every language and source.
 
-    The range is the median plus or minus ``spread`` times the distance between
-    the 5% and 95% quantiles, with a little room where a group hardly varies.
+    The range reaches ``spread`` times the distance between the quartiles beyond
+    them, with a little room where a group hardly varies.  Junk does not move the
+    quartiles much as long as it makes up well under a quarter of a group.
     """
     names = list(MEASURES)
     groups = measured.groupBy("lang", "source").agg(
@@ -107,9 +110,9 @@ def thresholds(measured: DataFrame, spread: float = 4.0, least_rows: int = 200)
     for name in names:
         sketch = (F.when(F.col("g.rows") >= least_rows, F.col(f"g.{name}"))
                   .when(F.col("l.rows") >= least_rows, F.col(f"l.{name}")).otherwise(F.col(f"a.{name}")))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.05, 0.5, 0.95))
-        room = spread * (high - low) + 0.05 * middle + 0.05
-        ranges += [(middle - room).alias(f"{name}_low"), (middle + room).alias(f"{name}_high")]
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        room = spread * (high - low) + 0.05 * middle + LEAST_ROOM[name]
+        ranges += [(low - room).alias(f"{name}_low"), (high + room).alias(f"{name}_high")]
     return joined.select("g.lang", "g.source", *ranges)
 
 

@@ -180,6 +180,17 @@ def test_large_buckets_keep_their_links(spark):
     assert {r.doc_id: r.class_id for r in found} == expected
 
 
+def test_junk_does_not_set_its_own_limits(spark):
+    # A made-up source in which every tenth text is junk: full of symbols, of endless words, or of repeated lines.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9)))
+    junk = [lambda: " ".join(word() + "#" * rng.randint(2, 20) for _ in range(60)), lambda: " ".join(word() * 9 for _ in range(60)),
+            lambda: "\n".join(f"{word()} {word()}\nmore" for _ in range(30))]
+    rows = [(i, junk[i // 10 % 3]() if i % 10 == 0 else " ".join(word() for _ in range(60))) for i in range(900)]
+    kept = {r.doc_id for r in quality.judge(docs(spark, rows)).where("kept").collect()}
+    assert kept == {i for i in range(900) if i % 10}
+
+
 def test_training_order_survives_files_of_unequal_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "tokenizer_file", lambda: "")
     monkeypatch.setattr(bpe, "encode", lambda texts, _: texts.withColumnRenamed("text", "ids"))
