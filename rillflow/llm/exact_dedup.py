@@ -8,7 +8,7 @@ files on the task's own disk, and each part is handled alone, again and again
 until it fits.  Equal texts always fall into the same part.  The files go when
 the task ends.
 
-Null counts as the empty text.  Repeated rows are copies of each other.  Without
+Null counts as the empty text, and a null id as smaller than all others.  Repeated rows are copies of each other.  Without
 rows there are no groups.
 """
 
@@ -33,18 +33,22 @@ PARTS = 16
 #: Bytes that a row costs in a table besides its text.
 ROW_BYTES = 200
 
-Row = tuple[str, int, int]  # text, largest id, rows
+Row = tuple[str, int | None, int]  # text, largest id, rows
+
+
+def _larger(one: int | None, other: int | None) -> int | None:
+    return other if one is None or other is not None and other > one else one
 
 
 def grouped(rows: Iterable[Row], room: int = TABLE_BYTES, level: int = 0) -> Iterator[Row]:
     """Merge rows of equal text: the largest id and the sum of rows, in bounded memory."""
-    table: dict[str, tuple[int, int]] = {}
+    table: dict[str, tuple[int | None, int]] = {}
     used, spill = 0, None
     try:
         for text, largest, count in rows:
             known = table.get(text)
             if known is not None:
-                table[text] = max(known[0], largest), known[1] + count
+                table[text] = _larger(known[0], largest), known[1] + count
             elif used <= room:
                 table[text] = largest, count
                 used += len(text) + ROW_BYTES
@@ -130,9 +134,19 @@ def assign_groups(docs: DataFrame) -> DataFrame:
     checksum = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256")
     groups = text_groups(docs).select(checksum, "keep_id", "group_size")
     return docs.select("doc_id", checksum).join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies: of equal texts, the row with the largest ``doc_id`` stays."""
-    return docs.join(text_groups(docs).select(F.col("keep_id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    """The documents without exact copies: of equal texts, the row with the largest ``doc_id`` stays.
+
+    If no row of a text has an id, one of them stays.
+    """
+    groups = text_groups(docs)
+    kept = docs.join(groups.select(F.col("keep_id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    nameless = docs.where("doc_id IS NULL")
+    if nameless.isEmpty():
+        return kept
+    checksum = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("_checksum")
+    single = nameless.select("*", checksum).dropDuplicates(["_checksum"])
+    return kept.unionByName(single.join(groups.where("keep_id IS NULL").select(checksum), "_checksum", "left_semi").select(docs.columns))

@@ -18,7 +18,8 @@ those pairs are compared that share one of their rarest shingles, as all similar
 
 Texts with equal words are copies of one text and compared once; texts without
 words are copies of each other.  A text of fewer than five words has one shingle,
-all of it.  Null counts as empty.  Each row gets one row in the result.
+all of it.  Null counts as empty.  Each row gets one row in the result.  A row with a
+null id goes by a number made from its text, above usual ids, so others lead its class.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -83,8 +84,13 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int = REGIST
     return winner
 
 
+def _number() -> Column:
+    """``doc_id``, or where it is null a number from 2^62 up that equal texts share."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2).bitwiseOR(F.lit(1 << 62)))
+
+
 def _signed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, a 128-bit ``copy`` key of the words, and the hashes of the signature's bands."""
+    """``doc_id``, ``nameless``, a 128-bit ``copy`` key of the words, and the hashes of the signature's bands."""
 
     def run(batch: pa.RecordBatch) -> dict:
         keys, bands = [], []
@@ -94,9 +100,9 @@ def _signed(docs: DataFrame) -> DataFrame:
             winners = signature(elements, 1 + np.log(counts))
             starts = np.arange(0, REGISTERS - BAND + 1, BAND)
             bands.append((window_hashes(winners, BAND)[starts] + starts.astype(np.uint64)).view(np.int64))
-        return {"doc_id": batch.column("doc_id"), "copy": pa.array(keys, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))}
+        return {"doc_id": batch.column("doc_id"), "nameless": batch.column("nameless"), "copy": pa.array(keys, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))}
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, copy binary, bands array<long>")
+    return map_texts(docs, run, "doc_id long, nameless boolean, copy binary, bands array<long>")
 
 
 def _packed_shingles(docs: DataFrame) -> DataFrame:
@@ -203,6 +209,12 @@ def _by_rare_shingles(texts: DataFrame, packed: DataFrame, similarity: float) ->
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` with ``class_id``, the smallest ``doc_id`` of its class, for every row."""
+    classes = _classes(docs.select(_number().alias("doc_id"), "text", F.col("doc_id").isNull().alias("nameless")), similarity)
+    return classes.select(F.when(~F.col("nameless"), F.col("doc_id")).alias("doc_id"), "class_id")
+
+
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id``, ``nameless`` and ``class_id`` of every row; no ``doc_id`` is null."""
     spark = docs.sparkSession
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -217,7 +229,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     all_buckets = buckets = stored(listed.join(shared, "bucket"), "buckets")
 
     candidates = buckets.select(F.col("doc").alias("doc_id")).distinct()
-    chosen = join_small(docs.select(F.col("doc_id").cast("long"), "text"), candidates, "doc_id")
+    chosen = join_small(docs.select("doc_id", "text"), candidates, "doc_id")
     packed = stored(_packed_shingles(chosen.dropDuplicates(["doc_id"])), "shingles")
 
     links: list[DataFrame] = []
@@ -237,10 +249,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     if not missed.isEmpty():
         labels = components_of_links(reduce(DataFrame.unionByName, [*links, missed]), "doc", "leader")
     texts = texts.join(labels, F.col("doc_id") == F.col("vertex"), "left").select("copy", F.coalesce("label", "doc_id").alias("class_id"))
-    return signed.select("doc_id", "copy").join(texts, "copy").select("doc_id", "class_id")
+    return signed.select("doc_id", "nameless", "copy").join(texts, "copy").select("doc_id", "nameless", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each class: that with the smallest ``doc_id``."""
-    kept = near_duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    classes = _classes(docs.select(_number().alias("doc_id"), "text", F.col("doc_id").isNull().alias("nameless")), similarity)
+    leading = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_number")).distinct()
+    kept = docs.withColumn("_number", _number()).join(leading, "_number", "left_semi")
+    if docs.where("doc_id IS NULL").isEmpty():
+        return kept.select(docs.columns)
+    single = kept.where("doc_id IS NULL").dropDuplicates(["_number"])
+    return kept.where("doc_id IS NOT NULL").unionByName(single).select(docs.columns)

@@ -21,7 +21,8 @@ def docs(spark, rows):
     return spark.createDataFrame([(*r, "en", "s", "own", "own")[:6] if len(r) == 2 else r for r in rows], SCHEMA)
 
 
-ODD = [(1, None), (2, ""), (3, " \n\n \n"), (4, SENTENCE), (5, SENTENCE), (5, SENTENCE), (6, "x " * 30_000), (7, "é́ ß 汉字 <|endoftext|> Don't")]
+ODD = [(1, None), (2, ""), (3, " \n\n \n"), (4, SENTENCE), (5, SENTENCE), (5, SENTENCE), (6, "x " * 30_000), (7, "é́ ß 汉字 <|endoftext|> Don't"),
+       (None, SENTENCE), (None, "a text without an id")]
 
 
 @pytest.mark.parametrize("apply", [
@@ -191,6 +192,16 @@ def test_junk_does_not_set_its_own_limits(spark):
     assert kept == {i for i in range(900) if i % 10}
 
 
+def test_null_ids_lose_no_text(spark):
+    other = "some other text of more than five words"
+    rows = [(None, SENTENCE), (3, SENTENCE), (None, other), (None, other), (7, "a last text that nothing else resembles")]
+    for reduce in (exact_dedup.drop_copies, near_dedup.drop_near_duplicates):
+        found = sorted((r.doc_id or 0, r.text) for r in reduce(docs(spark, rows)).collect())
+        assert found == [(0, other), (3, SENTENCE), (7, rows[4][1])]
+    kept = sorted((r.doc_id or 0, r.keep_id or 0, r.kept) for r in exact_dedup.assign_groups(docs(spark, rows)).collect())
+    assert kept == [(0, 0, True), (0, 0, True), (0, 3, False), (3, 3, True), (7, 7, True)]
+
+
 def test_training_order_survives_files_of_unequal_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "tokenizer_file", lambda: "")
     monkeypatch.setattr(bpe, "encode", lambda texts, _: texts.withColumnRenamed("text", "ids"))
