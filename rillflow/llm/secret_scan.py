@@ -1,7 +1,8 @@
 """Find credentials in texts, and tell them from hashes, ids and file names with a random forest.
 
 Candidates are runs of 16 or more letters, digits and ``_ + / = -`` that hold a
-digit.  Most are harmless.  A forest decides by their length, how the characters
+digit, and whatever is assigned to a name like ``password`` or ``api_key``, of any
+length and any characters.  Most are harmless.  A forest decides by their length, how the characters
 follow each other, how much of them dictionary words cover, whether they are part of
 a path, and what the words around them say.  It is trained on labelled findings: text
 pieces with a candidate that somebody marked as a secret or as a false alarm.
@@ -29,6 +30,10 @@ from pyspark.sql import functions as F
 from rillflow.llm.batches import text_runs
 
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
+#: A value after a credential's name and ``=`` or ``:``, up to the closing quote, or else to white space.
+ASSIGNED = re.compile(r"""(?:passw(?:or)?d|passwd|passphrase|pwd|secret|token|credentials?|api[_-]?key|(?:access|private|auth|account|encryption)[_-]?key)
+    [A-Za-z0-9_-]{0,40}["']?[ \t]{0,8}(?::=|=>|[=:])[ \t]{0,8}
+    (?:"(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'|(?P<bare>[^\s"']\S*))""", re.IGNORECASE | re.VERBOSE)
 DIGIT = re.compile(r"[0-9]")
 WORD = re.compile(r"[A-Za-z]{2,}")
 #: Characters before and after a candidate whose words count as neighbours.
@@ -40,9 +45,16 @@ KINDS = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("ABCD
 
 
 def candidates(text: str | None) -> Iterator[tuple[int, str]]:
-    """Places and strings of all candidates of a text."""
-    for found in CANDIDATE.finditer(text or ""):
-        if DIGIT.search(found[0]):
+    """Places and strings of all candidates of a text; a run inside an assigned value is part of that."""
+    text = text or ""
+    assigned = [(found.start(found.lastgroup), found[found.lastgroup]) for found in ASSIGNED.finditer(text)]
+    yield from assigned
+    ends, at = [start + len(value) for start, value in assigned], 0
+    for found in CANDIDATE.finditer(text):
+        while at < len(ends) and ends[at] <= found.start():
+            at += 1
+        # A run may begin at the name, as in token=..., and is then the same finding.
+        if DIGIT.search(found[0]) and not (at < len(ends) and assigned[at][0] < found.end()):
             yield found.start(), found[0]
 
 
@@ -86,12 +98,12 @@ class Language:
 
     def features(self, text: str, start: int, candidate: str) -> list[float]:
         kinds = candidate.translate(KINDS)
-        codes = np.frombuffer(candidate.lower().encode(), np.uint8)
+        codes = np.frombuffer(candidate.lower().encode("ascii", "replace"), np.uint8)
         near = [self.nearby.get(w, 0.0) for w in neighbours(text, start, len(candidate))]
         end = start + len(candidate)
         return [
             float(min(len(candidate), 200)), *(kinds.count(k) / len(kinds) for k in "0Aa"),
-            sum(a != b for a, b in zip(kinds, kinds[1:])) / len(kinds), float(self.pairs[codes[:-1], codes[1:]].mean()),
+            sum(a != b for a, b in zip(kinds, kinds[1:])) / len(kinds), float(self.pairs[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0,
             len(set(candidate)) / min(len(candidate), 64), self.covered(candidate),
             float(candidate.count("/")), float(text[max(0, start - 1):start] in ("/", ".", "\\")), float(text[end:end + 1] in (".", "/")),
             float(bool(re.search(r"[=:]\s*[\"']?$", text[max(0, start - 4):start]))), max(near, default=0.0), min(near, default=0.0)]

@@ -214,3 +214,19 @@ def test_training_order_survives_files_of_unequal_size(spark, tmp_path, monkeypa
     encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
     assert [r.doc_id for r in encoded.collect()] == expected
     assert {"slot", "place"} <= set(encoded.columns)
+
+
+def test_assigned_values_are_candidates(spark):
+    # All credentials below are made up for the test.
+    values = {'password=hunter2x': "hunter2x", 'API_KEY: "QwErTyUiOpAsDfGhJk"': "QwErTyUiOpAsDfGhJk", "db_password = 'a!b@c$d.e f'": "a!b@c$d.e f",
+              "pwd: ü$9.x": "ü$9.x", 'token="0123456789abcdef0123"': "0123456789abcdef0123", "token=0123456789abcdef0123": "0123456789abcdef0123",
+              '{"secret": "x"}': "x", "commit 0123456789abcdef0123": "0123456789abcdef0123"}
+    for text, value in values.items():
+        assert list(secret_scan.candidates(f"see {text} ")) == [(4 + text.index(value), value)]
+    rng = random.Random(9)
+    made = [(f"password={''.join(rng.choice('abcXYZ!@$.79') for _ in range(9))} now", 1) if i % 2 else (f"password: {rng.choice(['required', 'optional'])} now", 0)
+            for i in range(200)]
+    findings = [(t, *next((s, len(c)) for s, c in secret_scan.candidates(t)), y) for t, y in made]
+    scanner = secret_scan.fit(spark.createDataFrame(findings, "text string, start int, length int, secret int"))
+    rows = [(1, "password=c!Z@7$.aX now"), (2, "password: optional now")]
+    assert {r.doc_id: r.is_secret for r in secret_scan.scan(docs(spark, rows), scanner).collect()} == {1: True, 2: False}
