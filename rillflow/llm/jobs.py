@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, ngram_model, passage_dedup, quality, toxicity
+from rillflow.llm import (
+    bpe, collocations, compression_quality, exact_dedup, line_dedup, mixing, near_dedup, ngram_model, passage_dedup, quality, toxicity,
+)
 from rillflow.sources import read_table
 
 #: File of the tokenizer folder that the jobs use.
@@ -67,3 +69,13 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document once passages of 50 bytes that an earlier document has are removed."""
     return passage_dedup.digests(read_table(spark, data_dir, "documents"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together more often than apart."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from how it compresses with good and with bad examples at hand."""
+    return compression_quality.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
