@@ -41,7 +41,7 @@ LISTED = 2_000
 #: A phrase is dropped if a longer one that holds it has this many percent of its occurrences.
 ABSORBED = 100
 #: Bytes of text in a chunk.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 
 #: What each byte is: part of a word, a space between words, or the end of a piece.
 _KIND = np.zeros(256, np.uint8)
