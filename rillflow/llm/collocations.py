@@ -24,6 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,19 +79,28 @@ def _occurrences(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterato
 
 def _relation(chunk: str, places: np.ndarray, items: np.ndarray, counts: np.ndarray, **phrases: pa.Array) -> pa.RecordBatch:
     """One row with the occurrences of a chunk."""
-    columns = {"chunk": [chunk], "items": [items.astype(np.int32).tobytes()], "follows": [(np.diff(places, append=0) == 1).tobytes()]}
+    columns = {"chunk": [chunk], "items": [_packed(items)], "follows": [np.packbits(np.diff(places, append=0) == 1).tobytes()]}
     for name, values in {**phrases, "counts": pa.array(counts, pa.int64())}.items():
         columns[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
     return pa.RecordBatch.from_pydict(columns)
 
 
+def _packed(items: np.ndarray) -> bytes:
+    """Small numbers in few bytes: most of their high bytes are zero, and compress well when they stand together."""
+    return zstandard.compress(np.ascontiguousarray(items.astype(np.int32).view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _merged(relation: pa.Table, frequent: pa.Table) -> pa.Table:
     """The occurrences one word longer: those of frequent phrases that follow each other."""
     if not len(relation):
         return pa.schema([("chunk", pa.string()), ("items", pa.binary()), ("follows", pa.binary()), *((n, pa.list_(pa.int64())) for n in (
             "firsts", "lasts", "counts"))]).empty_table()
-    items = np.frombuffer(relation["items"][0].as_py(), np.int32)
-    follows = np.frombuffer(relation["follows"][0].as_py(), np.bool_)
+    items = _unpacked(relation["items"][0].as_py())
+    follows = np.unpackbits(np.frombuffer(relation["follows"][0].as_py(), np.uint8), count=len(items)).astype(bool)
     numbers = np.full(int(items.max(initial=-1)) + 1, -1, np.int64)
     numbers[frequent["item"].to_numpy()] = frequent["phrase"].to_numpy()
     places = np.cumsum(np.where(follows, 1, 2)) - np.where(follows, 1, 2)
@@ -141,11 +151,16 @@ def _listed(relation: DataFrame, *phrase: str) -> DataFrame:
 
 
 def _frequent(listed: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """The frequent phrases with a number each, and the numbers of those that each chunk holds."""
-    counted = listed.groupBy(*keys).agg(F.sum("count").alias("a")).where(F.col("a") >= least)
-    known = _stored(counted.withColumn("phrase", F.monotonically_increasing_id()), "frequent")
-    return known, join_small(listed.drop("count"), known.drop("a"), keys).select(
-        F.col("chunk").alias("holder"), "item", "phrase")
+    """The frequent phrases with a number each, and the numbers of those that each chunk holds.
+
+    One shuffle brings the rows of a phrase together, one from each chunk.  Their sum is its frequency, and
+    the place of the first one its number.
+    """
+    same = Window.partitionBy(*keys)
+    together = listed.repartition(*keys).sortWithinPartitions(*keys).withColumn("at", F.monotonically_increasing_id())
+    counted = together.select("*", F.sum("count").over(same).alias("a"), F.min("at").over(same).alias("phrase")).where(F.col("a") >= least)
+    found = _stored(counted.select(F.col("chunk").alias("holder"), "item", "phrase", (F.col("at") == F.col("phrase")).alias("leads"), *keys, "a"), "frequent")
+    return found.where("leads").select("phrase", *keys, "a"), found.select("holder", "item", "phrase")
 
 
 def _part(start: int | Column, size: int | Column) -> Column:
