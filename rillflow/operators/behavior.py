@@ -278,3 +278,26 @@ def behaviors_to_messages(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.concat_ws("\t", F.col("ts_ms").cast("string"), F.col("user_id").cast("string"), F.col("item_id").cast("string")).alias("value"),
     )
     return good, events.where(~ok)
+
+
+def user_retention(messages: DataFrame) -> DataFrame:
+    """Per first day of users and days since: those active again, all of that first day, and their share.
+
+    Returns ``cohort_day, days_later, users, cohort_users, retention``.  Days are UTC dates of record times.  A user's active days are
+    bits of numbers that merge by OR, so one pass over the events suffices and
+    copies of records change nothing.  Users with the same days are counted together from then on.
+    """
+    events, _ = parse_behaviors(messages.where(F.col("topic") == BEHAVIOR_TOPIC).select("value", "timestamp"))
+    day = floor_div(epoch_ms(F.col("timestamp")), MS_PER_DAY)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(64)).cast("int"))
+    spans = events.select("user_id", floor_div(day, 64).alias("span"), bit.alias("bit")).groupBy("user_id", "span").agg(F.bit_or("bit").alias("bits"))
+    alike = spans.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("span", "bits"))).alias("spans")).groupBy("spans").agg(
+        F.count("*").alias("users"))
+    active = F.flatten(F.transform("spans", lambda s: F.transform(
+        F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit(s["bits"], i) == 1), lambda i: s["span"] * 64 + i)))
+    days = alike.select("users", active.alias("days")).select("users", F.get("days", F.lit(0)).alias("first"), F.explode("days").alias("day"))
+    later = days.groupBy("first", (F.col("day") - F.col("first")).cast("int").alias("days_later")).agg(F.sum("users").alias("users"))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("first"))
+    return later.withColumn("cohort_users", cohort).select(
+        F.date_from_unix_date(F.col("first").cast("int")).alias("cohort_day"), "days_later", "users", "cohort_users",
+        (F.col("users") / F.col("cohort_users")).alias("retention"))

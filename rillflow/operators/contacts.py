@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import split_dropping_trailing
-from rillflow.functions.time import batch_of_ms, epoch_ms, floor_div
+from rillflow.functions.time import MS_PER_DAY, batch_of_ms, epoch_ms, floor_div
 from rillflow.operators.graph import connected_components
 from rillflow.sources.messages import RECORD_ID, distinct_records
 
@@ -208,3 +208,22 @@ def contacts_to_messages(contact_book: DataFrame) -> tuple[DataFrame, DataFrame]
     )
     rejects = checked.where(F.col("reason").isNotNull()).select("contact_id", "tag", "name", "payload", "reason")
     return good, rejects
+
+
+def payload_conflicts(messages: DataFrame, within_ms: int = MS_PER_DAY) -> DataFrame:
+    """Names whose latest phone or address differs from another one sent up to ``within_ms`` before it.
+
+    Returns ``name, tag, payload, payload_at, previous, previous_at, payloads``: the latest payload, the last other one in that
+    time, and how many different ones it saw.  Records are ordered by time, partition and offset.
+
+    A payload's last record decides whether it lies in that time, so one row per payload is
+    enough, and a name that sends the same details over and over costs no more than others.
+    """
+    records = ingest_contacts(messages.where(F.col("topic") == CONTACT_TOPIC).select("value", "timestamp", "partition", "offset"))
+    sent = records.groupBy("name", "tag", "payload").agg(F.max(F.struct("timestamp", "partition", "offset")).alias("at"))
+    latest = sent.groupBy("name", "tag").agg(F.max(F.struct("at", "payload")).alias("last"))
+    rivals = sent.join(latest, ["name", "tag"]).where(
+        (F.col("payload") != F.col("last.payload")) & (epoch_ms(F.col("at.timestamp")) >= epoch_ms(F.col("last.at.timestamp")) - F.lit(within_ms)))
+    found = rivals.groupBy("name", "tag", "last").agg(F.max(F.struct("at", "payload")).alias("rival"), (F.count("*") + 1).alias("payloads"))
+    return found.select("name", "tag", "last.payload", F.col("last.at.timestamp").alias("payload_at"), F.col("rival.payload").alias("previous"),
+                        F.col("rival.at.timestamp").alias("previous_at"), "payloads")

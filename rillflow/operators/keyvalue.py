@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.binary import history_pairs, packed_pair_count
 from rillflow.functions.time import MS_PER_HOUR, MS_PER_MINUTE, floor_div, utc_day_of_ms
+from rillflow.operators.ordered import latest_state
 
 TTL_MS = 259_200_000  # three days
 
@@ -66,40 +67,55 @@ def merge_writes(stored: DataFrame | None, writes: DataFrame, ttl_ms: int = TTL_
     return last_writes(merged).select("key", F.when(alive, F.col("value")).alias("value"), "written_ms", "seq")
 
 
+def _last_write(requests: DataFrame, writes: DataFrame, block_ms: int = MS_PER_MINUTE) -> DataFrame:
+    """Add to each request ``(..., key, as_of_ms)`` the ``state`` of its key: ``seq``, ``written_ms`` and ``present`` of the last write.
+
+    That is the write with the largest ``seq`` among those with ``written_ms <= as_of_ms``.  No stored value is moved.
+    """
+    states = writes.select("key", "seq", "written_ms", F.col("value").isNotNull().alias("present"))
+    return latest_state(requests, states, "key", "as_of_ms", "written_ms", ["seq", "written_ms", "present"], block_ms)
+
+
 def _answers(requests: DataFrame, writes: DataFrame, ttl_ms: int, block_ms: int = MS_PER_MINUTE) -> DataFrame:
     """Find the write that answers each request ``(..., key, as_of_ms)`` at its own time.
 
-    A key's state at ``t`` is its write with the largest ``seq`` among writes
-    with ``written_ms <= t``.  Requests and writes of a key are merged into one
-    time line and the state is a running maximum of ``(seq, written_ms, present)``
-    along it, so no request is paired with more than its own answer and no stored
-    value is moved.  The time line is cut into ``block_ms`` blocks per key; a small
-    per-block summary carries the maximum across blocks, so a hot key is
-    spread over many tasks.  A null key is never found.
-
-    Adds ``found`` and ``seq``, the answering write, null when not found.
+    Adds ``found`` and ``seq``, the answering write, null when not found.  A null key is never found.
     """
-    present = F.col("value").isNotNull().alias("present")
-    w = distinct_writes(writes.where(F.col("key").isNotNull()), ["key", "seq", "written_ms", present])
-    state = F.struct("seq", "written_ms", "present")
-    timeline = w.select("key", F.col("written_ms").alias("as_of_ms"), F.lit(0).alias("_kind"), state.alias("_w")).unionByName(
-        requests.withColumn("_kind", F.lit(1)), allowMissingColumns=True
-    ).withColumn("_blk", floor_div(F.col("as_of_ms"), block_ms))
-
-    # One row per (key, block) of writes or requests; blocks with requests only get a null maximum.
-    earlier = Window.partitionBy("key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = timeline.where(F.col("key").isNotNull()).groupBy("key", "_blk").agg(F.max("_w").alias("_bmax")).select(
-        "key", "_blk", F.max("_bmax").over(earlier).alias("_carry")
-    )
-    inner = Window.partitionBy("key", "_blk").orderBy("as_of_ms", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answered = (
-        timeline.join(carried, ["key", "_blk"], "left")
-        .withColumn("_state", F.greatest(F.max("_w").over(inner), F.col("_carry")))
-        .where(F.col("_kind") == 1)
-    )
-    live = F.col("_state.present") & (F.col("_state.written_ms") >= F.col("as_of_ms") - F.lit(int(ttl_ms)))
+    answered = _last_write(requests, writes, block_ms)
+    live = F.col("state.present") & (F.col("state.written_ms") >= F.col("as_of_ms") - F.lit(int(ttl_ms)))
     found = F.coalesce(live, F.lit(False))
-    return answered.select(*requests.columns, found.alias("found"), F.when(found, F.col("_state.seq")).alias("seq"))
+    return answered.select(*requests.columns, found.alias("found"), F.when(found, F.col("state.seq")).alias("seq"))
+
+
+def lookup_latency_by_key_age(lookups: DataFrame, writes: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
+    """Requests per age in hours of the requested key's last write: ``age_hours, requests, stored, answered``.
+
+    ``stored`` counts requests whose last write has a value, however old, and ``answered`` those
+    that the present lifetime still answers.  Requests without a last write form the row with a null age.
+    """
+    requests = _last_write(_requests(lookups).select("key", "as_of_ms"), writes)
+    age = F.col("as_of_ms") - F.col("state.written_ms")
+    stored = F.coalesce("state.present", F.lit(False))
+    return requests.groupBy(floor_div(age, MS_PER_HOUR).alias("age_hours")).agg(
+        F.count("*").alias("requests"), F.count_if(stored).alias("stored"), F.count_if(stored & (age <= F.lit(int(ttl_ms)))).alias("answered"))
+
+
+def migrate_history_store(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rewrite histories stored with a one-byte count into the readable layout; return ``(entries, unreadable)``.
+
+    Entries are the last write of each key: ``key, value, written_ms, seq`` and ``migrated``, whether the value was rewritten.
+    An old value is one byte, its number of pairs modulo 256, and 16 bytes for each pair.  Deleted
+    keys have no entry, and entries with any other value are returned apart with ``key`` and ``seq``.
+    """
+    last = last_writes(writes.where(F.col("key").isNotNull())).where(F.col("value").isNotNull())
+    pairs = F.expr("(octet_length(value) - 1) div 16")
+    first = F.conv(F.hex(F.substring("value", 1, 1)), 16, 10).cast("bigint")
+    old = (F.octet_length("value") % 16 == 1) & (first == pairs % 256)
+    count = F.unhex(F.lpad(F.hex(pairs), 8, "0"))
+    judged = last.withColumn("migrated", F.when(packed_pair_count(F.col("value")).isNotNull(), F.lit(False)).when(old, F.lit(True)))
+    value = F.when(F.col("migrated"), F.concat(count, F.expr("substring(value, 2)"))).otherwise(F.col("value"))
+    entries = judged.where("migrated IS NOT NULL").select("key", value.alias("value"), "written_ms", "seq", "migrated")
+    return entries, judged.where("migrated IS NULL").select("key", "seq")
 
 
 def _requests(lookups: DataFrame) -> DataFrame:

@@ -176,3 +176,17 @@ def duplicate_log_files(lines: DataFrame) -> DataFrame:
     # reported too, as long as at least one other member was confirmed.
     has_copy = confirmed.where(F.col("path") != F.col("canonical_path")).select("canonical_path").distinct()
     return confirmed.join(has_copy, "canonical_path").select("path", "canonical_path", "lines")
+
+
+def log_templates(lines: DataFrame) -> DataFrame:
+    """Accepted lines grouped by their message with every number replaced by ``#``.
+
+    Returns ``logLevel, method, template, lines, files, first_seen, last_seen``; the times are those of the files.
+    """
+    records, _ = ingest_logs(lines.select("path", "modified", "value"))
+    template = F.regexp_replace("context", "[0-9]+", "#").alias("template")
+    key = ["logLevel", "method", "template"]
+    per_file = records.select("logLevel", "method", template, "path", "modified").groupBy(*key, "path").agg(
+        F.count("*").alias("lines"), F.min("modified").alias("first_seen"), F.max("modified").alias("last_seen"))
+    return per_file.groupBy(*key).agg(F.sum("lines").alias("lines"), F.count("path").alias("files"),
+                                      F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.functions.time import floor_div
+from rillflow.functions.time import MS_PER_MINUTE, floor_div
 
 DEFAULT_OFFSET_BLOCK = 1 << 20
 
@@ -112,3 +112,28 @@ def previous_in_group(
             local = F.max(col).over(inner.rowsBetween(Window.unboundedPreceding, -1))
             out_df = out_df.withColumn(out, F.greatest(local, F.col(f"_in_{out}")))
     return out_df.drop("_blk", *[f"_in_{out}" for out in specs])
+
+
+def latest_state(asked: DataFrame, states: DataFrame, key: str, asked_at: str, state_at: str, columns: Sequence[str],
+                 block_ms: int = MS_PER_MINUTE) -> DataFrame:
+    """Add ``state`` to each row of ``asked``: the largest ``columns`` of its key's ``states`` up to its own time.
+
+    Times are epoch milliseconds.  With the time as first column this is an
+    as-of join: the latest row wins, and ties go to the larger further columns.  Repeated states change nothing.
+
+    Both sides of a key form one time line and the state is a running maximum along it,
+    so no row is paired with more than its own answer.  The time line is cut into blocks of ``block_ms``,
+    and one row per block carries the maximum on, so a hot key is spread over many tasks.  A null key has no state.
+    """
+    state = F.struct(*columns)
+    timeline = states.where(F.col(key).isNotNull()).select(key, F.col(state_at).alias("_at"), F.lit(0).alias("_kind"), state.alias("_state")).unionByName(
+        asked.select(key, F.col(asked_at).alias("_at"), F.lit(1).alias("_kind"), F.struct(*asked.columns).alias("_row")), allowMissingColumns=True
+    ).withColumn("_block", floor_div(F.col("_at"), block_ms))
+
+    # Blocks that are only asked get a null maximum of their own.
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = timeline.where(F.col(key).isNotNull()).groupBy(key, "_block").agg(F.max("_state").alias("_most")).select(
+        key, "_block", F.max("_most").over(earlier).alias("_carried"))
+    inside = Window.partitionBy(key, "_block").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = timeline.join(carried, [key, "_block"], "left").withColumn("state", F.greatest(F.max("_state").over(inside), F.col("_carried")))
+    return answered.where("_kind = 1").select("_row.*", "state")

@@ -237,3 +237,18 @@ c AS (
 )
 SELECT reason, count(*) AS records FROM c WHERE reason IS NOT NULL GROUP BY reason
 """
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each first day are active again on each later day."""
+    return bh.user_retention(read_messages(spark, data_dir, [bh.BEHAVIOR_TOPIC]))
+
+
+USER_RETENTION_SQL = f"""
+WITH {events_cte()},
+d AS (SELECT DISTINCT user_id, CAST("timestamp" AS DATE) AS day FROM ev),
+f AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+s AS (SELECT cohort_day, count(*) AS cohort_users FROM f GROUP BY cohort_day)
+SELECT *, users / cohort_users AS retention
+FROM (SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS users FROM d JOIN f USING (user_id) GROUP BY ALL) JOIN s USING (cohort_day)
+"""

@@ -115,7 +115,28 @@ def publish_contacts_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.contacts_to_messages(read_table(spark, data_dir, "contact_book"))[1]
 
 
+def contact_payload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names whose latest phone or address differs from another one sent within the day before it."""
+    return ct.payload_conflicts(read_messages(spark, data_dir, [ct.CONTACT_TOPIC]))
+
+
+CONTACT_PAYLOAD_CONFLICTS_SQL = f"""
+WITH {contacts_cte()},
+o AS (SELECT *, row_number() OVER (PARTITION BY name, tag ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS k FROM cr),
+r AS (
+  SELECT l.name, l.tag, l.payload, l."timestamp" AS payload_at, o.payload AS other, o."timestamp" AS other_at,
+         row_number() OVER (PARTITION BY l.name, l.tag ORDER BY o.k) AS place
+  FROM o l JOIN o ON o.name = l.name AND o.tag = l.tag AND o.payload <> l.payload AND o.ts_ms >= l.ts_ms - 86400000
+  WHERE l.k = 1
+)
+SELECT name, tag, payload, payload_at, max(other) FILTER (WHERE place = 1) AS previous,
+       max(other_at) FILTER (WHERE place = 1) AS previous_at, count(DISTINCT other) + 1 AS payloads
+FROM r GROUP BY ALL
+"""
+
+
 __all__ = [
+    "contact_payload_conflicts",
     "contact_join",
     "contact_unmatched",
     "contact_join_windowed",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import keyvalue as kv
+from rillflow.sinks import quarantine
 from rillflow.sources.tables import read_table
 
 
@@ -82,9 +83,14 @@ FROM l JOIN h USING (day)
 """
 
 
-def unpack_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packed history values of key-value writes expanded into ordered rows."""
-    return kv.unpack_history(_writes(spark, data_dir))[0]
+def unpack_history(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Packed history values of key-value writes expanded into ordered rows.
+
+    Malformed writes are stored in the folder ``rejects``, by default a new one.
+    """
+    pairs, malformed = kv.unpack_history(_writes(spark, data_dir))
+    quarantine(malformed, "histories", rejects)
+    return pairs
 
 
 def unpack_history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +156,39 @@ c AS (
 )
 SELECT reason, count(*) AS writes, count(DISTINCT key) AS keys FROM c WHERE reason IS NOT NULL GROUP BY reason
 """
+
+
+def lookup_latency_by_key_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups and answers per age of the requested key's last write, to size the store's lifetime."""
+    return kv.lookup_latency_by_key_age(_lookups(spark, data_dir), _writes(spark, data_dir))
+
+
+LOOKUP_LATENCY_BY_KEY_AGE_SQL = f"""
+WITH {_REQUESTS_SQL}
+SELECT (requested_ms - x.w) // 3600000 AS age_hours, count(*) AS requests, count(x.v) AS stored,
+       count(x.v) FILTER (WHERE requested_ms - x.w <= 259200000) AS answered
+FROM s GROUP BY 1
+"""
+
+
+def migrate_history_store(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """The store's histories in the readable layout, those with a one-byte count rewritten.
+
+    Entries that neither layout can read are stored with key and seq in the folder ``rejects``, by default a new one.
+    """
+    entries, unreadable = kv.migrate_history_store(_writes(spark, data_dir))
+    quarantine(unreadable, "store-entries", rejects)
+    return entries
+
+
+MIGRATE_HISTORY_STORE_SQL = """
+WITH l AS (SELECT arg_max({'k': key, 'v': value, 'w': written_ms, 's': seq}, seq) AS x FROM kv_writes GROUP BY key),
+h AS (SELECT x.k AS key, x.v AS value, x.w AS written_ms, x.s AS seq, hex(x.v) AS hx, octet_length(x.v) AS n FROM l WHERE x.v IS NOT NULL),
+j AS (
+  SELECT *, n >= 4 AND ('0x' || substr(hx || '00000000', 1, 8))::UBIGINT * 16 + 4 = n AS good,
+         n % 16 = 1 AND ('0x' || substr(hx || '00', 1, 2))::UBIGINT = (n - 1) // 16 % 256 AS old
+  FROM h
+)
+SELECT key, CASE WHEN good THEN value ELSE unhex(printf('%08X', (n - 1) // 16) || substr(hx, 3)) END AS value, written_ms, seq, NOT good AS migrated
+FROM j WHERE good OR old
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.operators import logs as lg
 from rillflow.plans.sqlparts import jsplit, log_cte, ms
+from rillflow.sinks import quarantine
 from rillflow.sources.tables import read_table
 
 
@@ -27,8 +28,9 @@ SELECT logLevel, method, context FROM lg WHERE logLevel IN ('[error]', '[warn]')
 """
 
 
-def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted log lines with their file position."""
+def parse_log_lines(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Accepted log lines with their file position; the others are stored in the folder ``rejects``, by default a new one."""
+    quarantine(parse_log_lines_rejects(spark, data_dir), "log-lines", rejects)
     return lg.parse_log_lines(_lines(spark, data_dir))
 
 
@@ -135,3 +137,16 @@ def sql_over_log_batches(
     """
     records, _ = lg.ingest_logs(_lines(spark, data_dir))
     return lg.sql_over_batch(records, statement, view)
+
+
+def log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log messages that differ only in their numbers, grouped: how often and when each kind occurs."""
+    return lg.log_templates(_lines(spark, data_dir))
+
+
+LOG_TEMPLATES_SQL = f"""
+WITH {log_cte()}
+SELECT logLevel, method, regexp_replace(context, '[0-9]+', '#', 'g') AS template, count(*) AS lines, count(DISTINCT path) AS files,
+       min(modified) AS first_seen, max(modified) AS last_seen
+FROM lg GROUP BY ALL
+"""

@@ -1,6 +1,6 @@
 """Writers for the results of the jobs."""
 
-from rillflow.sinks.files import format_word_counts, write_message_dump, write_text_batches, write_typed_batches
+from rillflow.sinks.files import format_word_counts, quarantine, write_message_dump, write_text_batches, write_typed_batches
 from rillflow.sinks.jdbc import append_jdbc, load_jdbc
 from rillflow.sinks.topic import publish, write_topic
 from rillflow.sinks.console import preview
@@ -10,6 +10,7 @@ __all__ = [
     "write_typed_batches",
     "write_message_dump",
     "format_word_counts",
+    "quarantine",
     "append_jdbc",
     "load_jdbc",
     "write_topic",

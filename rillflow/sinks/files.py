@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import epoch_ms, utc_day_of_ms
+from rillflow.session import scratch_path
 
 
 def format_word_counts(counts: DataFrame) -> DataFrame:
@@ -41,6 +42,16 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+def quarantine(rejects: DataFrame, name: str, folder: str | None = None) -> str:
+    """Store rejected rows as Parquet for later inspection and return where.
+
+    Without ``folder``, which must not exist yet, they go to a new one called after ``name`` in the folder that ``spark.checkpoint.dir`` names.
+    """
+    path = folder or scratch_path(rejects.sparkSession, f"{name}-rejects")
+    rejects.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def write_text_batches(lines: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Write ``value`` lines into one text folder per batch.
 

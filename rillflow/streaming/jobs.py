@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillflow.functions.binary import pack_history
+from rillflow.functions.binary import history_pairs, pack_history
 from rillflow.functions.text import space_tokens
 from rillflow.functions.time import batch_of_ms, epoch_ms
 from rillflow.operators import behavior as bh
@@ -39,29 +39,36 @@ def _batch_output(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def contact_join_stream(
-    messages: DataFrame, output: str, checkpoint: str, show: bool = True, **trigger
+    messages: DataFrame, output: str, checkpoint: str, show: bool = True, interval_ms: int = 2000, max_delay: str | None = None, **trigger
 ) -> StreamingQuery:
-    """Join phone and address messages of one name within each micro-batch.
+    """Join phone and address messages of one name whose record times lie in one interval.
 
-    Each micro-batch (for example every 2 seconds of arrival) is joined on its
-    own: pairs split over two batches are not matched, and nothing is kept
-    from one batch to the next.  Lines go to ``output`` per batch and up to
-    ten are printed.
+    The interval comes from the record time, so a backlog read in one micro-batch gives
+    the same pairs as records that trickle in, and a pair may arrive in two deliveries.  New lines go to ``output`` per micro-batch and
+    up to ten are printed.
+
+    Records wait in state for their partner.  With ``max_delay``, for example ``"1 hour"``, those older than the newest
+    record by more than that are forgotten, and later arrivals of that age are dropped; without it none is, and the state grows.
     """
+    recs = messages.where(F.col("topic") == ct.CONTACT_TOPIC)
+    if max_delay:
+        recs = recs.withWatermark("timestamp", max_delay).dropDuplicates([*RECORD_ID, "timestamp"])
+    else:
+        recs = recs.dropDuplicates(RECORD_ID)
+    # The interval is an event-time window, which lets Spark drop it from state once it is closed.
+    found = ct.ingest_contacts(recs).withColumn("interval", F.window("timestamp", f"{interval_ms} milliseconds"))
+    phones = found.where(F.col("tag") == ct.PHONE).select("interval", "name", F.col("payload").alias("phone"))
+    addresses = found.where(F.col("tag") == ct.ADDRESS).select("interval", "name", F.col("payload").alias("address"))
+    joined = phones.join(addresses, ["interval", "name"])
+    lines = ct.format_contacts(joined.select(batch_of_ms(epoch_ms(F.col("interval.start")), interval_ms).alias("batch_id"), "name", "phone", "address"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = ct.ingest_contacts(batch)
-        joined = ct.join_within_batch(
-            with_batch_id(recs.where(F.col("tag") == ct.PHONE), batch_id),
-            with_batch_id(recs.where(F.col("tag") == ct.ADDRESS), batch_id),
-        )
-        lines = ct.format_contacts(joined).select("batch_id", "name", "phone", "address", "line")
         sinks = [lambda d: _batch_output(d, output, batch_id)]
         if show:
             sinks.append(lambda d: preview(d.select("line")))
-        fan_out(lines, sinks)
+        fan_out(batch.select("batch_id", "name", "phone", "address", "line"), sinks)
 
-    return start_for_each_batch(messages.where(F.col("topic") == ct.CONTACT_TOPIC).dropDuplicates(RECORD_ID), handle, checkpoint, **trigger)
+    return start_for_each_batch(lines, handle, checkpoint, **trigger)
 
 
 def word_count_stream(
@@ -138,20 +145,21 @@ def comment_word_frequency_stream(
     table: str,
     checkpoint: str,
     properties: dict | None = None,
+    interval_ms: int = 5000,
     **trigger,
 ) -> StreamingQuery:
-    """Count dictionary words in each micro-batch of comments and append the counts.
+    """Count dictionary words in comments per interval of record time and append the counts.
 
-    ``load_dictionary`` is called for every batch (for example a JDBC read of
-    the word table), so dictionary changes show in the next batch.
+    Comments of one interval may arrive in several micro-batches; each appends the counts of its own
+    comments, and their sum over ``batch_id`` and ``word`` is the interval's count.
+    ``load_dictionary`` is called for every micro-batch (for example a JDBC read of
+    the word table), so dictionary changes show in the next one.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         comments = batch.where(F.col("value").isNotNull())
         dictionary = dc.dictionary_words(load_dictionary())
-        occ = dc.occurrences(with_batch_id(comments, batch_id), dictionary, ["batch_id"])
-        counts = occ.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
-        append_jdbc(counts, url, table, properties)
+        append_jdbc(dc.count_dictionary_words(comments, dictionary, interval_ms), url, table, properties)
 
     return start_for_each_batch(messages.where(F.col("topic") == dc.COMMENT_TOPIC).dropDuplicates(RECORD_ID), handle, checkpoint, **trigger)
 
@@ -171,7 +179,8 @@ def recent_behavior_stream(
     ``seq`` that orders writes (batch id, then user), appended per batch to
     ``store``; :func:`rillflow.operators.keyvalue.live_entries` gives the live
     view with the three-day lifetime.  Entries older than the retention at the
-    newest record time of the batch are left out, and so are empty histories.
+    topic's newest record time so far are left out, and so are empty histories; read the store
+    with :func:`stored_recent_behavior`, as time also passes for users who send nothing.
     Unparsable records go to ``quarantine`` by a second query; both are returned.
 
     No record is too late, so the state keeps the id of every record seen, to drop
@@ -195,7 +204,7 @@ def recent_behavior_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         zipped = F.arrays_zip(F.col("items").alias("item_id"), F.col("times").alias("ts_ms"))
         batch.persist()
-        newest = batch.agg(F.max("written_ms")).first()[0]
+        newest = _newest_so_far(batch, f"{checkpoint.rstrip('/')}-newest", batch_id)
         history = F.filter(zipped, lambda pair: pair["ts_ms"] >= F.lit(newest) - F.lit(int(retention_ms)))
         writes = batch.where(F.size(history) > 0).select(
             F.concat(F.lit("hist:"), F.col("user_id").cast("string")).alias("key"),
@@ -215,6 +224,27 @@ def recent_behavior_stream(
     return query, start_for_each_batch(recs.dropDuplicates(RECORD_ID), reject, checkpoint.rstrip("/") + "-rejects", **trigger)
 
 
+def _newest_so_far(batch: DataFrame, folder: str, batch_id: int) -> int | None:
+    """The largest ``written_ms`` of this and all earlier micro-batches, handed on from each to the next in ``folder``."""
+    newest = batch.select(F.max("written_ms").alias("newest"))
+    if batch_id > 0:
+        earlier = batch.sparkSession.read.schema(newest.schema).parquet(f"{folder}/micro_batch={int(batch_id) - 1}")
+        newest = newest.unionByName(earlier).select(F.max("newest").alias("newest"))
+    _batch_output(newest, folder, batch_id)
+    return newest.first()["newest"]
+
+
+def stored_recent_behavior(writes: DataFrame, as_of_ms: int | None = None, retention_ms: int = bh.RETENTION_MS) -> DataFrame:
+    """The recent histories in a store written by :func:`recent_behavior_stream`: ``user_id, history``.
+
+    What has become older than the retention at ``as_of_ms``, by default the newest record time, is left out.
+    """
+    as_of = writes.select(F.max("written_ms")).scalar() if as_of_ms is None else F.lit(int(as_of_ms))
+    live = kv.live_entries(writes, as_of_ms).withColumn("oldest", as_of - F.lit(int(retention_ms)))
+    recent = F.filter(history_pairs(F.col("value")), lambda pair: pair["ts_ms"] >= F.col("oldest"))
+    return live.select(F.substring_index("key", ":", -1).cast("bigint").alias("user_id"), recent.alias("history")).where(F.size("history") > 0)
+
+
 def running_word_totals_stream(lines: DataFrame, output: str, checkpoint: str, interval_ms: int = 5000, **trigger) -> StreamingQuery:
     """Keep cumulative word counts in state; report each word's total in every batch it occurs in.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -16,6 +17,9 @@ from rillflow.operators import keyvalue as kv
 from rillflow.operators import logs as lg
 from rillflow.operators import offsets as off
 from rillflow.operators.cooccurrence import item_pair_users
+from rillflow.operators.matching import count_words_in_texts, segment
+from rillflow.operators.new_words import new_words
+from rillflow.operators.ordered import latest_state
 
 UTC = dt.timezone.utc
 
@@ -78,12 +82,13 @@ def test_dictionary_overlaps(spark):
     words = spark.createDataFrame(
         [("山水",), ("山水山",), ("火",), ("山水",), ("ABA",), ("AB",), ("😀",), ("y😀",), ("",), (None,)], "word string"
     )
-    occ = dc.occurrences(comments, dc.dictionary_words(words), ["key"])
-    got = sorted((r["key"], r["word"], r["n"]) for r in occ.groupBy("key", "word").agg(F.count("*").alias("n")).collect())
-    assert got == sorted([
-        ("u1", "山水", 2), ("u1", "山水山", 2), ("u2", "山水", 1), ("u4", "AB", 2), ("u4", "ABA", 2),
-        ("u5", "😀", 2), ("u5", "y😀", 1),
-    ])
+    for part_bytes in (1 << 20, 8):  # a dictionary in one part, and in several
+        found = count_words_in_texts(comments, dc.dictionary_words(words), ["key"], part_bytes)
+        got = sorted(map(tuple, found.collect()))
+        assert got == sorted([
+            ("u1", "山水", 2), ("u1", "山水山", 2), ("u2", "山水", 1), ("u4", "AB", 2), ("u4", "ABA", 2),
+            ("u5", "😀", 2), ("u5", "y😀", 1),
+        ])
 
 
 def test_recent_history_and_rejects(spark):
@@ -299,3 +304,60 @@ def test_publishing_sends_messages_and_stores_rejects(spark, scratch):
     sent = {(r["key"], r["value"]) for r in spark.read.parquet(os.path.join(scratch, "topic")).collect()}
     assert sent == {("ann", "ann\tx#1\t0"), ("ann", "ann\t111\t1"), ("bob", "bob\t222\t1")}
     assert spark.read.parquet(os.path.join(scratch, "rejects")).count() == 3
+
+
+def test_segments_take_the_longest_word(spark):
+    words = spark.createDataFrame([("AB",), ("ABC",), ("CD",), ("BCDE",), ("😀x",), ("ABCDEFGHI",)], "word string")
+    texts = [(1, "ABCD"), (2, ""), (3, None), (4, "xABCDE"), (5, "😀x😀 y"), (6, "ABCDEFGHABCDEFGHI"), (7, "ABAB")]
+    expected = {1: ["ABC", "D"], 2: [], 3: None, 4: ["x", "ABC", "D", "E"], 5: ["😀x", "😀", " ", "y"],
+                6: ["ABC", "D", "E", "F", "G", "H", "ABCDEFGHI"], 7: ["AB", "AB"]}
+    for dictionary, part_bytes in ((words, 1 << 20), (words, 5)):
+        found = segment(spark.createDataFrame(texts, "id int, value string"), dictionary, ["id"], part_bytes)
+        assert {r.id: r.words for r in found.collect()} == expected
+    alone = segment(spark.createDataFrame(texts, "id int, value string"), words.limit(0), ["id"])
+    assert {r.id: r.words for r in alone.collect()} == {i: None if t is None else list(t) for i, t in texts}
+
+
+def test_new_words_stick_together_and_have_free_neighbours(spark):
+    # 山水 stands between ever different characters; 天地 always follows 火.
+    others = [chr(0x5000 + i) for i in range(400)]
+    texts = [(a + "山水" + b,) for a, b in zip(others[::2], others[1::2])] + [("火天地" + c,) for c in others[:20]] + [("山水",), ("", ), (None,), ("latin 山水 text",)]
+    texts.append(("".join(others) * 10,))
+    table = spark.createDataFrame(texts, "value string")
+    found = {r.word: r for r in new_words(table, spark.createDataFrame([("天",)], "word string")).collect()}
+    assert "山水" in found and "天地" not in found and "火天地" in found
+    assert found["山水"]["count"] == 202
+    assert found["山水"].left_entropy == pytest.approx(math.log(202))
+    assert new_words(table, spark.createDataFrame([("山水",), ("火天地",)], "word string")).collect() == []
+
+
+@pytest.mark.parametrize("block_ms", [1, 7, 10_000])
+def test_latest_state_is_an_as_of_join(spark, block_ms):
+    events = [(1, 10, 5), (1, 10, 7), (1, 10, 7), (1, 3, 9), (1, 30, 1), (2, 50, 2), (None, 1, 1), (1, -4, 8)]
+    asked = [("a", 1, 10), ("b", 1, 9), ("c", 1, 2), ("d", 1, 1000), ("e", 2, 49), ("f", 3, 60), ("g", None, 60), ("h", 1, 10), ("i", 1, -5)]
+    found = latest_state(spark.createDataFrame(asked, "id string, user int, at long"), spark.createDataFrame(events, "user int, ts long, item int"),
+                         "user", "at", "ts", ["ts", "item"], block_ms)
+    assert {r.id: tuple(r.state) if r.state else None for r in found.collect()} == {
+        "a": (10, 7), "b": (3, 9), "c": (-4, 8), "d": (30, 1), "e": None, "f": None, "g": None, "h": (10, 7), "i": None}
+
+
+def test_retention_counts_each_user_once_a_day(spark):
+    day = 86_400
+    rows = [("1\t1\t5", "user_actions", 0, 1, 10, "1"), ("1\t1\t5", "user_actions", 0, 1, 10, "1"), ("1\t1\t6", "user_actions", 0, 2, 20, "1"),
+            ("1\t1\t6", "user_actions", 0, 3, 70 * day, "1"), ("1\t2\t6", "user_actions", 0, 4, day - 1, "2"), ("1\t3\t6", "user_actions", 0, 5, day, "3"),
+            ("1\t3\t6", "user_actions", 0, 6, 2 * day, "3"), ("bad", "user_actions", 0, 7, 5 * day, "4")]
+    found = sorted((r.cohort_day.isoformat(), r.days_later, r.users, r.cohort_users, r.retention) for r in bh.user_retention(_msgs(spark, rows)).collect())
+    assert found == [("1970-01-01", 0, 2, 2, 1.0), ("1970-01-01", 70, 1, 2, 0.5), ("1970-01-02", 0, 1, 1, 1.0), ("1970-01-02", 1, 1, 1, 1.0)]
+
+
+def test_old_histories_become_readable_once(spark):
+    pair = bytes(range(16))
+    rows = [("a", b"\x02" + pair * 2, 1, 1), ("b", b"\x00\x00\x00\x01" + pair, 1, 2), ("c", b"\x00", 1, 3), ("d", b"\x03" + pair, 1, 4), ("e", b"", 1, 5),
+            ("f", b"\x01" + pair, 9, 6), ("f", None, 2, 7), ("g", bytes([300 % 256]) + pair * 300, 1, 8)]
+    entries, unreadable = kv.migrate_history_store(spark.createDataFrame(rows, "key string, value binary, written_ms long, seq long"))
+    found = {r.key: (bytes(r.value), r.migrated) for r in entries.collect()}
+    assert found == {"a": (b"\x00\x00\x00\x02" + pair * 2, True), "b": (b"\x00\x00\x00\x01" + pair, False), "c": (b"\x00" * 4, True),
+                     "g": (b"\x00\x00\x01\x2c" + pair * 300, True)}
+    assert sorted(map(tuple, unreadable.collect())) == [("d", 4), ("e", 5)]
+    again, _ = kv.migrate_history_store(entries.drop("migrated"))
+    assert {r.key: (bytes(r.value), r.migrated) for r in again.collect()} == {k: (v, False) for k, (v, _) in found.items()}

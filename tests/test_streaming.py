@@ -71,28 +71,21 @@ def test_word_count_stream_equals_table_and_replays_cleanly(spark, sf0001, work)
     assert spark.read.parquet(typed_dir).count() == got.count()
 
 
-def test_contact_join_stream_per_batch(spark, sf0001, work):
+@pytest.mark.parametrize("deliveries", [1, 2])
+def test_contact_join_stream_matches_table(spark, sf0001, work, deliveries):
+    """A backlog in one delivery, and records of one interval in two, give the pairs of the table job."""
     msgs = read_messages(spark, sf0001, ["contact_info"])
-    with_b = msgs.withColumn("_b", F.col("offset") % 2)
-    _drop_files(with_b, os.path.join(work, "staged"), "_b", [0, 1])
+    _drop_files(msgs.withColumn("_b", F.col("offset") % deliveries), os.path.join(work, "staged"), "_b", range(deliveries))
     folder = os.path.join(work, "in")
     os.makedirs(folder)
     out = os.path.join(work, "out")
-    # Stop after the first delivery, then resume from the checkpoint: nothing lost, nothing repeated.
-    for name in ("batch-0000.parquet", "batch-0001.parquet"):
-        os.rename(os.path.join(work, "staged", name), os.path.join(folder, name))
+    # The query stops after each delivery and resumes from its checkpoint: nothing lost, nothing repeated.
+    for i in range(deliveries):
+        os.rename(os.path.join(work, "staged", f"batch-{i:04d}.parquet"), os.path.join(folder, f"batch-{i:04d}.parquet"))
         stream = read_messages_stream(spark, folder, max_files_per_trigger=1)
         _run(jobs.contact_join_stream(stream, out, os.path.join(work, "ckpt"), show=False, available_now=True))
-    got = sorted((r["micro_batch"], r["line"]) for r in spark.read.parquet(out).collect())
-    expected = []
-    for b in (0, 1):
-        recs = ct.ingest_contacts(with_b.where(F.col("_b") == b).dropDuplicates(["topic", "partition", "offset"]))
-        j = ct.format_contacts(ct.join_within_batch(
-            recs.where(F.col("tag") == "1").withColumn("batch_id", F.lit(b)),
-            recs.where(F.col("tag") == "0").withColumn("batch_id", F.lit(b)),
-        ))
-        expected += [(b, r["line"]) for r in j.collect()]
-    assert got == sorted(expected)
+    got = spark.read.parquet(out).select("batch_id", "name", "phone", "address", "line")
+    assert sorted(got.collect()) == sorted(ct.contact_join(msgs).collect())
 
 
 def test_dedupe_stream_writes_each_record_once_across_restarts(spark, sf0001, work):
@@ -210,16 +203,17 @@ def test_recent_behavior_stream_matches_table(spark, sf0001, work):
         for query in jobs.recent_behavior_stream(stream, store, os.path.join(work, "q"), os.path.join(work, "ckpt"), available_now=True):
             _run(query)
     as_of = msgs.agg(F.max(F.unix_millis("timestamp"))).first()[0]
-    live = kv.live_entries(spark.read.parquet(store).drop("micro_batch"), as_of)
-    # Unpack the stored values and prune them at the topic's newest time, as the table job does.
-    pairs = live.select("key", F.explode(history_pairs(F.col("value"))).alias("p")).where(
-        F.col("p.ts_ms") >= F.lit(as_of - bh.RETENTION_MS))
-    got = sorted((r["key"], r["p"]["item_id"], r["p"]["ts_ms"]) for r in pairs.collect())
-    events = bh.behavior_events(msgs, ["user_id", "item_id", "ts_ms"])
-    expected_rows = bh.recent_histories(events, as_of).select(
-        F.concat(F.lit("hist:"), F.col("user_id").cast("string")).alias("key"), F.explode("history").alias("p"))
-    expected = sorted((r["key"], r["p"]["item_id"], r["p"]["ts_ms"]) for r in expected_rows.collect())
-    assert got == expected
+    writes = spark.read.parquet(store).drop("micro_batch")
+    got = jobs.stored_recent_behavior(writes)
+    expected = bh.recent_histories(bh.behavior_events(msgs, ["user_id", "item_id", "ts_ms"]), as_of).select("user_id", "history")
+
+    def pairs(histories):
+        return sorted((r.user_id, p.item_id, p.ts_ms) for r in histories.collect() for p in r.history)
+
+    assert pairs(got) == pairs(expected)
+    # The second delivery is older than the first, but stores nothing that was stale by then.
+    stored = writes.select(F.explode(history_pairs(F.col("value"))).alias("p"))
+    assert stored.where(F.col("p.ts_ms") < as_of - bh.RETENTION_MS).isEmpty()
 
 
 def test_comment_counts_stream_reloads_dictionary(spark, sf0001, work):
@@ -245,13 +239,12 @@ def test_comment_counts_stream_reloads_dictionary(spark, sf0001, work):
     _run(jobs.comment_word_frequency_stream(stream, load_dictionary, url, "word_counts", os.path.join(work, "ckpt"),
                                             props, available_now=True))
     stored = spark.read.jdbc(url, "word_counts", properties=props)
-    assert stored.where(F.col("batch_id") == 0).count() == 0
     from rillflow.operators import dictionary as dc
 
+    # Nothing from the first delivery, and the counts of the table job, by record time, from the second.
     comments = dc.comment_records(with_b.where(F.col("_b") == 1).drop("_b"))
-    expected = dc.occurrences(comments, dc.dictionary_words(words), []).groupBy("word").count()
-    got = stored.where(F.col("batch_id") == 1).select("word", "count")
-    assert sorted(got.collect()) == sorted(expected.collect())
+    expected = dc.count_dictionary_words(comments, dc.dictionary_words(words))
+    assert sorted(stored.select("batch_id", "word", "count").collect()) == sorted(expected.select("batch_id", "word", "count").collect())
 
 
 def test_word_counts_per_minute_stream_emits_closed_windows(spark, sf0001, work):
