@@ -19,9 +19,6 @@ from rillflow.sources.messages import RECORD_ID, distinct_records
 CONTACT_TOPIC = "contact_info"
 PHONE = "1"
 ADDRESS = "0"
-#: Columns of a stored contact table: the last record of each kind, with its place so that later batches compare exactly.
-CONTACT_ENTRY = ", ".join(["name STRING", *(
-    f"{kind} STRUCT<at: TIMESTAMP, partition: INT, offset: BIGINT, payload: STRING>" for kind in ("phone", "address"))])
 
 
 def message_values(messages: DataFrame) -> DataFrame:
@@ -131,19 +128,13 @@ def contact_join_windowed(messages: DataFrame, tolerance_ms: int = 10_000) -> Da
 
 
 def contact_entries(messages: DataFrame) -> DataFrame:
-    """The last phone and the last address record of each name, as :data:`CONTACT_ENTRY` rows."""
-    recs = contact_records(messages)
-    record = F.struct(F.col("timestamp").alias("at"), "partition", "offset", "payload")
-    return merge_contact_entries(recs.select(
-        "name",
-        F.when(F.col("tag") == PHONE, record).alias("phone"),
-        F.when(F.col("tag") == ADDRESS, record).alias("address"),
-    ))
+    """The last phone and the last address record of each name by (timestamp, partition, offset): ``name, phone, address``.
 
-
-def merge_contact_entries(entries: DataFrame) -> DataFrame:
-    """Reduce entries to one per name; the later record by (timestamp, partition, offset) wins for each kind."""
-    return entries.groupBy("name").agg(F.max("phone").alias("phone"), F.max("address").alias("address"))
+    One aggregation that copies of records do not change, so it also serves as a streaming one.
+    """
+    recs = ingest_contacts(messages.where(F.col("topic") == CONTACT_TOPIC))
+    record = F.struct(F.col("timestamp").alias("at"), "partition", "offset", "payload")
+    return recs.groupBy("name").agg(*[F.max(F.when(F.col("tag") == tag, record)).alias(kind) for tag, kind in ((PHONE, "phone"), (ADDRESS, "address"))])
 
 
 def contact_table(entries: DataFrame) -> DataFrame:

@@ -53,20 +53,6 @@ def live_entries(writes: DataFrame, as_of_ms: Column | int | None = None, ttl_ms
     return last.where(F.col("value").isNotNull() & (F.col("written_ms") >= as_of - F.lit(int(ttl_ms))))
 
 
-def merge_writes(stored: DataFrame | None, writes: DataFrame, ttl_ms: int = TTL_MS) -> DataFrame:
-    """Merge a batch of writes into the stored last write of each key.
-
-    A deleted key keeps its row, with a null value, so that an older write that is
-    delivered again cannot bring it back.  An entry that expired before the newest
-    write loses its value likewise.  Read the result with :func:`live_entries`.
-    """
-    columns = ["key", "value", "written_ms", "seq"]
-    merged = writes.select(*columns) if stored is None else stored.select(*columns).unionByName(writes.select(*columns))
-    newest = merged.select(F.max("written_ms")).scalar()
-    alive = F.col("written_ms") >= newest - F.lit(int(ttl_ms))
-    return last_writes(merged).select("key", F.when(alive, F.col("value")).alias("value"), "written_ms", "seq")
-
-
 def _last_write(requests: DataFrame, writes: DataFrame, block_ms: int = MS_PER_MINUTE) -> DataFrame:
     """Add to each request ``(..., key, as_of_ms)`` the ``state`` of its key: ``seq``, ``written_ms`` and ``present`` of the last write.
 

@@ -30,7 +30,7 @@ from rillflow.sinks.files import format_word_counts, write_once, write_text_batc
 from rillflow.sinks.jdbc import append_jdbc
 from rillflow.sources.messages import RECORD_ID
 from rillflow.streaming import state as st
-from rillflow.streaming.runner import BucketedTable, VersionedTable, fan_out, start_for_each_batch, with_batch_id
+from rillflow.streaming.runner import fan_out, start_for_each_batch, with_batch_id
 
 
 def _batch_output(df: DataFrame, path: str, batch_id: int) -> None:
@@ -276,18 +276,18 @@ def latest_updates(written: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def upsert_stream(
-    updates: DataFrame, keys: list[str], table: VersionedTable, checkpoint: str, **trigger
-) -> StreamingQuery:
-    """Merge each batch of updated rows into a versioned table, replacing rows with equal keys."""
+def update_stream(updates: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Write the rows that each micro-batch changes; :func:`latest_updates` of ``output`` is the current table.
+
+    What the rows are made from lives in Spark's state store and its checkpoint, so a restarted query goes on where it stopped,
+    and a replayed micro-batch completes its own folder.  For large state, choose the RocksDB
+    store with ``spark.sql.streaming.stateStore.providerClass``.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old = table.read_before(batch_id)
-        new = batch.select(*table.spark.createDataFrame([], table.schema).columns)
-        merged = new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-        table.write(batch_id, merged)
+        _batch_output(batch, output, batch_id)
 
-    return start_for_each_batch(updates, handle, checkpoint, **trigger)
+    return start_for_each_batch(updates, handle, checkpoint, output_mode="update", **trigger)
 
 
 def item_counts_sliding_window_stream(messages: DataFrame) -> DataFrame:
@@ -333,46 +333,35 @@ def dedupe_messages_stream(messages: DataFrame, output: str, checkpoint: str, **
     return start_for_each_batch(distinct, handle, checkpoint, **trigger)
 
 
-def contact_book_stream(messages: DataFrame, table: BucketedTable, checkpoint: str, **trigger) -> StreamingQuery:
-    """Merge each batch of contact records into the stored contact table (keyed by ``name``).
-
-    The table has the columns of :data:`rillflow.operators.contacts.CONTACT_ENTRY`;
-    read it with :func:`rillflow.operators.contacts.contact_table`.  Only the hash
-    buckets of the names in the batch are rewritten.
-    """
+def contact_book_stream(messages: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep the latest phone and address of each name; read the table with :func:`stored_contact_book`."""
+    return update_stream(ct.contact_entries(messages), output, checkpoint, **trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, ct.contact_entries(batch),
-                    lambda old, new: new if old is None else ct.merge_contact_entries(old.unionByName(new)))
 
-    return start_for_each_batch(messages.where(F.col("topic") == ct.CONTACT_TOPIC), handle, checkpoint, **trigger)
+def stored_contact_book(written: DataFrame) -> DataFrame:
+    """The current contact table from the output of :func:`contact_book_stream`."""
+    return ct.contact_table(latest_updates(written, ["name"]))
 
 
-def kv_store_stream(writes: DataFrame, table: BucketedTable, checkpoint: str, ttl_ms: int = kv.TTL_MS, **trigger) -> StreamingQuery:
-    """Merge each batch of key-value writes into the stored entries (keyed by ``key``).
+def kv_store_stream(writes: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep the last write of each key by ``seq``, whatever the order of delivery; read it with :func:`stored_entries`.
 
-    The last write by ``seq`` wins per key, whatever the order of delivery.
-    Values that were deleted, or expired before the newest write seen in the
-    touched buckets, are removed; read the table with
-    :func:`rillflow.operators.keyvalue.live_entries` at the time of reading.
+    A deleted or expired key keeps its last write in state, so that an older one that comes late cannot bring it back.
     """
+    return update_stream(kv.last_writes(writes), output, checkpoint, **trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, batch, lambda old, new: kv.merge_writes(old, new, ttl_ms))
 
-    return start_for_each_batch(writes, handle, checkpoint, **trigger)
+def stored_entries(written: DataFrame, as_of_ms: int | None = None, ttl_ms: int = kv.TTL_MS) -> DataFrame:
+    """The live entries at ``as_of_ms`` from the output of :func:`kv_store_stream`."""
+    return kv.live_entries(latest_updates(written, ["key"]), as_of_ms, ttl_ms)
 
 
-def commit_offsets_stream(commits: DataFrame, table: BucketedTable, checkpoint: str, **trigger) -> StreamingQuery:
-    """Merge each batch of commit requests into the progress table; the last seq wins.
+def commit_offsets_stream(commits: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep the last commit of each group partition by ``seq``.
 
-    The table is keyed by ``group_id, topic, partition``.
+    The current progress table is ``latest_updates(output, ["group_id", "topic", "partition"])``.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, batch, lambda old, new: off.commit_offsets(new, old))
-
-    return start_for_each_batch(commits, handle, checkpoint, **trigger)
+    return update_stream(off.current_commits(commits), output, checkpoint, **trigger)
 
 
 def parse_behaviors_stream(
@@ -390,18 +379,16 @@ def parse_behaviors_stream(
 
 def behavior_sessions_stream(
     messages: DataFrame,
-    table: VersionedTable,
+    output: str,
     checkpoint: str,
     gap_ms: int = bh.SESSION_GAP_MS,
     **trigger,
 ) -> StreamingQuery:
-    """Keep each user's sessions in state and maintain the session table, late events included.
+    """Keep each user's sessions in state and write those that change, late events included.
 
     Per-user state holds the sessions so far; a late event extends a session
-    or merges two.  Each batch's changed sessions replace their rows in the
-    stored table and merged-away sessions are removed from it, so the table
-    always equals cutting all events seen so far into sessions.  No record is
-    too late, so the state keeps the id of every record seen to drop copies.
+    or merges two.  :func:`stored_sessions` of the output always equals cutting all events seen so far
+    into sessions.  No record is too late, so the state keeps the id of every record seen to drop copies.
     """
     recs = messages.where(F.col("topic") == bh.BEHAVIOR_TOPIC)
     events, _ = bh.parse_behaviors(recs)
@@ -409,15 +396,12 @@ def behavior_sessions_stream(
     changes = distinct.select("user_id", "ts_ms").groupBy("user_id").applyInPandasWithState(
         lambda k, c, s: st.update_sessions(k, c, s, gap_ms), st.SESSION_OUT, st.SESSION_STATE, "update", "NoTimeout"
     )
-    keys = ["user_id", "session_start_ms"]
+    return update_stream(changes, output, checkpoint, **trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        old = table.read_before(batch_id)
-        current = batch.where(~F.col("deleted")).drop("deleted")
-        merged = current if old is None else old.join(batch.select(*keys), keys, "left_anti").unionByName(current)
-        table.write(batch_id, merged)
 
-    return start_for_each_batch(changes, handle, checkpoint, output_mode="update", **trigger)
+def stored_sessions(written: DataFrame) -> DataFrame:
+    """The current sessions from the output of :func:`behavior_sessions_stream`, without those merged into others."""
+    return latest_updates(written, ["user_id", "session_start_ms"]).where(~F.col("deleted")).drop("deleted")
 
 
 def contact_join_windowed_stream(messages: DataFrame, tolerance_ms: int = 10_000) -> DataFrame:
@@ -452,7 +436,7 @@ __all__ = [
     "comment_word_frequency_stream",
     "recent_behavior_stream",
     "running_word_totals_stream",
-    "upsert_stream",
+    "update_stream",
     "latest_updates",
     "item_counts_sliding_window_stream",
     "topic_throughput_per_minute_stream",
@@ -464,4 +448,8 @@ __all__ = [
     "parse_behaviors_stream",
     "contact_join_windowed_stream",
     "behavior_sessions_stream",
+    "stored_recent_behavior",
+    "stored_contact_book",
+    "stored_entries",
+    "stored_sessions",
 ]

@@ -5,20 +5,17 @@ the micro-batch as an ordinary DataFrame plus its batch id, so the operators
 written for stored tables serve streams unchanged.  Progress is kept in the
 checkpoint folder; a restarted query replays an unfinished batch with the same
 batch id, so handlers write idempotently per batch id: a replay only completes
-the batch's output folder and state version.
+the batch's output folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillflow.sinks.files import write_once
-
 Handler = Callable[[DataFrame, int], None]
 
 
@@ -82,139 +79,3 @@ def fan_out(batch: DataFrame, sinks: list[Callable[[DataFrame], None]]) -> None:
             sink(batch)
     finally:
         batch.unpersist()
-
-
-class VersionedTable:
-    """State kept as one complete table version per batch, in ``version=<n>`` folders.
-
-    Batch ``n`` reads the newest version below ``n`` and writes version ``n``
-    once, so replaying a batch after a failure cannot apply its changes twice
-    and nothing is ever deleted.  A version becomes visible only when its
-    write job commits.  Old versions stay until the owner of the folder
-    removes them.  Versions are
-    plain Parquet folders in a shared location, readable by any job.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
-    def _dataset(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(f"{self.schema}, version BIGINT").parquet(self.path)
-        except AnalysisException:
-            return None
-
-    def _versions(self) -> list[int]:
-        ds = self._dataset()
-        if ds is None:
-            return []
-        found = set()
-        for f in ds.inputFiles():
-            for part in f.split("/"):
-                if part.startswith("version="):
-                    found.add(int(part.split("=", 1)[1]))
-        return sorted(found)
-
-    def _version(self, v: int) -> DataFrame:
-        return self._dataset().where(F.col("version") == v).drop("version")
-
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The newest version older than ``batch_id``, or None."""
-        older = [v for v in self._versions() if v < batch_id]
-        return self._version(older[-1]) if older else None
-
-    def read_latest(self) -> DataFrame:
-        """The newest version (empty, with the schema, when none exists)."""
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self._version(versions[-1])
-
-    def write(self, batch_id: int, df: DataFrame) -> None:
-        """Write version ``batch_id``; an empty table still leaves a schema-only file.
-
-        A replayed batch completes its version and changes nothing in a complete one.
-        """
-        write_once(df, f"{self.path.rstrip('/')}/version={int(batch_id)}")
-
-
-class BucketedTable:
-    """A keyed state table whose micro-batches rewrite only the buckets they touch.
-
-    Rows are spread over ``buckets`` hash buckets of ``keys``.  Each bucket is
-    stored as complete versions, ``bucket=<b>/version=<n>``; batch ``n``
-    reads the newest version below ``n`` of each bucket its updates touch,
-    merges, and writes version ``n`` of just those buckets in one job.  The
-    cost of a batch therefore follows the size of the touched buckets, not of
-    the whole table.  A bucket emptied by a batch gets a placeholder row, so
-    an older version cannot come back.  Each bucket's version is one file, so it
-    is there as a whole or not at all; a replayed batch writes the versions that
-    are missing.  Choose ``buckets`` so that one bucket fits a task.  Nothing is
-    deleted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self.buckets = int(buckets)
-        self._stored = f"{schema}, _placeholder BOOLEAN, bucket INT, version BIGINT"
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-
-    def _listing(self) -> dict[int, list[int]]:
-        try:
-            files = self.spark.read.schema(self._stored).parquet(self.path).inputFiles()
-        except AnalysisException:
-            return {}
-        found: dict[int, set[int]] = {}
-        for f in files:
-            parts = dict(p.split("=", 1) for p in f.split("/") if p.startswith(("bucket=", "version=")))
-            if "bucket" in parts and "version" in parts:
-                found.setdefault(int(parts["bucket"]), set()).add(int(parts["version"]))
-        return {b: sorted(v) for b, v in found.items()}
-
-    def _read(self, wanted: dict[int, int]) -> DataFrame:
-        if not wanted:
-            return self.spark.createDataFrame([], self.schema)
-        folders = [f"{self.path}/bucket={b}/version={v}" for b, v in sorted(wanted.items())]
-        rows = self.spark.read.option("basePath", self.path).schema(self._stored).parquet(*folders)
-        return rows.where(~F.col("_placeholder")).drop("_placeholder", "bucket", "version")
-
-    def read_latest(self) -> DataFrame:
-        """The current table: the newest version of every bucket."""
-        return self._read({b: v[-1] for b, v in self._listing().items()})
-
-    def merge(self, batch_id: int, updates: DataFrame, combine) -> None:
-        """Apply ``combine(old_rows_or_None, updates)`` to the buckets ``updates`` touch."""
-        listing = self._listing()
-        done = [b for b, versions in listing.items() if batch_id in versions]
-        updates = updates.where(~self.bucket_of().isin(done))
-        touched = [r[0] for r in updates.select(self.bucket_of().alias("b")).distinct().collect()]
-        if not touched:
-            return
-        before = {}
-        for b in touched:
-            older = [v for v in listing.get(b, []) if v < batch_id]
-            if older:
-                before[b] = older[-1]
-        old = self._read(before) if before else None
-        merged = combine(old, updates).withColumn("bucket", self.bucket_of()).withColumn("_placeholder", F.lit(False))
-        emptied = (
-            self.spark.createDataFrame([(b,) for b in touched], "bucket INT")
-            .join(merged.select("bucket").distinct(), "bucket", "left_anti")
-        )
-        empty_row = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.spark.createDataFrame([], self.schema).schema]
-        placeholders = emptied.select(*empty_row, F.lit(True).alias("_placeholder"), "bucket")
-        out = merged.select(*placeholders.columns).unionByName(placeholders)
-        (
-            out.withColumn("version", F.lit(int(batch_id)).cast("bigint"))
-            .repartition(len(touched), "bucket")
-            .write.mode("append")
-            .partitionBy("bucket", "version")
-            .parquet(self.path)
-        )

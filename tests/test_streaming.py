@@ -23,7 +23,6 @@ from rillflow.sources.messages import read_messages, read_messages_stream
 from rillflow.sources.tables import read_table
 from rillflow.sources.text import read_text_dir, read_text_dir_stream
 from rillflow.streaming import jobs
-from rillflow.streaming.runner import BucketedTable, VersionedTable
 
 
 @pytest.fixture()
@@ -153,11 +152,10 @@ def test_kv_store_stream_matches_table(spark, sf0001, work):
     with_b = writes.withColumn("_b", (F.col("written_ms") % 3))
     _drop_files(with_b, os.path.join(work, "in"), "_b", [0, 1, 2])
     stream = spark.readStream.schema(schemas.KV_WRITE).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in"))
-    table = BucketedTable(spark, os.path.join(work, "store"), "key STRING, value BINARY, written_ms BIGINT, seq BIGINT",
-                          ["key"], buckets=4)
-    _run(jobs.kv_store_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
+    store = os.path.join(work, "store")
+    _run(jobs.kv_store_stream(stream, store, os.path.join(work, "ckpt"), available_now=True))
     as_of = writes.agg(F.max("written_ms")).first()[0]
-    got = kv.live_entries(table.read_latest(), as_of)
+    got = jobs.stored_entries(spark.read.parquet(store), as_of)
     assert sorted(got.collect()) == sorted(kv.live_entries(writes, as_of).collect())
 
 
@@ -266,13 +264,12 @@ def test_commit_offsets_stream_keeps_last_commit(spark, sf0001, work):
     commits = read_table(spark, sf0001, "offset_commits")
     _drop_files(commits.withColumn("_b", F.col("seq") % 2), os.path.join(work, "in"), "_b", [1, 0])
     stream = spark.readStream.schema(schemas.OFFSET_COMMIT).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in"))
-    table = BucketedTable(spark, os.path.join(work, "progress"),
-                          "group_id STRING, topic STRING, partition INT, offset BIGINT, metadata STRING, committed_at TIMESTAMP, seq BIGINT",
-                          ["group_id", "topic", "partition"], buckets=4)
-    _run(jobs.commit_offsets_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
+    progress = os.path.join(work, "progress")
+    _run(jobs.commit_offsets_stream(stream, progress, os.path.join(work, "ckpt"), available_now=True))
     from rillflow.operators.offsets import commit_offsets
 
-    assert sorted(table.read_latest().collect()) == sorted(commit_offsets(commits).collect())
+    current = jobs.latest_updates(spark.read.parquet(progress), ["group_id", "topic", "partition"])
+    assert sorted(current.collect()) == sorted(commit_offsets(commits).collect())
 
 
 def test_windowed_contact_join_stream_finds_pairs_across_batches(spark, sf0001, work):
@@ -306,9 +303,9 @@ def test_contact_book_stream_keeps_latest_per_name(spark, sf0001, work):
     # Deliveries cut by offset parity, so later records of a name often come in the other batch.
     _drop_files(msgs.withColumn("_b", F.col("offset") % 2), os.path.join(work, "in"), "_b", [1, 0])
     stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
-    table = BucketedTable(spark, os.path.join(work, "book"), ct.CONTACT_ENTRY, ["name"], buckets=4)
-    _run(jobs.contact_book_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
-    assert sorted(ct.contact_table(table.read_latest()).collect()) == sorted(ct.contact_book_upsert(msgs).collect())
+    book = os.path.join(work, "book")
+    _run(jobs.contact_book_stream(stream, book, os.path.join(work, "ckpt"), available_now=True))
+    assert sorted(jobs.stored_contact_book(spark.read.parquet(book)).collect()) == sorted(ct.contact_book_upsert(msgs).collect())
 
 
 def test_parse_behaviors_stream_writes_events_and_quarantine(spark, sf0001, work):
@@ -333,11 +330,10 @@ def test_sessions_stream_merges_late_events(spark, sf0001, work):
     # Events split by offset parity: the second delivery fills gaps inside the first one's sessions.
     _drop_files(msgs.withColumn("_b", F.col("offset") % 2), os.path.join(work, "in"), "_b", [0, 1])
     stream = read_messages_stream(spark, os.path.join(work, "in"), max_files_per_trigger=1)
-    table = VersionedTable(spark, os.path.join(work, "sessions"),
-                           "user_id BIGINT, session_start_ms BIGINT, session_end_ms BIGINT, events BIGINT")
-    _run(jobs.behavior_sessions_stream(stream, table, os.path.join(work, "ckpt"), available_now=True))
+    sessions = os.path.join(work, "sessions")
+    _run(jobs.behavior_sessions_stream(stream, sessions, os.path.join(work, "ckpt"), available_now=True))
     expected = bh.behavior_sessions(bh.behavior_events(msgs, ["user_id", "ts_ms"]))
-    assert sorted(table.read_latest().collect()) == sorted(expected.collect())
+    assert sorted(jobs.stored_sessions(spark.read.parquet(sessions)).collect()) == sorted(expected.collect())
 
 
 def test_sql_over_log_batches_stream(spark, sf0001, work):
@@ -362,59 +358,27 @@ def test_sql_over_log_batches_stream(spark, sf0001, work):
     assert sorted(got) == sorted(tuple(r) for r in expected.collect())
 
 
-def test_upsert_stream_replaces_rows_by_key(spark, work):
-    folder = os.path.join(work, "in")
-    os.makedirs(folder)
-    # Two deliveries of made-up rows: the second updates key "a" and adds "c".
-    for i, rows in enumerate([[("a", 1), ("b", 2)], [("a", 5), ("c", 7)]]):
-        spark.createDataFrame(rows, "k string, v long").coalesce(1).write.parquet(os.path.join(folder, f"d{i}"))
-    stream = spark.readStream.schema("k string, v long").option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*"))
-    table = VersionedTable(spark, os.path.join(work, "t"), "k STRING, v BIGINT")
-    _run(jobs.upsert_stream(stream, ["k"], table, os.path.join(work, "ckpt"), available_now=True))
-    assert sorted(tuple(r) for r in table.read_latest().collect()) == [("a", 5), ("b", 2), ("c", 7)]
-
-
-def test_bucketed_table_rewrites_touched_buckets_only(spark, work):
-    table = BucketedTable(spark, os.path.join(work, "t"), "k STRING, v BIGINT", ["k"], buckets=8)
-
-    def combine(old, new):
-        # Rows with a negative value delete their key; made-up values for the test.
-        merged = new if old is None else old.join(new.select("k"), "k", "left_anti").unionByName(new)
-        return merged.where("v >= 0")
-
-    keys = [f"k{i}" for i in range(20)]
-    table.merge(0, spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v long"), combine)
-    table.merge(1, spark.createDataFrame([("k3", -1), ("k4", 40)], "k string, v long"), combine)
-    table.merge(1, spark.createDataFrame([("k4", 99)], "k string, v long"), combine)  # replay: skipped
-    got = dict((r["k"], r["v"]) for r in table.read_latest().collect())
-    expected = {k: i for i, k in enumerate(keys) if k != "k3"}
-    expected["k4"] = 40
-    assert got == expected
-    # Batch 1 wrote only the buckets of k3 and k4.
-    touched = {r["b"] for r in spark.createDataFrame([("k3",), ("k4",)], "k string").select(table.bucket_of().alias("b")).collect()}
-    files = spark.read.parquet(table.path).inputFiles()
-    written = {int(p.split("bucket=")[1].split("/")[0]) for p in files if "/version=1/" in p}
-    assert written == touched
-
-
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1], [1, 2, 0, 1, 0]])
 def test_stored_tables_do_not_depend_on_delivery_order(spark, work, order):
+    """Every delivery is followed by a restart from the checkpoint."""
     # Made-up writes: k1 is deleted last, k2 has its last write earlier in time than the one before.
     writes = [("k1", b"a", 10, 1), ("k1", None, 20, 4), ("k2", b"b", 30, 2), ("k2", b"c", 25, 3), ("k3", b"d", 5, 5)]
     parts = [[writes[0], writes[2]], [writes[1], writes[4]], [writes[3]]]
     # Made-up contacts stamped with one time, so partition and offset decide.
     records = [("ann\t111\t1", 0, 7), ("ann\t222\t1", 1, 2), ("ann\tx#1\t0", 0, 8)]
-    store = BucketedTable(spark, os.path.join(work, "kv"), "key STRING, value BINARY, written_ms BIGINT, seq BIGINT", ["key"], buckets=2)
-    book = BucketedTable(spark, os.path.join(work, "book"), ct.CONTACT_ENTRY, ["name"], buckets=2)
+    store, book = os.path.join(work, "kv"), os.path.join(work, "book")
     for batch, part in enumerate(order):
-        store.merge(batch, spark.createDataFrame(parts[part], schemas.KV_WRITE), lambda old, new: kv.merge_writes(old, new))
         value, partition, offset = records[part]
-        message = spark.createDataFrame([(None, value, "contact_info", partition, offset, dt.datetime(2026, 3, 2))], schemas.MESSAGE)
-        book.merge(batch, ct.contact_entries(message),
-                   lambda old, new: new if old is None else ct.merge_contact_entries(old.unionByName(new)))
-    live = {(r["key"], bytes(r["value"])) for r in kv.live_entries(store.read_latest(), 30).collect()}
+        message = [(None, value, "contact_info", partition, offset, dt.datetime(2026, 3, 2))]
+        for name, rows, schema in (("writes", parts[part], schemas.KV_WRITE), ("messages", message, schemas.MESSAGE)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(work, name, f"d{batch}"))
+        stream = spark.readStream.schema(schemas.KV_WRITE).parquet(os.path.join(work, "writes", "*"))
+        _run(jobs.kv_store_stream(stream, store, os.path.join(work, "ckpt-kv"), available_now=True))
+        stream = spark.readStream.schema(schemas.MESSAGE).parquet(os.path.join(work, "messages", "*"))
+        _run(jobs.contact_book_stream(stream, book, os.path.join(work, "ckpt-book"), available_now=True))
+    live = {(r["key"], bytes(r["value"])) for r in jobs.stored_entries(spark.read.parquet(store), 30).collect()}
     assert live == {("k2", b"c"), ("k3", b"d")}
-    assert [(r["phone"], r["address"]) for r in ct.contact_table(book.read_latest()).collect()] == [("222", "x#1")]
+    assert [(r["phone"], r["address"]) for r in jobs.stored_contact_book(spark.read.parquet(book)).collect()] == [("222", "x#1")]
 
 
 def test_replay_completes_a_half_written_folder(spark, work):
@@ -431,17 +395,3 @@ def test_replay_completes_a_half_written_folder(spark, work):
         write_text_batches(lines, text, 4)
         assert sorted(spark.read.parquet(typed).select("word", "n").collect()) == sorted(rows.collect())
         assert sorted(spark.read.option("lineSep", "\n").text(text).select("value").collect()) == sorted(lines.collect())
-
-
-def test_replay_completes_missing_buckets(spark, work):
-    table = BucketedTable(spark, os.path.join(work, "t"), "k STRING, v BIGINT", ["k"], buckets=8)
-
-    def combine(old, new):
-        both = new if old is None else old.unionByName(new)
-        return both.groupBy("k").agg(F.sum("v").alias("v"))
-
-    keys = spark.createDataFrame([(f"k{i}", i) for i in range(20)], "k string, v long")
-    table.merge(0, keys, combine)
-    table.merge(1, keys.where(table.bucket_of() < 3), combine)  # stands for a job that stopped after three buckets
-    table.merge(1, keys, combine)
-    assert {r["k"]: r["v"] for r in table.read_latest().collect()} == {f"k{i}": 2 * i for i in range(20)}
