@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import gc
 import json
+import re
 import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +51,13 @@ WORD = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|{LETTERS}+|{DIGIT}|[^{SPACE
 REMEMBERED = 400_000
 #: Lower case is taken letter by letter, so a capital sigma never becomes the form for word ends.
 CAPITAL_SIGMA, SIGMA = chr(0x3A3), chr(0x3C3)
+#: Lower-case forms of capitals from Unicode 16 and 17, which Python may not know yet.
+NEW_LETTERS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+    **{capital: capital + 0x20 for capital in range(0x10D50, 0x10D66)},
+    **{capital: capital + 0x1B for capital in range(0x16EA0, 0x16EB9)},
+}
+NEW_CAPITALS = re.compile("[" + "".join(map(chr, NEW_LETTERS)) + "]")
 #: Stands for the word end behind the last byte of a word.
 END = "\n"
 
@@ -105,9 +114,9 @@ class Vocabulary:
         content = json.loads(tokenizer_json)
         model = content["model"]
         suffix = model["end_of_word_suffix"]
-        self.names = {i: name for name, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.names.update({i: name for name, i in self.special.items()})
+        names = {i: name for name, i in [*model["vocab"].items(), *self.special.items()]}
+        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.letters = str.maketrans({chr(b): letter for b, letter in enumerate(byte_letters())})
 
@@ -187,6 +196,8 @@ class Vocabulary:
     def _encode_words(self, text: str) -> bytes:
         """Ids of a text without special tokens, found word by word."""
         text = unicodedata.normalize("NFC", text).replace(CAPITAL_SIGMA, SIGMA).lower()
+        if NEW_CAPITALS.search(text):
+            text = text.translate(NEW_LETTERS)
         return b"".join([np.array(self.encode_word(word), "<u4").tobytes() for word in WORD.findall(text)])
 
     def _encode_plain(self, text: str) -> bytes:
@@ -219,9 +230,13 @@ class Vocabulary:
                 out.append(self._encode_plain(piece))
         return b"".join(out)
 
-    def decode(self, ids: bytes | None) -> str:
-        """Token names joined by spaces, special tokens included, as a file without a decoder asks for."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """Token names of each list of ids joined by spaces, special tokens included, as a file without a decoder asks for."""
+        lists = packed.fill_null(b"").cast(pa.large_binary())
+        ids = np.frombuffer(b"".join(lists.to_pylist()), "<u4")
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(lists).to_numpy() // 4)])
+        names = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), self.names.take(pa.array(ids)))
+        return pc.binary_join(names, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
 _loaded: dict[str, Vocabulary] = {}
@@ -262,8 +277,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", text: str
 
     def run(batch: pa.RecordBatch) -> dict:
         decoder = load_vocabulary(tokenizer_file)
-        texts = [decoder.decode(x) for x in batch.column(ids).to_pylist()]
-        return {c: batch.column(c) for c in others} | {text: pa.array(texts, pa.string())}
+        return {c: batch.column(c) for c in others} | {text: decoder.decode(batch.column(ids))}
 
     source = encoded.select(*others)
     return map_texts(source, run, _with(source, text, StringType()), ids)

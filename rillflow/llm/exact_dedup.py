@@ -140,13 +140,15 @@ def assign_groups(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies: of equal texts, the row with the largest ``doc_id`` stays.
 
-    If no row of a text has an id, one of them stays.
+    If that id has several rows, or no row of a text has an id, one of them stays.
     """
     groups = text_groups(docs)
-    kept = docs.join(groups.select(F.col("keep_id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
-    nameless = docs.where("doc_id IS NULL")
-    if nameless.isEmpty():
-        return kept
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_repeated"))
+    if repeated.isEmpty():
+        return docs.join(groups.select(F.col("keep_id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
     checksum = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("_checksum")
-    single = nameless.select("*", checksum).dropDuplicates(["_checksum"])
-    return kept.unionByName(single.join(groups.where("keep_id IS NULL").select(checksum), "_checksum", "left_semi").select(docs.columns))
+    kept = groups.select(checksum, F.col("keep_id").alias("_keep"))
+    of_text = docs.select("*", checksum).join(kept, "_checksum").where(F.col("doc_id").eqNullSafe(F.col("_keep")))
+    several = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    single = of_text.join(repeated, several, "left_anti")
+    return single.unionByName(of_text.join(repeated, several, "left_semi").dropDuplicates(["_checksum"])).select(docs.columns)

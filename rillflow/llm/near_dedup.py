@@ -10,11 +10,10 @@ one draw per shingle.
 
 Texts that agree in a band of registers are candidates.  In each bucket, members
 are compared with one leader by the exact Jaccard similarity of their shingle sets,
-not with each other.  Those that neither it nor a common third text links to it form a
-smaller bucket with a new leader, until a round finds no further link.  Linked texts and their links' links
-are one class.  At the end, texts that share a bucket but not a class are compared with
-each other, so no bucket loses a link.  In buckets of more than ``FULL_BUCKET`` texts only
-those pairs are compared that share one of their rarest shingles, as all similar pairs do.
+not with each other; that settles most groups of copies in one pass.  Texts that then still share a
+bucket with one of another group are compared with all texts that have one of their rarest
+shingles, as every similar pair does, so no link is lost and no bucket is searched in full.
+Linked texts and their links' links are one class.
 
 Texts with equal words are copies of one text and compared once; texts without
 words are copies of each other.  A text of fewer than five words has one shingle,
@@ -24,8 +23,6 @@ null id goes by a number made from its text, above usual ids, so others lead its
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -43,8 +40,6 @@ SIMILARITY = 0.8
 #: Registers of a signature, and registers in each band: texts at the least similarity share no band once in 20,000 pairs.
 REGISTERS = 128
 BAND = 5
-#: Texts of a bucket up to which all that are still apart are compared in the end; larger ones are first searched by rare shingles.
-FULL_BUCKET = 50
 
 
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -106,10 +101,10 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 
 def _packed_shingles(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with its sorted distinct shingles, four bytes each."""
+    """``doc_id`` with its sorted distinct shingles, eight bytes each."""
 
     def run(batch: pa.RecordBatch) -> dict:
-        packed = [np.unique((shingles(x)[0] >> np.uint64(32)).astype(np.uint32)).tobytes() for x in batch.column("text").to_pylist()]
+        packed = [shingles(x)[0].tobytes() for x in batch.column("text").to_pylist()]
         return {"doc_id": batch.column("doc_id"), "shingles": pa.array(packed, pa.binary())}
 
     return map_texts(docs, run, "doc_id long, shingles binary")
@@ -122,7 +117,7 @@ def _similar(pairs: DataFrame, packed: DataFrame, similarity: float) -> DataFram
     def run(batch: pa.RecordBatch) -> dict:
         close = []
         for own, other in zip(batch.column("own").to_pylist(), batch.column("other").to_pylist()):
-            a, b = np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32)
+            a, b = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
             if min(len(a), len(b)) < similarity * max(len(a), len(b)):
                 close.append(False)
                 continue
@@ -134,39 +129,18 @@ def _similar(pairs: DataFrame, packed: DataFrame, similarity: float) -> DataFram
     return map_texts(sides.select("doc", "leader", "own", "other"), run, "doc long, leader long", "own")
 
 
-def _unsettled(led: DataFrame, found: DataFrame, first_round: bool) -> DataFrame:
-    """The members of each bucket that this round did not bring together with its leader, one for each group they joined.
-
-    A text's group goes by the smallest leader that it, or that leader, was linked to.
-    As the rest may resemble a text that the leader was linked to, one of these stays
-    with them after the first round, another one in each bucket.
-    """
+def _groups(found: DataFrame) -> DataFrame:
+    """For each text with a link the smallest leader that it, or that leader, was linked to: ``doc`` and ``group``."""
     groups = found.groupBy("doc").agg(F.min("leader").alias("group"))
     above = groups.select(F.col("doc").alias("group"), F.col("group").alias("above"))
-    groups = groups.join(above, "group", "left").select("doc", F.coalesce("above", "group").alias("group"))
-    of_leader = groups.select(F.col("doc").alias("leader"), F.col("group").alias("leader_group"))
-    apart = led.join(found, ["doc", "leader"], "left_anti").join(groups, "doc", "left").join(of_leader, "leader", "left")
-    group = F.coalesce("group", "doc")
-    rest = apart.where(group != F.coalesce("leader_group", "leader")).groupBy("bucket", group.alias("group")).agg(
-        F.min("doc").alias("doc")).select("doc", "bucket")
-    if not first_round:
-        return rest
-    linked = led.join(found, ["doc", "leader"], "left_semi").groupBy("bucket").agg(
-        F.max_by("doc", F.xxhash64("doc", "bucket")).alias("doc"))
-    return rest.unionByName(linked.join(rest.select("bucket").distinct(), "bucket", "left_semi"))
-
-
-def _between_classes(buckets: DataFrame, labels: DataFrame, packed: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``doc``, ``leader``) of texts that share a bucket, but not a class, and may be similar."""
-    placed = buckets.join(labels.withColumnRenamed("vertex", "doc"), "doc", "left").select(
-        "bucket", "doc", F.coalesce("label", "doc").alias("class"))
-    mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where(
-        "low < high").select("bucket", "n")
-    one = placed.join(mixed.where(F.col("n") <= FULL_BUCKET), "bucket")
-    other = one.select("bucket", F.col("doc").alias("leader"), F.col("class").alias("leader_class"))
-    small = one.join(other, "bucket").where("doc > leader AND class != leader_class").select("doc", "leader")
-    crowded = placed.join(mixed.where(F.col("n") > FULL_BUCKET), "bucket").select("doc", "class").distinct()
-    return small.unionByName(_by_rare_shingles(crowded, packed, similarity)).distinct()
+    return groups.join(above, "group", "left").select("doc", F.coalesce("above", "group").alias("group"))
+
+
+def _apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts that share a bucket with one of another group: ``doc`` and ``class``, their group."""
+    placed = buckets.join(groups, "doc", "left").select("bucket", "doc", F.coalesce("group", "doc").alias("class"))
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
+    return join_small(placed, mixed, "bucket").select("doc", "class").distinct()
 
 
 def _by_rare_shingles(texts: DataFrame, packed: DataFrame, similarity: float) -> DataFrame:
@@ -180,11 +154,11 @@ def _by_rare_shingles(texts: DataFrame, packed: DataFrame, similarity: float) ->
     """
 
     def unpack(batch: pa.RecordBatch) -> dict:
-        lists = [np.frombuffer(x, np.int32) for x in batch.column("shingles").to_pylist()]
-        return {"doc": batch.column("doc"), "class": batch.column("class"), "shingles": pa.array(lists, pa.list_(pa.int32()))}
+        lists = [np.frombuffer(x, np.int64) for x in batch.column("shingles").to_pylist()]
+        return {"doc": batch.column("doc"), "class": batch.column("class"), "shingles": pa.array(lists, pa.list_(pa.int64()))}
 
     held = map_texts(texts.join(packed.withColumnRenamed("doc_id", "doc"), "doc").select("doc", "class", "shingles"), unpack,
-                     "doc long, class long, shingles array<int>", "shingles")
+                     "doc long, class long, shingles array<long>", "shingles")
     listed = held.select("doc", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = listed.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high")).where("texts > 1")
     # Shingles of one text only come first; they take places in the list but join nothing.
@@ -225,39 +199,28 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     signed = stored(_signed(docs), "signatures")
     texts = signed.groupBy("copy").agg(F.min(F.struct("doc_id", "bands")).alias("one")).select("copy", "one.doc_id", "one.bands")
     listed = texts.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("bucket"))
-    shared = listed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    all_buckets = buckets = stored(listed.join(shared, "bucket"), "buckets")
+    leaders = listed.groupBy("bucket").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = stored(join_small(listed, leaders, "bucket"), "buckets")
 
     candidates = buckets.select(F.col("doc").alias("doc_id")).distinct()
     chosen = join_small(docs.select("doc_id", "text"), candidates, "doc_id")
     packed = stored(_packed_shingles(chosen.dropDuplicates(["doc_id"])), "shingles")
 
-    links: list[DataFrame] = []
-    while True:
-        leaders = buckets.groupBy("bucket").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-        led = buckets.join(leaders, "bucket").where("doc != leader")
-        found = stored(_similar(led.select("doc", "leader").distinct(), packed, similarity), "links")
-        if found.isEmpty():
-            break
-        links.append(found)
-        buckets = stored(_unsettled(led, found, len(links) == 1), "buckets")
-
-    labels = spark.createDataFrame([], "vertex long, label long")
-    if links:
-        labels = stored(components_of_links(reduce(DataFrame.unionByName, links), "doc", "leader"), "labels")
-    missed = stored(_similar(_between_classes(all_buckets, labels, packed, similarity), packed, similarity), "links")
-    if not missed.isEmpty():
-        labels = components_of_links(reduce(DataFrame.unionByName, [*links, missed]), "doc", "leader")
+    found = stored(_similar(buckets.where("doc != leader").select("doc", "leader").distinct(), packed, similarity), "links")
+    apart = stored(_apart(buckets.select("bucket", "doc"), _groups(found)), "apart")
+    missed = stored(_similar(_by_rare_shingles(apart, packed, similarity), packed, similarity), "links")
+    labels = stored(components_of_links(found.unionByName(missed), "doc", "leader"), "labels")
     texts = texts.join(labels, F.col("doc_id") == F.col("vertex"), "left").select("copy", F.coalesce("label", "doc_id").alias("class_id"))
     return signed.select("doc_id", "nameless", "copy").join(texts, "copy").select("doc_id", "nameless", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each class: that with the smallest ``doc_id``."""
+    """One document of each class: that with the smallest ``doc_id``, and one of its rows if it has several."""
     classes = _classes(docs.select(_number().alias("doc_id"), "text", F.col("doc_id").isNull().alias("nameless")), similarity)
-    leading = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_number")).distinct()
-    kept = docs.withColumn("_number", _number()).join(leading, "_number", "left_semi")
-    if docs.where("doc_id IS NULL").isEmpty():
-        return kept.select(docs.columns)
-    single = kept.where("doc_id IS NULL").dropDuplicates(["_number"])
-    return kept.where("doc_id IS NOT NULL").unionByName(single).select(docs.columns)
+    leading = classes.where("doc_id = class_id").groupBy(F.col("doc_id").alias("_number")).agg(F.count("*").alias("n"))
+    numbered = docs.withColumn("_number", _number())
+    repeated = leading.where("n > 1").select("_number")
+    kept = numbered.join(leading.where("n = 1").select("_number"), "_number", "left_semi")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(numbered.join(repeated, "_number", "left_semi").dropDuplicates(["_number"]))
+    return kept.select(docs.columns)

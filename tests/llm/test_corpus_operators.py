@@ -50,6 +50,23 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert row.decoded == other.decode(ids, skip_special_tokens=False)
 
 
+def test_single_letters_are_encoded_like_the_tokenizers_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    other, own = tokenizers.Tokenizer.from_file(path), bpe.load_vocabulary(path)
+    letters = [chr(i) for i in range(1, 0x30000) if not 0xD800 <= i < 0xE000]
+    ids = [e.ids for e in other.encode_batch(letters, add_special_tokens=False)]
+    assert [c for c, i in zip(letters, ids) if np.frombuffer(own.encode(c), "<u4").tolist() != i] == []
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, near_dedup.drop_near_duplicates])
+def test_repeated_rows_leave_one(spark, drop):
+    rows = [(5, SENTENCE), (5, SENTENCE), (6, "another text"), (6, "another text"), (7, None), (None, "nameless"), (None, "nameless"), (8, "alone")]
+    assert sorted((r.doc_id or 0) for r in drop(docs(spark, rows)).collect()) == [0, 5, 6, 7, 8]
+
+
 def test_quality_counts():
     text = "a b c d e\na b c d e\n x\n\n x"
     assert quality.counts_of(text) == (12, 12, 0, 2, 10)
