@@ -43,9 +43,9 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as packed token ids, in the same order.
 
     Files are not read in the order in which they were written, so the documents are
-    sorted again, and keep the columns in ``ORDER`` for later readers.
+    sorted again before they are encoded, and keep the columns in ``ORDER`` for later readers.
     """
-    return bpe.encode(docs.select("source", *ORDER, "text"), tokenizer_file()).orderBy(*ORDER)
+    return bpe.encode(docs.select("source", *ORDER, "text").orderBy(*ORDER), tokenizer_file())
 
 
 STAGES = [
