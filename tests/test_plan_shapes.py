@@ -64,6 +64,9 @@ def test_message_bodies_are_not_shuffled(spark, sf001, job):
     assert not any(re.search(r"\bvalue#", part) for part in exchanges)
 
 
-def test_dictionary_is_broadcast_after_measuring(spark, sf001):
-    plan = _plan(comments.comment_word_frequency(spark, sf001))
-    assert "BroadcastHashJoin" in plan
+@pytest.mark.parametrize("job", [comments.comment_word_frequency, comments.word_users, comments.user_word_counts])
+def test_comments_are_read_once_for_all_words(spark, sf001, job):
+    """No join with the dictionary and no row per character: one pass over each comment."""
+    plan = _plan(job(spark, sf001))
+    assert "MapInArrow" in plan
+    assert "Join" not in plan and "Generate" not in plan
