@@ -6,8 +6,8 @@ logistic layer turns these maxima into a score.  As the maximum looks at every
 place of the text, one passage is enough, wherever it stands.
 
 The model is trained with numpy on a bounded sample of labelled rows
-(``SAMPLE_ROWS`` documents, at most ``SAMPLE_WORDS`` words of each, cut at random
-places); it then scores every whole text.  Rows set aside by ``held_out`` are never
+(``SAMPLE_ROWS`` documents with ``SAMPLE_WORDS`` words in total, each a whole text); it then
+scores every whole text.  Rows set aside by ``held_out`` are never
 learned from.  Language is no input of the score: it only chooses the threshold
 above which a pipeline rejects a document, calibrated on the labelled sample.
 
@@ -18,7 +18,6 @@ one kind only, there is nothing to learn and all scores are 0.
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,14 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.window import Window
 
 from rillflow.llm.batches import hashes, map_texts, words
 
-#: Labelled documents that the model is fitted on at most, and words of each that one pass uses.
+#: Labelled documents that the model is fitted on at most, and words that they may hold together.
 SAMPLE_ROWS = 8_000
-SAMPLE_WORDS = 400
-#: Words of each sampled document that are kept at all, cut from a place that depends on its words.
-LONGEST_SAMPLE = 4_000
+SAMPLE_WORDS = 6_000_000
 BUCKETS = 1 << 17
 #: Lengths in bytes of the beginnings that count besides the whole word.
 STEMS = (4, 6)
@@ -121,18 +119,19 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
         order = rng.permutation(len(texts))
         for at in range(0, len(order), size):
             chosen = order[at:at + size]
-            rows = np.zeros((len(chosen), SAMPLE_WORDS + reach, FORMS), np.int32)
-            for i, j in enumerate(chosen):
-                start = rng.integers(0, max(1, len(texts[j]) - SAMPLE_WORDS + 1))
-                piece = texts[j][start:start + SAMPLE_WORDS]
-                rows[i, :len(piece)] = piece
-            seen = sum(model.vectors[rows[..., form]] for form in range(FORMS))
-            wide = np.concatenate([seen[:, k:k + SAMPLE_WORDS] for k in range(max(WIDTHS))], 2)
+            # The texts follow each other, parted by as many empty rows as a filter reaches ahead.
+            lengths = np.array([len(texts[j]) for j in chosen])
+            starts = np.cumsum(lengths + reach) - lengths - reach
+            rows = np.zeros((int((lengths + reach).sum()) + reach, FORMS), np.int32)
+            for j, start in zip(chosen, starts):
+                rows[start:start + len(texts[j])] = texts[j]
+            seen = sum(model.vectors[rows[:, form]] for form in range(FORMS))
+            wide = np.concatenate([seen[k:len(seen) - reach + k] for k in range(max(WIDTHS))], 1)
             pooled, places = [], []
             for i, width in enumerate(WIDTHS):
-                answers = wide[:, :, :width * SIZE] @ model.filters[i] + model.offsets[i]
-                places.append(answers.argmax(1))
-                pooled.append(np.take_along_axis(answers, places[-1][:, None], 1)[:, 0])
+                answers = wide[:, :width * SIZE] @ model.filters[i] + model.offsets[i]
+                places.append(np.stack([a + answers[a:a + max(1, n)].argmax(0) for a, n in zip(starts, lengths)]))
+                pooled.append(np.take_along_axis(answers, places[-1], 0))
             features = np.maximum(np.concatenate(pooled, 1), 0)
             guess = 1 / (1 + np.exp(-np.clip(features @ model.weights + bias[0], -30, 30)))
             error = ((guess - labels[chosen]) * importance[chosen] / len(chosen)).astype(np.float32)
@@ -143,16 +142,15 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
             back = error[:, None] * model.weights * (features > 0)
             touched: list[np.ndarray] = []
             changes: list[np.ndarray] = []
-            lines = np.arange(len(chosen))[:, None]
             for i, width in enumerate(WIDTHS):
                 slope = back[:, i * FILTERS:(i + 1) * FILTERS]
-                inputs = wide[lines, places[i], :width * SIZE]
+                inputs = wide[places[i], :width * SIZE]
                 slopes[i][:] = np.einsum("bfi,bf->if", inputs, slope)
                 slopes[len(WIDTHS) + i][:] = slope.sum(0)
                 for k in range(width):
                     change = (slope[:, :, None] * model.filters[i][k * SIZE:(k + 1) * SIZE].T[None]).reshape(-1, SIZE)
                     for form in range(FORMS):
-                        touched.append(rows[lines, places[i] + k, form].ravel())
+                        touched.append(rows[places[i] + k, form].ravel())
                         changes.append(change)
             which, group = np.unique(np.concatenate(touched), return_inverse=True)
             summed = np.zeros((len(which), SIZE), np.float32)
@@ -205,12 +203,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Learn from the labelled sample; a fifth of it is left out of training and calibrates the thresholds."""
     def hashed(batch: pa.RecordBatch) -> dict:
         found = [buckets(x) for x in batch.column("text").to_pylist()]
-        starts = [zlib.crc32(x.tobytes()) % max(1, len(x) - LONGEST_SAMPLE + 1) for x in found]
-        packed = [x[start:start + LONGEST_SAMPLE].tobytes() for x, start in zip(found, starts)]
-        return {"lang": batch.column("lang"), "toxic": batch.column("toxic"), "words": pa.array(packed, pa.binary())}
-
-    sample = labelled_sample(docs, labels).select("doc_id", "lang", "toxic", "text")
-    rows = sorted(map(tuple, map_texts(sample, hashed, "lang string, toxic int, words binary").collect()), key=lambda r: (r[1], bytes(r[2]), r[0] or ""))
+        return {"doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "toxic": batch.column("toxic"),
+                "words": pa.array([x.tobytes() for x in found], pa.binary())}
+
+    sample = map_texts(labelled_sample(docs, labels).select(F.col("doc_id").cast("long"), "lang", "toxic", "text"), hashed,
+                       "doc_id long, lang string, toxic int, words binary")
+    so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "words").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = sample.withColumn("bytes", F.sum(F.length("words")).over(so_far)).where(F.col("bytes") <= SAMPLE_WORDS * FORMS * 4 // 2)
+    rows = sorted(map(tuple, within.select("lang", "toxic", "words").collect()), key=lambda r: (r[1], bytes(r[2]), r[0] or ""))
     texts = [np.frombuffer(r[2], np.int32).reshape(-1, FORMS) for r in rows]
     known = np.array([r[1] for r in rows], np.float32)
     if not len(known) or known.min() == known.max():
