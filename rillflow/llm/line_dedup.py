@@ -3,12 +3,14 @@
 Every three consecutive lines of a document form a window, and windows overlap.
 A window found more than once in all documents is kept at its first place, by
 (document, line), and all lines of its later places are removed, so a repeated
-passage of any length from three lines goes as one piece.
+passage of any length from three lines goes as one piece.  Where a later place of a
+window overlaps its first one, as in a line repeated many times, the lines of the first stay.
 
-Lines end at a line feed and are compared as they are.  A window of three blank
+Lines end at a line feed and are compared as they are, but all blank ones are equal.  A window of three blank
 lines is not a passage.  Texts of fewer than three lines have no window and stay
 as they are, as do null texts.  Copies under one ``doc_id`` are told apart by
-neither place, so they keep or lose the same lines.
+neither place, so they keep or lose the same lines.  A text with a null id comes before
+all others and stays as it is.  Other columns may have any name.
 """
 
 from __future__ import annotations
@@ -39,24 +41,27 @@ def windows(docs: DataFrame) -> DataFrame:
 
 
 def later_places(docs: DataFrame) -> DataFrame:
-    """The windows that repeat an earlier one, gathered per document: ``doc_id`` and sorted ``starts``."""
+    """The lines covered by windows that repeat an earlier one: ``doc`` and its sorted ``covered`` lines."""
     found = windows(docs)
     first = found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = found.join(first, ["a", "b"]).where(F.struct("doc_id", "line") != F.col("first"))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("starts"))
+    later = found.where(F.col("doc_id").isNotNull()).join(first, ["a", "b"]).where(F.struct("doc_id", "line") != F.col("first"))
+    own = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.line") + WINDOW).otherwise(0)
+    runs = later.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_set(F.struct(F.greatest("line", own).alias("start"), (F.col("line") + WINDOW - 1).alias("end"))).alias("runs"))
+    lines = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["end"])))
+    return runs.select("doc", F.array_sort(F.array_distinct(lines)).alias("covered"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with ``text`` free of repeated passages, and ``n_removed_lines``."""
     columns = [c for c in docs.columns if c != "n_removed_lines"]
-    marked = docs.select(columns).join(later_places(docs).withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
-    # Covered lines of overlapping windows merge; what lies between two covered runs is kept.
-    edges = F.concat(F.array(F.lit(-WINDOW)), F.col("starts"))
-    ends = F.concat(F.col("starts"), F.array(F.size("_lines")))
-    gaps = F.filter(F.zip_with(edges, ends, lambda a, b: F.struct((a + WINDOW).alias("start"), (b - a - WINDOW).alias("length"))),
-                    lambda gap: gap["length"] > 0)
-    kept = F.flatten(F.transform(gaps, lambda gap: F.slice("_lines", gap["start"] + 1, gap["length"])))
-    cut = marked.withColumn("_lines", F.when(F.col("starts").isNotNull(), _lines())).withColumn("_kept", kept)
-    text = F.when(F.col("starts").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
-    removed = F.when(F.col("starts").isNull(), F.lit(0)).otherwise(F.size("_lines") - F.size("_kept"))
-    return cut.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns], removed.cast("long").alias("n_removed_lines"))
+    packed = docs.select(F.struct(*columns).alias("row"), "doc_id", "text")
+    marked = packed.join(later_places(docs), F.col("doc_id") == F.col("doc"), "left")
+    # What lies between two covered lines is kept.
+    edges = F.concat(F.array(F.lit(-1)), F.col("covered"))
+    ends = F.concat(F.col("covered"), F.array(F.size("lines")))
+    gaps = F.filter(F.zip_with(edges, ends, lambda a, b: F.struct((a + 1).alias("start"), (b - a - 1).alias("length"))), lambda gap: gap["length"] > 0)
+    kept = F.flatten(F.transform(gaps, lambda gap: F.slice("lines", gap["start"] + 1, gap["length"])))
+    cut = marked.withColumn("lines", F.when(F.col("covered").isNotNull(), _lines())).withColumn("kept", kept)
+    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n"))
+    removed = F.when(F.col("covered").isNull(), F.lit(0)).otherwise(F.size("covered"))
+    return cut.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns], removed.cast("long").alias("n_removed_lines"))
