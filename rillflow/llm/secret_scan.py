@@ -10,7 +10,9 @@ pieces with a candidate that somebody marked as a secret or as a false alarm.
 The labelled findings also supply the dictionary, the character statistics and the
 weight of neighbouring words, so nothing of the model depends on fixed lists.  At most
 ``MOST_FINDINGS`` of them are used.  Whole texts are scanned; null and empty ones hold
-no candidate.  A candidate that occurs twice is reported at both places.
+no candidate.  A candidate that occurs twice is reported at both places.  Without findings
+of both kinds there is nothing to tell apart: every candidate then gets the share of
+secrets among the findings as its probability, or 0.5 if there are none.
 """
 
 from __future__ import annotations
@@ -112,7 +114,8 @@ class Language:
 @dataclass
 class Scanner:
     language: Language
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
+    share: float = 0.5
 
 
 def fit(findings: DataFrame, trees: int = 40) -> Scanner:
@@ -120,6 +123,8 @@ def fit(findings: DataFrame, trees: int = 40) -> Scanner:
     known = findings.where("secret in (0, 1) and text is not null").select("text", "start", "length", F.col("secret").cast("int"))
     rows = [tuple(r) for r in known.orderBy(F.xxhash64("text", "start"), "text", "start").limit(MOST_FINDINGS).collect()]
     language = Language.learn(rows)
+    if len({y for *_, y in rows}) < 2:
+        return Scanner(language, None, float(rows[0][3]) if rows else 0.5)
     spark = findings.sparkSession
     table = spark.createDataFrame([(language.features(t, s, t[s:s + n]), float(y)) for t, s, n, y in rows], "values array<double>, label double")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=3).fit(table.select(array_to_vector("values").alias("features"), "label"))
@@ -141,6 +146,9 @@ def scan(docs: DataFrame, scanner: Scanner) -> DataFrame:
                                                   "candidate": pa.array(found), "values": pa.array(values, pa.list_(pa.float64()))})
 
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, start long, candidate string, values array<double>")
-    judged = scanner.forest.transform(found.withColumn("features", array_to_vector("values")))
-    probability = vector_to_array("probability")[1]
+    if scanner.forest is None:
+        judged, probability = found, F.lit(scanner.share)
+    else:
+        judged = scanner.forest.transform(found.withColumn("features", array_to_vector("values")))
+        probability = vector_to_array("probability")[1]
     return judged.select("doc_id", "start", "candidate", probability.alias("probability"), (probability >= 0.5).alias("is_secret"))
