@@ -21,6 +21,7 @@ import gc
 import json
 import re
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +108,22 @@ class Automaton:
         return self.next[state].get(letter, 0)
 
 
+class Remembered(dict):
+    """Packed ids of short strings, found once by ``encode`` while memory lasts."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode(text)
+        if len(text) < 100:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class Vocabulary:
     """Token ids of a vocabulary file, with the encoder of single words."""
 
@@ -141,7 +158,9 @@ class Vocabulary:
                 self.length[i] = len(key)
                 self.automaton.add(key, i)
         self.automaton.link()
-        self.known: dict[str, bytes] = {}
+        # Pieces between white space, and the words in them: many pieces differ only in case or punctuation.
+        self.pieces = Remembered(self._encode_words)
+        self.words = Remembered(lambda word: np.array(self.encode_word(word), "<u4").tobytes())
 
     def _stands_alone(self, token: int) -> bool:
         """Whether encoding the token's own text gives the token."""
@@ -198,23 +217,13 @@ class Vocabulary:
         text = unicodedata.normalize("NFC", text).replace(CAPITAL_SIGMA, SIGMA).lower()
         if NEW_CAPITALS.search(text):
             text = text.translate(NEW_LETTERS)
-        return b"".join([np.array(self.encode_word(word), "<u4").tobytes() for word in WORD.findall(text)])
+        return b"".join(map(self.words.__getitem__, WORD.findall(text)))
 
     def _encode_plain(self, text: str) -> bytes:
         """The same for long texts: what stands between white space is encoded once and remembered."""
         if SEPARATORS.search(text):
             return self._encode_words(text)
-        known, out = self.known, []
-        for piece in text.split():
-            ids = known.get(piece)
-            if ids is None:
-                ids = self._encode_words(piece)
-                if len(piece) < 100:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.pieces.__getitem__, text.split()))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
