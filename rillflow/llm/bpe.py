@@ -17,6 +17,7 @@ Null and empty texts have no tokens.  Texts of any length are encoded whole.
 
 from __future__ import annotations
 
+import functools
 import gc
 import json
 import re
@@ -48,8 +49,8 @@ NEWER = """
 UNASSIGNED = "".join("-".join(chr(int(code, 16)) for code in span.split("-")) for span in NEWER.split())
 LETTERS, DIGIT = (rf"[\p{{{kind}}}--[{UNASSIGNED}]]" for kind in "LN")
 WORD = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|{LETTERS}+|{DIGIT}|[^{SPACE}{LETTERS}{DIGIT}]+")
-#: Words kept with their ids in each task; the memory is emptied when full, which changes no result.
-REMEMBERED = 400_000
+#: Pieces, words and pairs of tokens that each task remembers; a memory is emptied when full, which changes no result.
+REMEMBERED = 250_000
 #: Lower case is taken letter by letter, so a capital sigma never becomes the form for word ends.
 CAPITAL_SIGMA, SIGMA = chr(0x3A3), chr(0x3C3)
 #: Lower-case forms of capitals from Unicode 16 and 17, which Python may not know yet.
@@ -132,8 +133,6 @@ class Vocabulary:
         model = content["model"]
         suffix = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        names = {i: name for name, i in [*model["vocab"].items(), *self.special.items()]}
-        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.letters = str.maketrans({chr(b): letter for b, letter in enumerate(byte_letters())})
 
@@ -239,13 +238,23 @@ class Vocabulary:
                 out.append(self._encode_plain(piece))
         return b"".join(out)
 
-    def decode(self, packed: pa.Array) -> pa.Array:
-        """Token names of each list of ids joined by spaces, special tokens included, as a file without a decoder asks for."""
-        lists = packed.fill_null(b"").cast(pa.large_binary())
-        ids = np.frombuffer(b"".join(lists.to_pylist()), "<u4")
-        ends = np.concatenate([[0], np.cumsum(pc.binary_length(lists).to_numpy() // 4)])
-        names = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), self.names.take(pa.array(ids)))
-        return pc.binary_join(names, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+def decode_ids(packed: pa.Array, names: pa.Array) -> pa.Array:
+    """Token names of each list of ids joined by spaces, special tokens included, as a file without a decoder asks for."""
+    lists = packed.fill_null(b"").cast(pa.large_binary())
+    ids = np.frombuffer(b"".join(lists.to_pylist()), "<u4")
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(lists).to_numpy() // 4)])
+    named = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), names.take(pa.array(ids)))
+    return pc.binary_join(named, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+
+@functools.cache
+def token_names(path: str) -> pa.Array:
+    """The names of a tokenizer file by id: all that decoding needs, in far less memory than the encoder."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    names = {i: name for name, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
+    return pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
 
 
 _loaded: dict[str, Vocabulary] = {}
@@ -285,8 +294,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", text: str
     others = [c for c in encoded.columns if c != text]
 
     def run(batch: pa.RecordBatch) -> dict:
-        decoder = load_vocabulary(tokenizer_file)
-        return {c: batch.column(c) for c in others} | {text: decoder.decode(batch.column(ids))}
+        return {c: batch.column(c) for c in others} | {text: decode_ids(batch.column(ids), token_names(tokenizer_file))}
 
     source = encoded.select(*others)
     return map_texts(source, run, _with(source, text, StringType()), ids)
