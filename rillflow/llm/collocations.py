@@ -5,13 +5,14 @@ by phrase length, over a stored relation that lists where each frequent phrase o
 
 1. *Merge.*  An occurrence of ``k`` words is one of the first ``k - 1`` words followed, one place further in the
    same piece, by one of the last ``k - 1``.  The relation is sorted by place, so neighbours are found in one pass.
-2. *Count.*  Each chunk of texts sends one row for each phrase that it holds, with a count; their sums are the
-   frequencies over all texts.
-3. *Semi-join.*  Each chunk learns which of its phrases are frequent, and only their occurrences go on to the next length.
+2. *Count.*  Each chunk of texts deals its phrases, with their counts, over buckets.  A bucket gets every count of its
+   phrases; their sums are the frequencies over all texts.
+3. *Semi-join.*  The bucket tells each chunk which of its phrases are frequent, and only their occurrences go on to the next length.
 
-A phrase can only be frequent if its parts are, so none is missed.  Phrases go by numbers that a
-join of equal parts gives them, never by hashes, so counts are exact.  A chunk is a few megabytes of
-text; a language or a phrase that makes up a third of all text is spread over all chunks.
+A phrase can only be frequent if its parts are, so none is missed.  Phrases go by the numbers that their
+buckets give them, never by hashes, so counts are exact.  A chunk is a few megabytes of
+text; a language or a phrase that makes up a third of all text is spread over all chunks.  What chunks and buckets
+send each other is packed, a few bytes for each phrase, and the number of buckets grows with the text, so that neither outgrows a task.
 
 Everything is counted for each language; null is the language ``und``.  Null and empty texts have no words.
 Repeated rows count each time.  Other columns play no part.  Without frequent phrases the result is empty.
@@ -19,18 +20,19 @@ Repeated rows count each time.  Other columns play no part.  Without frequent ph
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rillflow.llm.batches import text_runs
+from rillflow.llm.batches import hashes, text_runs
 from rillflow.operators.joins import join_small
 from rillflow.session import scratch_path
 
@@ -49,12 +51,20 @@ _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
 _KIND[list(b".,;:!?\n\v\f\r")] = 2
 
-#: A chunk's relation: which of its phrases stands at each place, whether the next one follows at once, and the phrases with their counts.
-_WORDS = "chunk string, items binary, follows binary, langs array<string>, words array<string>, counts array<long>"
-_PAIRS = "chunk string, items binary, follows binary, firsts array<long>, lasts array<long>, counts array<long>"
+#: Chunks of text for each bucket.
+CHUNKS_OF_BUCKET = 2
+#: Odd multipliers that deal pairs over buckets.
+_SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
+#: Either a chunk's relation (which of its phrases stands at each place, whether the next one follows at once, and its words
+#: by language), or its phrases of one bucket with their counts; ``start`` is the first one's place among all of the chunk.
+_CHUNK = "chunk string, items binary, follows binary, langs array<string>, totals array<long>, bucket int, start int, parts array<binary>, counts binary"
+_CHUNK_TYPES = pa.schema([
+    ("chunk", pa.string()), ("items", pa.binary()), ("follows", pa.binary()), ("langs", pa.list_(pa.string())), ("totals", pa.list_(pa.int64())),
+    ("bucket", pa.int32()), ("start", pa.int32()), ("parts", pa.list_(pa.binary())), ("counts", pa.binary())])
 
-def _occurrences(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+
+def _occurrences(batches: Iterator[pa.RecordBatch], chunk_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """The words of each chunk of texts; a chunk goes by its task and number, also when the task is repeated."""
     part = TaskContext.get().partitionId()
     for number, run in enumerate(text_runs(batches, limit=chunk_bytes)):
@@ -73,44 +83,113 @@ def _occurrences(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterato
         langs = lang.indices.to_numpy(zero_copy_only=False)[text_of_word].astype(np.int64)
         both, items, counts = np.unique(langs * max(1, len(coded.dictionary)) + coded.indices.to_numpy(), return_inverse=True, return_counts=True)
         names, words = np.divmod(both, max(1, len(coded.dictionary)))
-        yield _relation(f"{part}-{number}", places, items, counts, langs=lang.dictionary.take(pa.array(names)),
-                        words=coded.dictionary.take(pa.array(words)).cast(pa.large_string()).cast(pa.string()))
+        # No word holds a line end, so the last one parts the language from the word.
+        keys = pc.binary_join_element_wise(lang.dictionary.cast(pa.large_binary()).take(pa.array(names)), coded.dictionary.take(pa.array(words)),
+                                           pa.scalar(b"\n", pa.large_binary())).to_pylist()
+        bucket = (hashes(keys) % np.uint64(buckets)).astype(np.int64)
+
+        def parts(chosen: np.ndarray) -> list[bytes]:
+            own = [keys[i] for i in chosen.tolist()]
+            return [zstandard.compress(b"".join(own), 1), _packed(np.fromiter(map(len, own), np.int64, len(own)))]
+
+        yield _sent(f"{part}-{number}", places, items, counts, bucket, parts, langs=lang.dictionary.to_pylist(),
+                    totals=np.bincount(langs, minlength=len(lang.dictionary)).tolist())
 
 
-def _relation(chunk: str, places: np.ndarray, items: np.ndarray, counts: np.ndarray, **phrases: pa.Array) -> pa.RecordBatch:
-    """One row with the occurrences of a chunk."""
-    columns = {"chunk": [chunk], "items": [_packed(items)], "follows": [np.packbits(np.diff(places, append=0) == 1).tobytes()]}
-    for name, values in {**phrases, "counts": pa.array(counts, pa.int64())}.items():
-        columns[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    return pa.RecordBatch.from_pydict(columns)
+def _sent(chunk: str, places: np.ndarray, items: np.ndarray, counts: np.ndarray, bucket: np.ndarray, parts: Callable[[np.ndarray], list[bytes]],
+          **words: list) -> pa.RecordBatch:
+    """The relation of a chunk, and its phrases for each bucket; phrases are renumbered so that those of a bucket stand together."""
+    order = np.argsort(bucket, kind="stable")
+    renumbered = np.empty_like(order)
+    renumbered[order] = np.arange(len(order))
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    rows = [{"chunk": chunk, "items": _packed(renumbered[items]), "follows": np.packbits(np.diff(places, append=0) == 1).tobytes(), **words}]
+    for start, own in zip(starts.tolist(), np.split(order, starts[1:])):
+        rows.append({"chunk": chunk, "bucket": int(bucket[own[0]]), "start": start, "parts": parts(own), "counts": _packed(counts[own])})
+    return pa.RecordBatch.from_pylist(rows, _CHUNK_TYPES)
 
 
-def _packed(items: np.ndarray) -> bytes:
+def _packed(numbers: np.ndarray) -> bytes:
     """Small numbers in few bytes: most of their high bytes are zero, and compress well when they stand together."""
-    return zstandard.compress(np.ascontiguousarray(items.astype(np.int32).view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _steps(rising: np.ndarray) -> bytes:
+    """Rising numbers, packed by the steps between them."""
+    return _packed(np.diff(rising, prepend=0))
 
 
-def _merged(relation: pa.Table, frequent: pa.Table) -> pa.Table:
+def _merged(relation: pa.Table, frequent: pa.Table, buckets: int) -> pa.Table:
     """The occurrences one word longer: those of frequent phrases that follow each other."""
     if not len(relation):
-        return pa.schema([("chunk", pa.string()), ("items", pa.binary()), ("follows", pa.binary()), *((n, pa.list_(pa.int64())) for n in (
-            "firsts", "lasts", "counts"))]).empty_table()
+        return _CHUNK_TYPES.empty_table()
     items = _unpacked(relation["items"][0].as_py())
     follows = np.unpackbits(np.frombuffer(relation["follows"][0].as_py(), np.uint8), count=len(items)).astype(bool)
     numbers = np.full(int(items.max(initial=-1)) + 1, -1, np.int64)
-    numbers[frequent["item"].to_numpy()] = frequent["phrase"].to_numpy()
+    for held, phrases in zip(frequent["held"].to_pylist(), frequent["phrases"].to_pylist()):
+        numbers[np.cumsum(_unpacked(held))] = np.cumsum(_unpacked(phrases))
     places = np.cumsum(np.where(follows, 1, 2)) - np.where(follows, 1, 2)
     known = numbers[items] >= 0
-    items, places = items[known].astype(np.int64), places[known]
+    items, places = items[known], places[known]
     at = np.flatnonzero(np.diff(places) == 1)
     both, found, counts = np.unique(items[at] * len(numbers) + items[at + 1], return_inverse=True, return_counts=True)
-    firsts, lasts = np.divmod(both, max(1, len(numbers)))
-    return pa.Table.from_batches([_relation(relation["chunk"][0].as_py(), places[at], found, counts, firsts=pa.array(numbers[firsts]),
-                                            lasts=pa.array(numbers[lasts]))])
+    firsts, lasts = (numbers[side] for side in np.divmod(both, max(1, len(numbers))))
+    # In the order of their numbers, phrases take fewer bytes.
+    order = np.lexsort((lasts, firsts))
+    renumbered = np.empty_like(order)
+    renumbered[order] = np.arange(len(order))
+    firsts, lasts = firsts[order], lasts[order]
+    bucket = (firsts.astype(np.uint64) * _SPREAD[0] + lasts.astype(np.uint64) * _SPREAD[1] >> np.uint64(32)) % np.uint64(buckets)
+    return pa.Table.from_batches([_sent(relation["chunk"][0].as_py(), places[at], renumbered[found], counts[order], bucket.astype(np.int64),
+                                        lambda own: [_steps(firsts[own]), _packed(lasts[own])])])
+
+
+def _same_words(parts: list[list[bytes]]) -> tuple[np.ndarray, Callable[[np.ndarray], dict]]:
+    """Which of the words sent to a bucket are equal, as a code for each, and the language and word of chosen codes."""
+    ends = np.concatenate([[0], np.cumsum(np.concatenate([_unpacked(sizes) for _, sizes in parts]))])
+    letters = b"".join(zstandard.decompress(letters) for letters, _ in parts)
+    coded = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(letters)]).dictionary_encode()
+
+    def named(codes: np.ndarray) -> dict:
+        keys = [key.decode("utf-8").rpartition("\n") for key in coded.dictionary.take(pa.array(codes)).to_pylist()]
+        return {"lang": [lang for lang, _, _ in keys], "word": [word for _, _, word in keys]}
+
+    return coded.indices.to_numpy(), named
+
+
+def _same_pairs(parts: list[list[bytes]]) -> tuple[np.ndarray, Callable[[np.ndarray], dict]]:
+    """The same for pairs of phrases."""
+    firsts = np.concatenate([np.cumsum(_unpacked(first)) for first, _ in parts])
+    lasts = np.concatenate([_unpacked(last) for _, last in parts])
+    order = np.lexsort((lasts, firsts))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(firsts[order]) != 0) | (np.diff(lasts[order]) != 0)
+    codes = np.empty_like(order)
+    codes[order] = np.cumsum(new) - 1
+    leaders = order[new]
+    return codes, lambda chosen: {"first": firsts[leaders[chosen]].tolist(), "last": lasts[leaders[chosen]].tolist()}
+
+
+def _counted(sent: pa.Table, least: int, buckets: int, same: Callable, types: pa.Schema) -> pa.Table:
+    """The frequent phrases of a bucket in one row, and in a row for each chunk those that it holds."""
+    codes, named = same(sent["parts"].to_pylist())
+    counts = [_unpacked(c) for c in sent["counts"].to_pylist()]
+    sums = np.zeros(int(codes.max()) + 1, np.int64)
+    np.add.at(sums, codes, np.concatenate(counts))
+    frequent = np.flatnonzero(sums >= least)
+    numbers = np.full(len(sums), -1, np.int64)
+    numbers[frequent] = np.arange(len(frequent)) * buckets + sent["bucket"][0].as_py()
+    rows = [{"phrase": numbers[frequent].tolist(), "a": sums[frequent].tolist(), **named(frequent)}]
+    ends = np.cumsum([len(c) for c in counts])
+    for chunk, start, own in zip(sent["chunk"].to_pylist(), sent["start"].to_pylist(), np.split(numbers[codes], ends[:-1])):
+        held = np.flatnonzero(own >= 0)
+        if len(held):
+            rows.append({"holder": chunk, "held": _steps(held + start), "phrases": _steps(own[held])})
+    return pa.Table.from_pylist(rows, types)
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -126,16 +205,18 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     Phrases have ``lang``, ``words`` (an array) and ``a``, their occurrences.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    relation = _stored(texts.mapInArrow(lambda batches: _occurrences(batches, chunk_bytes), _WORDS), "occurrences")
-    listed = _listed(relation, "langs", "words").withColumnsRenamed({"langs": "lang", "words": "word"})
-    totals = _stored(listed.groupBy("lang").agg(F.sum("count").alias("n")), "totals")
-    known, numbered = _frequent(listed, ["lang", "word"], least)
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = size // (chunk_bytes * CHUNKS_OF_BUCKET) + 1
+    sent = _stored(texts.mapInArrow(lambda batches: _occurrences(batches, chunk_bytes, buckets), _CHUNK), "occurrences")
+    totals = _stored(sent.where("bucket is null").select(F.explode(F.arrays_zip("langs", "totals")).alias("_one")).groupBy(
+        F.col("_one.langs").alias("lang")).agg(F.sum("_one.totals").alias("n")), "totals")
+    known, held = _frequent(sent, least, buckets, _same_words, lang="string", word="string")
     phrases = [_stored(known.select("phrase", "lang", F.array("word").alias("words"), "a"), "phrases")]
     for length in range(2, longest + 1):
-        relation = _stored(relation.select("chunk", "items", "follows").groupBy("chunk").cogroup(numbered.groupBy("holder")).applyInArrow(
-            _merged, _PAIRS), "occurrences")
-        listed = _listed(relation, "firsts", "lasts").withColumnsRenamed({"firsts": "first", "lasts": "last"})
-        known, numbered = _frequent(listed, ["first", "last"], least)
+        relation = sent.where("bucket is null").select("chunk", "items", "follows")
+        sent = _stored(relation.groupBy("chunk").cogroup(held.groupBy("holder")).applyInArrow(
+            lambda chunk, frequent: _merged(chunk, frequent, buckets), _CHUNK), "occurrences")
+        known, held = _frequent(sent, least, buckets, _same_pairs, first="long", last="long")
         start = phrases[-1].select(F.col("phrase").alias("first"), "lang", "words")
         end = phrases[-1].select(F.col("phrase").alias("last"), F.element_at("words", -1).alias("word"))
         phrases.append(_stored(known.join(start, "first").join(end, "last").select(
@@ -143,24 +224,16 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     return reduce(DataFrame.unionByName, phrases).drop("phrase"), totals
 
 
-def _listed(relation: DataFrame, *phrase: str) -> DataFrame:
-    """One row for each phrase of each chunk: ``chunk``, ``item``, ``phrase`` and ``count``."""
-    zipped = F.arrays_zip(*phrase, "counts")
-    return relation.select("chunk", F.posexplode(zipped).alias("item", "_one")).select(
-        "chunk", "item", *[F.col(f"_one.{c}").alias(c) for c in phrase], F.col("_one.counts").alias("count"))
-
-
-def _frequent(listed: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """The frequent phrases with a number each, and the numbers of those that each chunk holds.
-
-    One shuffle brings the rows of a phrase together, one from each chunk.  Their sum is its frequency, and
-    the place of the first one its number.
-    """
-    same = Window.partitionBy(*keys)
-    together = listed.repartition(*keys).sortWithinPartitions(*keys).withColumn("at", F.monotonically_increasing_id())
-    counted = together.select("*", F.sum("count").over(same).alias("a"), F.min("at").over(same).alias("phrase")).where(F.col("a") >= least)
-    found = _stored(counted.select(F.col("chunk").alias("holder"), "item", "phrase", (F.col("at") == F.col("phrase")).alias("leads"), *keys, "a"), "frequent")
-    return found.where("leads").select("phrase", *keys, "a"), found.select("holder", "item", "phrase")
+def _frequent(sent: DataFrame, least: int, buckets: int, same: Callable, **names: str) -> tuple[DataFrame, DataFrame]:
+    """The frequent phrases with a number each, and the numbers of those that each chunk holds; ``names`` are the columns that tell phrases apart."""
+    lists = {"phrase": "long", "a": "long", **names}
+    types = pa.schema([("holder", pa.string()), ("held", pa.binary()), ("phrases", pa.binary()), *(
+        (name, pa.list_(pa.string() if kind == "string" else pa.int64())) for name, kind in lists.items())])
+    counted = sent.where("bucket is not null").select("bucket", "chunk", "start", "parts", "counts").groupBy("bucket").applyInArrow(
+        lambda own: _counted(own, least, buckets, same, types),
+        ", ".join(["holder string, held binary, phrases binary", *(f"{name} array<{kind}>" for name, kind in lists.items())]))
+    found = _stored(counted, "frequent")
+    return found.where("holder is null").select(F.inline(F.arrays_zip(*lists))), found.where("holder is not null").select("holder", "held", "phrases")
 
 
 def _part(start: int | Column, size: int | Column) -> Column:

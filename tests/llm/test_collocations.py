@@ -63,3 +63,14 @@ def test_scores_of_large_counts_are_exact(spark):
     large = 3 * 10 ** 12 + 7
     row = spark.range(1).selectExpr(f"{large}L a", f"{large * 5 + 1}L n", f"{large + 11}L l", f"{large + 13}L r").select(co.score_of("a", "n", "l", "r").alias("s")).first()
     assert row.s == 1000 * large * (large * 5 + 1) // ((large + 11) * (large + 13))
+
+
+def test_no_row_lists_all_phrases_of_a_chunk(spark, monkeypatch):
+    stored, store = [], co._stored
+    monkeypatch.setattr(co, "_stored", lambda df, name: stored.append((name, store(df, name))) or stored[-1][1])
+    rows = [(i, "en", " ".join(f"w{(i * 7 + k) % 900}" for k in range(300)), "", "", "") for i in range(40)]
+    co.frequent_phrases(spark.createDataFrame(rows, SCHEMA).coalesce(1), least=2, chunk_bytes=5_000)
+    for name, table in stored:
+        if name == "occurrences":
+            lists = [f"coalesce(max(size({f.name})), 0)" for f in table.schema if f.dataType.typeName() == "array"]
+            assert max(table.selectExpr(*lists).first()) < 100
