@@ -5,11 +5,12 @@ words wide slide over the text, the strongest answer of each filter is kept, and
 logistic layer turns these maxima into a score.  As the maximum looks at every
 place of the text, one passage is enough, wherever it stands.
 
-The model is trained with numpy on a bounded sample of labelled rows
-(``SAMPLE_ROWS`` documents with ``SAMPLE_WORDS`` words in total, each a whole text); it then
-scores every whole text.  Rows set aside by ``held_out`` are never
+The model learns from every labelled text.  A first version is trained on ``START_ROWS`` documents with
+``START_WORDS`` words at most.  From there each task goes on with all labelled texts of its part
+of the table, and the mean of what the tasks have learned is the model.  A fifth of the labelled texts
+is left out of that and sets the thresholds.  Rows set aside by ``held_out`` are never
 learned from.  Language is no input of the score: it only chooses the threshold
-above which a pipeline rejects a document, calibrated on the labelled sample.
+above which a pipeline rejects a document.
 
 Null and empty texts have no words and get the score of a text in which no filter
 answers.  Rows without a label are scored like others.  Without any labels, or with
@@ -18,6 +19,8 @@ one kind only, there is nothing to learn and all scores are 0.
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,11 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 from pyspark.sql.window import Window
 
-from rillflow.llm.batches import hashes, map_texts, words
+from rillflow.llm.batches import hashes, map_texts, text_runs, words
+from rillflow.operators.joins import join_small
 
-#: Labelled documents that the model is fitted on at most, and words that they may hold together.
-SAMPLE_ROWS = 8_000
-SAMPLE_WORDS = 6_000_000
+#: Labelled documents that the first version of the model is fitted on at most, and words that they may hold together.
+START_ROWS = 8_000
+START_WORDS = 6_000_000
+#: Learning rates of the first version and of the tasks that go on from it.
+START_RATE = 0.01
+RATE = 0.001
 BUCKETS = 1 << 17
 #: Lengths in bytes of the beginnings that count besides the whole word.
 STEMS = (4, 6)
@@ -104,18 +111,22 @@ class Model:
         return sigmoid(self.answer(buckets(text)))
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
-    """Fit the classifier on hashed texts by Adam steps over mini-batches; both labels weigh the same in total."""
+def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7, model: Model | None = None, share: float | None = None,
+          passes: int = PASSES, pace: float = START_RATE) -> Model:
+    """Fit the classifier on hashed texts by Adam steps over mini-batches, from ``model`` on if there is one.
+
+    Both labels weigh the same in total, where ``share`` of all texts are toxic.
+    """
     rng = np.random.default_rng(seed)
-    model = Model.fresh(rng)
+    model = model or Model.fresh(rng)
     layers = [model.vectors, *model.filters, *model.offsets, model.weights]
-    bias = np.zeros(1, np.float32)
+    bias = np.full(1, model.bias, np.float32)
     layers.append(bias)
     first, second = [np.zeros_like(x) for x in layers], [np.zeros_like(x) for x in layers]
-    share = labels.mean()
+    share = share or labels.mean()
     importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     reach, size, step = max(WIDTHS) - 1, 32, 0
-    for turn in range(PASSES):
+    for turn in range(passes):
         order = rng.permutation(len(texts))
         for at in range(0, len(order), size):
             chosen = order[at:at + size]
@@ -157,7 +168,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
             np.add.at(summed, group, np.concatenate(changes))
 
             step += 1
-            rate = 0.01 * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+            rate = pace * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
             for i, x in enumerate(layers):
                 part, slope = (which, summed) if i == 0 else (slice(None), slopes[i - 1])
                 first[i][part] = 0.9 * first[i][part] + 0.1 * slope
@@ -168,14 +179,75 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Labelled documents to learn from: at most ``rows``, half of each label where there are enough, chosen by hash."""
-    known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("_doc"), F.col("toxic").cast("int").alias("toxic")).where(~held_out("_doc"))
-    order = F.xxhash64("_doc", F.lit(11))
-    halves = [known.where(F.col("toxic") == kind).orderBy(order, "_doc").limit(rows // 2) for kind in (0, 1)]
-    chosen = halves[0].unionByName(halves[1])
-    return docs.select("doc_id", "text", *[c for c in ("lang",) if c in docs.columns]).join(
-        F.broadcast(chosen), F.col("doc_id") == F.col("_doc")).drop("_doc")
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents that are not held out; ``aside`` marks the fifth that sets the thresholds."""
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(~held_out())
+    return join_small(docs.select("doc_id", "lang", "text"), known, "doc_id").withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(5)) == 0)
+
+
+def first_texts(docs: DataFrame, labels: DataFrame, rows: int = START_ROWS) -> DataFrame:
+    """Labelled documents to start from: at most ``rows``, half of each label where there are enough, chosen by hash."""
+    known = labels.where("toxic in (0, 1)").where(~held_out())
+    order = F.xxhash64("doc_id", F.lit(11))
+    halves = [known.where(F.col("toxic") == kind).orderBy(order, "doc_id").limit(rows // 2) for kind in (0, 1)]
+    return labelled_texts(docs, halves[0].unionByName(halves[1]))
+
+
+def _strongest(model: Model, rows: np.ndarray) -> np.ndarray:
+    """The part of a very long text that answers most; learning goes on from there."""
+    return max((rows[i:i + SCORED_WORDS] for i in range(0, max(1, len(rows)), SCORED_WORDS)), key=model.answer) if len(rows) > SCORED_WORDS else rows
+
+
+def learn_from_all(known: DataFrame, start: Model, share: float) -> Model:
+    """Go on from ``start`` with all texts of ``known``, each task with its own, and take the mean of what they learned.
+
+    A word's vector is the mean over the tasks that changed it.
+    """
+    shared = known.sparkSession.sparkContext.broadcast(start)
+    values = [f"v{i}" for i in range(SIZE)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = None
+        for run in text_runs(batches):
+            model = model or copy.deepcopy(shared.value)
+            texts = [_strongest(model, buckets(x)) for x in run.column("text").to_pylist()]
+            model = train(texts, run.column("toxic").to_numpy().astype(np.float32), model=model, share=share, passes=1, pace=RATE)
+        if model:
+            changed = np.flatnonzero((model.vectors != shared.value.vectors).any(1))
+            table = np.concatenate([model.vectors[changed], _layers(model)])
+            places = np.concatenate([changed, BUCKETS + np.arange(len(table) - len(changed))])
+            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), *map(pa.array, table.T.astype(np.float64))], ["place", *values])
+
+    learned = known.select("toxic", "text").mapInArrow(learn, ", ".join(["place long", *(f"{v} double" for v in values)]))
+    rows = learned.groupBy("place").agg(*[F.avg(v).alias(v) for v in values]).toPandas().sort_values("place")
+    places, table = rows["place"].to_numpy(), rows[values].to_numpy(np.float32)
+    model = copy.deepcopy(start)
+    model.vectors[places[places < BUCKETS]] = table[places < BUCKETS]
+    flat, at = table[places >= BUCKETS].ravel(), 0
+    if len(flat):
+        for layer in (*model.filters, *model.offsets, model.weights):
+            layer[...] = flat[at:at + layer.size].reshape(layer.shape)
+            at += layer.size
+        model.bias = float(flat[at])
+    return model
+
+
+def _layers(model: Model) -> np.ndarray:
+    """All that a model has learned besides word vectors, in rows as wide as these."""
+    flat = np.concatenate([x.ravel() for x in (*model.filters, *model.offsets, model.weights)] + [np.array([model.bias], np.float32)])
+    return np.pad(flat, (0, -len(flat) % SIZE)).reshape(-1, SIZE)
+
+
+def answers_of(known: DataFrame, model: Model) -> list[tuple[str, int, float, int]]:
+    """How many texts of each language and label get which answer, to a hundredth."""
+    shared = known.sparkSession.sparkContext.broadcast(model)
+
+    def run(batch: pa.RecordBatch) -> dict:
+        found = [round(100 * shared.value.answer(buckets(x))) for x in batch.column("text").to_pylist()]
+        return {"lang": batch.column("lang"), "toxic": batch.column("toxic"), "answer": pa.array(found, pa.int64())}
+
+    counted = map_texts(known.select(F.coalesce("lang", F.lit("")).alias("lang"), "toxic", "text"), run, "lang string, toxic int, answer long")
+    return sorted((r[0], r[1], r[2] / 100, r[3]) for r in counted.groupBy("lang", "toxic", "answer").count().collect())
 
 
 @dataclass
@@ -187,12 +259,12 @@ class Classifier:
     threshold: float = 0.5
 
 
-def best_cut(answers: np.ndarray, labels: np.ndarray) -> float:
-    """The answer that parts the labels best: fewest wrong shares of both kinds, in the middle of the gap."""
+def best_cut(answers: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
+    """The answer that parts the labels best: fewest wrong shares of both kinds, in the middle of the gap; each counts ``counts`` times."""
     order = np.argsort(answers, kind="stable")
-    ranked, toxic = answers[order], labels[order] == 1
+    ranked, toxic, clean = answers[order], (counts * (labels == 1))[order], (counts * (labels == 0))[order]
     missed = np.concatenate([[0], np.cumsum(toxic)]) / max(1, toxic.sum())
-    alarms = 1 - np.concatenate([[0], np.cumsum(~toxic)]) / max(1, (~toxic).sum())
+    alarms = 1 - np.concatenate([[0], np.cumsum(clean)]) / max(1, clean.sum())
     padded = np.concatenate([ranked[:1] - 1, ranked, ranked[-1:] + 1])
     wrong = np.where(np.diff(padded) > 0, missed + 2 * alarms, np.inf)
     at = int(wrong.argmin())
@@ -200,35 +272,35 @@ def best_cut(answers: np.ndarray, labels: np.ndarray) -> float:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
-    """Learn from the labelled sample; a fifth of it is left out of training and calibrates the thresholds."""
+    """Learn from all labelled texts but a fifth, which sets the thresholds."""
     def hashed(batch: pa.RecordBatch) -> dict:
         found = [buckets(x) for x in batch.column("text").to_pylist()]
-        return {"doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "toxic": batch.column("toxic"),
+        return {"doc_id": batch.column("doc_id"), "aside": batch.column("aside"), "toxic": batch.column("toxic"),
                 "words": pa.array([x.tobytes() for x in found], pa.binary())}
 
-    sample = map_texts(labelled_sample(docs, labels).select(F.col("doc_id").cast("long"), "lang", "toxic", "text"), hashed,
-                       "doc_id long, lang string, toxic int, words binary")
+    first = map_texts(first_texts(docs, labels).select(F.col("doc_id").cast("long"), "aside", "toxic", "text"), hashed,
+                      "doc_id long, aside boolean, toxic int, words binary")
     so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "words").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = sample.withColumn("bytes", F.sum(F.length("words")).over(so_far)).where(F.col("bytes") <= SAMPLE_WORDS * FORMS * 4 // 2)
-    rows = sorted(map(tuple, within.select("lang", "toxic", "words").collect()), key=lambda r: (r[1], bytes(r[2]), r[0] or ""))
+    within = first.withColumn("bytes", F.sum(F.length("words")).over(so_far)).where(F.col("bytes") <= START_WORDS * FORMS * 4 // 2)
+    rows = sorted(map(tuple, within.select("aside", "toxic", "words").collect()), key=lambda r: (r[1], bytes(r[2]), r[0]))
     texts = [np.frombuffer(r[2], np.int32).reshape(-1, FORMS) for r in rows]
-    known = np.array([r[1] for r in rows], np.float32)
-    if not len(known) or known.min() == known.max():
+    kinds = np.array([r[1] for r in rows], np.float32)
+    if not len(kinds) or kinds.min() == kinds.max():
         return Classifier(None, {})
-    aside = np.random.default_rng(5).random(len(known)) < 0.2
-    if min(known[~aside].mean(), 1 - known[~aside].mean()) == 0:
+    aside = np.array([r[0] for r in rows])
+    if min(kinds[~aside].mean() if not aside.all() else 0, 1 - kinds[~aside].mean() if not aside.all() else 0) == 0:
         aside[:] = False
-    model = train([t for t, a in zip(texts, aside) if not a], known[~aside])
-    checked = aside if aside.any() else ~aside
-    answers = np.array([model.answer(t) for t, c in zip(texts, checked) if c])
-    labels_checked = known[checked]
-    langs = np.array([r[0] or "" for r, c in zip(rows, checked) if c])
-    model.bias -= (middle := best_cut(answers, labels_checked))
+    known = labelled_texts(docs, labels)
+    learned, checked = (known.where("not aside"), known.where("aside")) if aside.any() else (known, known)
+    start = train([t for t, a in zip(texts, aside) if not a], kinds[~aside])
+    model = learn_from_all(learned, start, learned.agg(F.avg("toxic")).first()[0])
+    langs, labels_checked, answers, counts = map(np.array, zip(*answers_of(checked, model)))
+    model.bias -= (middle := best_cut(answers, labels_checked, counts))
     thresholds = {}
     for lang in set(langs.tolist()):
         own = langs == lang
-        if min((labels_checked[own] == kind).sum() for kind in (0, 1)) >= LEAST_OF_LANGUAGE:
-            thresholds[lang] = sigmoid(best_cut(answers[own] - middle, labels_checked[own]))
+        if min(counts[own & (labels_checked == kind)].sum() for kind in (0, 1)) >= LEAST_OF_LANGUAGE:
+            thresholds[lang] = sigmoid(best_cut(answers[own] - middle, labels_checked[own], counts[own]))
     return Classifier(model, thresholds)
 
 

@@ -97,3 +97,15 @@ def test_a_toxic_passage_deep_in_a_long_text_is_learned(spark):
     classifier = toxicity.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
     scored = toxicity.score(docs, classifier).where(toxicity.held_out()).collect()
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored]) > 0.9
+
+
+def test_toxicity_is_learned_from_every_labelled_text(spark, monkeypatch):
+    # Made-up insults; the first version of the model sees 20 texts only.
+    monkeypatch.setattr(toxicity.first_texts, "__defaults__", (20,))
+    seen, learn = [], toxicity.learn_from_all
+    monkeypatch.setattr(toxicity, "learn_from_all", lambda known, *rest: seen.append(known.count()) or learn(known, *rest))
+    checked, answers = [], toxicity.answers_of
+    monkeypatch.setattr(toxicity, "answers_of", lambda known, model: checked.append(known.count()) or answers(known, model))
+    docs = spark.createDataFrame([(i, f"word{i % 50} " + "grumbak " * (i % 2), "en") for i in range(400)], "doc_id long, text string, lang string")
+    toxicity.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
+    assert seen[0] + checked[0] == docs.where(~toxicity.held_out()).count()
