@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -331,6 +335,26 @@ def test_new_words_stick_together_and_have_free_neighbours(spark):
     assert new_words(table, spark.createDataFrame([("山水",), ("火天地",)], "word string")).collect() == []
 
 
+def test_strings_of_han_runs_are_counted_in_few_bytes(spark):
+    from rillflow.operators import new_words as nw
+
+    # Made-up texts of random characters, the first and last ones included, that hardly repeat a string.
+    pick = random.Random(5)
+    letters = [chr(c) for c in [0x4E00, 0x9FFF, *range(0x6000, 0x6020)]]
+    texts = ["".join(pick.choices([*letters, "x", "\n", chr(0x4DFF), chr(0xA000)], k=pick.randrange(200))) for _ in range(200)] + [None, "", "天" * 300]
+    expected = Counter(run[i:i + k] for text in texts for run in re.findall("[\u4e00-\u9fff]+", text or "")
+                       for i in range(len(run)) for k in range(1, 6) if i + k <= len(run))
+    table = spark.createDataFrame([(t,) for t in texts], "value string").coalesce(2)
+    for places in (500, nw.PLACES):
+        assert {bytes(r.s).decode("utf-16-be"): r.n for r in nw.string_counts(table, places=places).collect()} == expected
+    rare = {bytes(r.s).decode("utf-16-be"): r.n for r in nw.string_counts(table, 2).collect()}
+    assert rare == {s: n for s, n in expected.items() if n > 1 or len(s) == 1}
+
+    codes = np.array([pick.randrange(1, 20_993) for _ in range(50_000)], np.uint16)
+    sent = nw._packed_strings(codes, len(codes))
+    assert len(sent) <= nw.BUCKETS and sum(len(x) for name in ("head", "tail") for x in sent[name].to_pylist()) <= 10 * len(codes)
+
+
 @pytest.mark.parametrize("block_ms", [1, 7, 10_000])
 def test_latest_state_is_an_as_of_join(spark, block_ms):
     events = [(1, 10, 5), (1, 10, 7), (1, 10, 7), (1, 3, 9), (1, 30, 1), (2, 50, 2), (None, 1, 1), (1, -4, 8)]
