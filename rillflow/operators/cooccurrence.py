@@ -7,6 +7,10 @@ cut into blocks, every two blocks (and each block with itself) form a tile, and
 tasks count the pairs of their tiles in numpy, flushing partial counts every few
 million pairs.  Only those partial counts are shuffled and summed by pair.  Most
 users have a single tile; a user with very many items is spread over many tasks.
+
+A pair that two users hold is held by another user than the one with the most items.
+So that user's own pairs are never listed: those found among the others count
+one more where this user holds both items.
 """
 
 from __future__ import annotations
@@ -19,10 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.operators.behavior import RETENTION_MS, drop_stale
+from rillflow.operators.joins import join_small
+from rillflow.session import scratch_path
 
 #: Items of one user in a block, on average; a tile has at most about the square of it in pairs.
 TILE_ITEMS = 1_000
 _FLUSH_PAIRS = 2_000_000
+#: Users that can have a bit of their own in an item's marks.
+_MARKS = 63
 _SCHEMA = "item_a long, item_b long, users long"
 
 
@@ -76,6 +84,24 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _summed(pairs)
 
 
+def _largest_users(user_items: DataFrame, most: int, tile_items: int) -> list[int]:
+    """Up to ``most`` users with the most items, of those whose items do not fit one tile."""
+    if most < 1:
+        return []
+    sizes = user_items.where("user_id is not null").groupBy("user_id").agg(F.count("*").alias("n"))
+    return [r["user_id"] for r in sizes.where(F.col("n") > int(tile_items)).orderBy(F.desc("n"), "user_id").limit(most).collect()]
+
+
+def _with_largest(pairs: DataFrame, user_items: DataFrame, largest: list[int]) -> DataFrame:
+    """Add to the ``users`` of each pair those of ``largest`` who hold both items; each has a bit in an item's marks."""
+    bits = user_items.sparkSession.createDataFrame([(user, 1 << i) for i, user in enumerate(largest)], "user_id long, bit long")
+    marks = user_items.join(F.broadcast(bits), "user_id").groupBy("item_id").agg(F.bit_or("bit").alias("marks"))
+    for side in ("item_a", "item_b"):
+        pairs = join_small(pairs, marks.toDF(side, f"marks_{side}"), side, "left")
+    both = F.bit_count(F.col("marks_item_a").bitwiseAND(F.col("marks_item_b")))
+    return pairs.select("item_a", "item_b", (F.col("users") + F.coalesce(both, F.lit(0))).alias("users"))
+
+
 def item_pair_users(user_items: DataFrame, min_users: int = 2, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Pairs ``item_a < item_b`` held together by at least ``min_users`` users.
 
@@ -89,14 +115,18 @@ def item_pair_users(user_items: DataFrame, min_users: int = 2, tile_items: int =
         F.col("_holders") >= int(min_users)
     )
     kept = distinct.join(shared.select("item_id"), "item_id", "left_semi")
+    path = scratch_path(user_items.sparkSession, "user-items")
+    kept.write.parquet(path)
+    kept = user_items.sparkSession.read.schema("item_id long, user_id long").parquet(path)
+    largest = _largest_users(kept, min(int(min_users) - 1, _MARKS), tile_items)
+    others = kept.where(F.col("user_id").isNull() | ~F.col("user_id").isin(largest)) if largest else kept
     tile = ["user_id", "low", "high"]
-    by_tile = tiles(kept, tile_items).repartition(*tile).sortWithinPartitions(*tile)
+    by_tile = tiles(others, tile_items).repartition(*tile).sortWithinPartitions(*tile)
     partial = by_tile.mapInPandas(_pair_counts, schema=_SCHEMA)
-    return (
-        partial.groupBy("item_a", "item_b")
-        .agg(F.sum("users").cast("bigint").alias("users"))
-        .where(F.col("users") >= int(min_users))
-    )
+    pairs = partial.groupBy("item_a", "item_b").agg(F.sum("users").cast("bigint").alias("users"))
+    if largest:
+        pairs = _with_largest(pairs, kept, largest)
+    return pairs.where(F.col("users") >= int(min_users))
 
 
 def item_cooccurrence(events: DataFrame, as_of_ms: Column | int, retention_ms: int = RETENTION_MS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import os
 import random
@@ -297,6 +298,22 @@ def test_item_pairs_of_a_large_user_are_split(spark):
     assert sizes.where("user_id = 1").count() > 20
 
 
+@pytest.mark.parametrize("min_users", [2, 3])
+def test_pairs_of_the_largest_users_are_not_listed(spark, monkeypatch, min_users):
+    from rillflow.operators import cooccurrence as co
+
+    # Made-up users: two hold almost every item, the others a few; one row has no user.
+    pick = random.Random(3)
+    held = {1: set(range(80)), 2: set(range(5, 80))} | {user: set(pick.sample(range(90), 6)) for user in range(3, 30)}
+    rows = [(user, item) for user, items in held.items() for item in items] + [(None, 1)]
+    expected = Counter(pair for items in held.values() for pair in itertools.combinations(sorted(items), 2))
+    listed, tiles = [], co.tiles
+    monkeypatch.setattr(co, "tiles", lambda items, size: listed.append({r.user_id for r in items.collect()}) or tiles(items, size))
+    got = item_pair_users(spark.createDataFrame(rows, "user_id long, item_id long"), min_users, tile_items=20).collect()
+    assert {(r.item_a, r.item_b): r.users for r in got} == {pair: n for pair, n in expected.items() if n >= min_users}
+    assert listed[0].isdisjoint([1, 2][:min_users - 1])
+
+
 def test_publishing_sends_messages_and_stores_rejects(spark, scratch):
     from rillflow.sinks.topic import publish
 
