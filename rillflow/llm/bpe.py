@@ -4,13 +4,11 @@ The encoder reads a tokenizer file whose text rules are: Unicode NFC, runs of
 white space as one space, lower case, words cut by a fixed pattern, and byte
 pairs merged inside each word, whose last byte carries a word end.
 
-Merging is not simulated.  An encoded word has one possible last token for each
-of its prefixes, so the encoder stores that token per prefix: an automaton over
-the vocabulary lists the tokens that end at each position, and the right one is
-the token that can stand after the last token of the prefix before it.  Two
-tokens can stand side by side if no merge across their border would have come
-before one of the merges that made them.  Back-pointers from the end of the word
-then give its ids.
+Merging is not simulated.  The encoder goes through a word from the left and takes the
+longest token that can stand after the one before.  Two tokens can stand side by
+side if no merge across their border would have come before one of the merges that
+made them.  Only one row of such tokens makes up a word, so where none fits, the
+encoder goes back and tries a shorter one.
 
 Null and empty texts have no tokens.  Texts of any length are encoded whole.
 """
@@ -21,6 +19,7 @@ import functools
 import gc
 import json
 import re
+import struct
 import unicodedata
 from collections.abc import Callable
 
@@ -49,6 +48,8 @@ NEWER = """
 UNASSIGNED = "".join("-".join(chr(int(code, 16)) for code in span.split("-")) for span in NEWER.split())
 LETTERS, DIGIT = (rf"[\p{{{kind}}}--[{UNASSIGNED}]]" for kind in "LN")
 WORD = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|{LETTERS}+|{DIGIT}|[^{SPACE}{LETTERS}{DIGIT}]+")
+#: The same for ASCII texts in lower case, where the plain rules say it faster.
+ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x09-\x0D\x20a-z0-9]+")
 #: Pieces, words and pairs of tokens that each task remembers; a memory is emptied when full, which changes no result.
 REMEMBERED = 250_000
 #: Lower case is taken letter by letter, so a capital sigma never becomes the form for word ends.
@@ -71,13 +72,12 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(shifted)) for b in range(256)]
 
 
-class Automaton:
-    """Follows a string letter by letter; the state at each position knows the tokens that end there, longest first."""
+class Prefixes:
+    """A tree of token names, followed letter by letter; the state after some letters knows the token of that name, or -1."""
 
     def __init__(self) -> None:
         self.next: list[dict[str, int]] = [{}]
-        self.shorter = [0]
-        self.tokens: list[tuple[tuple[int, int], ...]] = [()]
+        self.token = [-1]
 
     def add(self, name: str, token: int) -> None:
         state = 0
@@ -85,28 +85,20 @@ class Automaton:
             if letter not in self.next[state]:
                 self.next[state][letter] = len(self.next)
                 self.next.append({})
-                self.shorter.append(0)
-                self.tokens.append(())
+                self.token.append(-1)
             state = self.next[state][letter]
-        self.tokens[state] = ((len(name), token),)
-
-    def link(self) -> None:
-        """Point each state to that of its longest proper suffix, and inherit the tokens that end there."""
-        level = list(self.next[0].values())
-        while level:
-            below = []
-            for state in level:
-                for letter, child in self.next[state].items():
-                    self.shorter[child] = self.step(self.shorter[state], letter)
-                    self.tokens[child] += self.tokens[self.shorter[child]]
-                    below.append(child)
-            level = below
-
-    def step(self, state: int, letter: str) -> int:
-        """The state after one more letter: the longest ending that still begins a token."""
-        while state and letter not in self.next[state]:
-            state = self.shorter[state]
-        return self.next[state].get(letter, 0)
+        self.token[state] = token
+
+    def starting(self, letters: str, start: int) -> list[tuple[int, int]]:
+        """The ends and numbers of the tokens that begin at ``start``, shortest first."""
+        following, tokens, found, state = self.next, self.token, [], 0
+        for end in range(start, len(letters)):
+            state = following[state].get(letters[end])
+            if state is None:
+                break
+            if tokens[state] >= 0:
+                found.append((end + 1, tokens[state]))
+        return found
 
 
 class Remembered(dict):
@@ -148,18 +140,15 @@ class Vocabulary:
             self.rank.setdefault(made, rank)
             self.parts.setdefault(made, pair)
         self.side_by_side: dict[int, bool] = {}
-        self.length: dict[int, int] = {}
 
-        self.automaton = Automaton()
+        self.prefixes = Prefixes()
         for name, i in ids.items():
             if self._stands_alone(i):
                 key = name.removesuffix(suffix) + END if name.endswith(suffix) else name
-                self.length[i] = len(key)
-                self.automaton.add(key, i)
-        self.automaton.link()
+                self.prefixes.add(key, i)
         # Pieces between white space, and the words in them: many pieces differ only in case or punctuation.
         self.pieces = Remembered(self._encode_words)
-        self.words = Remembered(lambda word: np.array(self.encode_word(word), "<u4").tobytes())
+        self.words = Remembered(self._packed_word)
 
     def _stands_alone(self, token: int) -> bool:
         """Whether encoding the token's own text gives the token."""
@@ -184,35 +173,41 @@ class Vocabulary:
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, already normalised."""
         letters = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters) + END
-        following, tokens, beside = self.automaton.next, self.automaton.tokens, self.side_by_side
-        last = [-1] * (len(letters) + 1)
-        state = 0
-        for end, letter in enumerate(letters, 1):
-            known = following[state].get(letter)
-            state = self.automaton.step(state, letter) if known is None else known
-            for length, token in tokens[state]:
-                if length == end:
-                    last[end] = token
-                    break
-                before = last[end - length]
-                if before >= 0:
-                    pair = before << 32 | token
+        starting, beside = self.prefixes.starting, self.side_by_side
+        ids, earlier, dead = [], [], set()
+        start, choices = 0, starting(letters, 0)
+        while start < len(letters):
+            while choices:
+                end, token = choices.pop()
+                if end in dead:
+                    continue
+                if ids:
+                    pair = ids[-1] << 32 | token
                     fits = beside.get(pair)
                     if fits is None:
                         if len(beside) >= REMEMBERED:
                             beside.clear()
-                        fits = beside[pair] = self._compatible(before, token, len(self.merged))
-                    if fits:
-                        last[end] = token
-                        break
-        out, end = [], len(letters)
-        while end:
-            out.append(last[end])
-            end -= self.length[last[end]]
-        return out[::-1]
+                        fits = beside[pair] = self._compatible(ids[-1], token, len(self.merged))
+                    if not fits:
+                        continue
+                ids.append(token)
+                earlier.append((start, choices))
+                start, choices = end, starting(letters, end)
+                break
+            else:
+                dead.add(start)
+                ids.pop()
+                start, choices = earlier.pop()
+        return ids
+
+    def _packed_word(self, word: str) -> bytes:
+        ids = self.encode_word(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_words(self, text: str) -> bytes:
         """Ids of a text without special tokens, found word by word."""
+        if text.isascii():
+            return b"".join(map(self.words.__getitem__, ASCII_WORD.findall(text.lower())))
         text = unicodedata.normalize("NFC", text).replace(CAPITAL_SIGMA, SIGMA).lower()
         if NEW_CAPITALS.search(text):
             text = text.translate(NEW_LETTERS)

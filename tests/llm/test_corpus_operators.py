@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import defaultdict
@@ -50,6 +51,34 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert row.decoded == other.decode(ids, skip_special_tokens=False)
 
 
+def test_words_are_encoded_token_by_token_as_by_merging(monkeypatch):
+    # Made-up vocabularies of random merges, where the longest first token is often wrong.
+    rng = random.Random(4)
+    for _ in range(20):
+        names, merges = [*"abc", *(x + "</w>" for x in "abc")], []
+        while len(merges) < 25:
+            left, right = rng.choice([x for x in names if not x.endswith("</w>")]), rng.choice(names)
+            if left + right not in names:
+                names.append(left + right)
+                merges.append([left, right])
+        own = bpe.Vocabulary(json.dumps({"added_tokens": [], "model": {
+            "end_of_word_suffix": "</w>", "vocab": {x: i for i, x in enumerate(names)}, "merges": merges}}))
+        for _ in range(100):
+            word = "".join(rng.choices("abc", k=rng.randint(1, 12)))
+            parts = [*word[:-1], word[-1] + "</w>"]
+            while pairs := [(merges.index([a, b]), i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if [a, b] in merges]:
+                i = min(pairs)[1]
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            assert [names[i] for i in own.encode_word(word)] == parts
+
+    looked, starting = [], own.prefixes.starting
+    monkeypatch.setattr(own.prefixes, "starting", lambda letters, start: looked.append(start) or starting(letters, start))
+    whole = next(x for x in names[6:] if x.endswith("</w>") and own.encode_word(x[:-4]) == [names.index(x)])
+    looked.clear()
+    own.encode_word(whole[:-4])
+    assert len(looked) <= 2  # not once for each letter
+
+
 def test_single_letters_are_encoded_like_the_tokenizers_library():
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
