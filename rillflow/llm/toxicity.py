@@ -5,7 +5,7 @@ words wide slide over the text, the strongest answer of each filter is kept, and
 logistic layer turns these maxima into a score.  As the maximum looks at every
 place of the text, one passage is enough, wherever it stands.
 
-The model learns from every labelled text.  A first version is trained on ``START_ROWS`` documents with
+The model learns from every labelled text.  One task trains a first version on ``START_ROWS`` documents with
 ``START_WORDS`` words at most.  From there each task goes on with all labelled texts of its part
 of the table, and the mean of what the tasks have learned is the model.  A fifth of the labelled texts
 is left out of that and sets the thresholds.  Rows set aside by ``held_out`` are never
@@ -20,6 +20,7 @@ one kind only, there is nothing to learn and all scores are 0.
 from __future__ import annotations
 
 import copy
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -193,6 +194,28 @@ def first_texts(docs: DataFrame, labels: DataFrame, rows: int = START_ROWS) -> D
     return labelled_texts(docs, halves[0].unionByName(halves[1]))
 
 
+def first_model(texts: DataFrame) -> tuple[Model | None, bool]:
+    """A model trained on a bounded number of hashed texts, and whether those marked ``aside`` were left out of it.
+
+    Without texts of both labels there is no model.  Without both among the texts to learn from, none is left out.
+    One task trains the model, so the texts never reach the driver.
+    """
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ("aside", "toxic", "words")
+        rows = sorted((r for b in batches for r in zip(*(b.column(c).to_pylist() for c in columns))), key=lambda r: (r[1], r[2], r[0]))
+        kinds = np.array([r[1] for r in rows], np.float32)
+        if not len(kinds) or kinds.min() == kinds.max():
+            return
+        aside = np.array([r[0] for r in rows])
+        if len(set(kinds[~aside])) < 2:
+            aside[:] = False
+        model = train([np.frombuffer(r[2], np.int32).reshape(-1, FORMS) for r, a in zip(rows, aside) if not a], kinds[~aside])
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)], "parted": [bool(aside.any())]})
+
+    found = texts.select("aside", "toxic", "words").repartition(1).mapInArrow(begin, "model binary, parted boolean").collect()
+    return (pickle.loads(found[0]["model"]), found[0]["parted"]) if found else (None, False)
+
+
 def _strongest(model: Model, rows: np.ndarray) -> np.ndarray:
     """The part of a very long text that answers most; learning goes on from there."""
     return max((rows[i:i + SCORED_WORDS] for i in range(0, max(1, len(rows)), SCORED_WORDS)), key=model.answer) if len(rows) > SCORED_WORDS else rows
@@ -219,8 +242,8 @@ def learn_from_all(known: DataFrame, start: Model, share: float) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), *map(pa.array, table.T.astype(np.float64))], ["place", *values])
 
     learned = known.select("toxic", "text").mapInArrow(learn, ", ".join(["place long", *(f"{v} double" for v in values)]))
-    rows = learned.groupBy("place").agg(*[F.avg(v).alias(v) for v in values]).toPandas().sort_values("place")
-    places, table = rows["place"].to_numpy(), rows[values].to_numpy(np.float32)
+    rows = learned.groupBy("place").agg(*[F.avg(v).cast("float").alias(v) for v in values]).toArrow().sort_by("place")
+    places, table = rows["place"].to_numpy(), np.stack([rows[v].to_numpy() for v in values], 1)
     model = copy.deepcopy(start)
     model.vectors[places[places < BUCKETS]] = table[places < BUCKETS]
     flat, at = table[places >= BUCKETS].ravel(), 0
@@ -282,17 +305,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
                       "doc_id long, aside boolean, toxic int, words binary")
     so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "words").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = first.withColumn("bytes", F.sum(F.length("words")).over(so_far)).where(F.col("bytes") <= START_WORDS * FORMS * 4 // 2)
-    rows = sorted(map(tuple, within.select("aside", "toxic", "words").collect()), key=lambda r: (r[1], bytes(r[2]), r[0]))
-    texts = [np.frombuffer(r[2], np.int32).reshape(-1, FORMS) for r in rows]
-    kinds = np.array([r[1] for r in rows], np.float32)
-    if not len(kinds) or kinds.min() == kinds.max():
+    start, parted = first_model(within)
+    if not start:
         return Classifier(None, {})
-    aside = np.array([r[0] for r in rows])
-    if min(kinds[~aside].mean() if not aside.all() else 0, 1 - kinds[~aside].mean() if not aside.all() else 0) == 0:
-        aside[:] = False
     known = labelled_texts(docs, labels)
-    learned, checked = (known.where("not aside"), known.where("aside")) if aside.any() else (known, known)
-    start = train([t for t, a in zip(texts, aside) if not a], kinds[~aside])
+    learned, checked = (known.where("not aside"), known.where("aside")) if parted else (known, known)
     model = learn_from_all(learned, start, learned.agg(F.avg("toxic")).first()[0])
     langs, labels_checked, answers, counts = map(np.array, zip(*answers_of(checked, model)))
     model.bias -= (middle := best_cut(answers, labels_checked, counts))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 
@@ -99,6 +100,19 @@ def test_a_toxic_passage_deep_in_a_long_text_is_learned(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored]) > 0.9
 
 
+def test_the_driver_trains_no_toxicity_model(spark, monkeypatch):
+    # Made-up insults.  The texts stay in the tasks; the driver gets what was learned.
+    driver, train = os.getpid(), toxicity.train
+
+    def in_a_task(*args, **options):
+        assert os.getpid() != driver
+        return train(*args, **options)
+
+    monkeypatch.setattr(toxicity, "train", in_a_task)
+    docs = spark.createDataFrame([(i, f"word{i % 50} " + "grumbak " * (i % 2), "en") for i in range(400)], "doc_id long, text string, lang string")
+    assert toxicity.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")).model
+
+
 def test_toxicity_is_learned_from_every_labelled_text(spark, monkeypatch):
     # Made-up insults; the first version of the model sees 20 texts only.
     monkeypatch.setattr(toxicity.first_texts, "__defaults__", (20,))
