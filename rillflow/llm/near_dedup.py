@@ -11,8 +11,9 @@ one draw per shingle.
 Texts that agree in a band of registers are candidates.  In each bucket, members
 are compared with one leader by the exact Jaccard similarity of their shingle sets,
 not with each other; that settles most groups of copies in one pass.  Texts that then still share a
-bucket with one of another group are compared with all texts that have one of their rarest
-shingles, as every similar pair does, so no link is lost and no bucket is searched in full.
+bucket with one of another group are compared by their rarest shingles, of which every similar
+pair shares one: first with one text for each shingle, then with all that are still in another
+class.  So no link is lost, no bucket is searched in full and large groups of copies are not paired up.
 Linked texts and their links' links are one class.
 
 Texts with equal words are copies of one text and compared once; texts without
@@ -143,14 +144,13 @@ def _apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return join_small(placed, mixed, "bucket").select("doc", "class").distinct()
 
 
-def _by_rare_shingles(texts: DataFrame, packed: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (``doc``, ``leader``) of different classes in ``texts`` (``doc``, ``class``) that can be similar enough.
+def _rare_shingles(texts: DataFrame, packed: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each of ``texts`` (``doc``, ``class``) that other classes have too: one row each.
 
     Each text lists its shingles from the rarest to the most common.  If the first one
     that two texts share comes late in either list, too few are left for the similarity.
-    So only the head of each list is joined, and for the shorter text of a pair an even
-    shorter head.  Texts from one template that are not similar differ in more shingles
-    than that head holds, so what they have in common makes no pairs.
+    So only the head of each list is kept, with ``size``, the length of the list, and
+    ``left``, how many shingles come from this one on.
     """
 
     def unpack(batch: pa.RecordBatch) -> dict:
@@ -164,9 +164,28 @@ def _by_rare_shingles(texts: DataFrame, packed: DataFrame, similarity: float) ->
     # Shingles of one text only come first; they take places in the list but join nothing.
     of_text = Window.partitionBy("doc")
     left = F.count("*").over(of_text) - F.row_number().over(of_text.orderBy("texts", "shingle")) + 1
-    heads = listed.join(common, "shingle").withColumn("left", left).where(
+    return listed.join(common, "shingle").withColumn("left", left).where(
         (F.col("low") < F.col("high")) & (F.col("left") >= similarity * F.col("size") - 1e-6)).select("shingle", "doc", "class", "size", "left")
 
+
+def _to_hubs(heads: DataFrame) -> DataFrame:
+    """Pairs (``doc``, ``leader``) of each text and, for each of its rare shingles, the text with the fewest still rarer ones.
+
+    Copies that each differ from one original in other places resemble it more than one another.
+    The original has the fewest rare shingles, so it links them all, and they need not meet in pairs.
+    """
+    hubs = heads.groupBy("shingle").agg(F.max(F.struct(F.col("left") / F.col("size"), "doc", "class")).alias("hub")).select(
+        "shingle", F.col("hub.doc").alias("leader"), F.col("hub.class").alias("hub_class"))
+    return heads.join(hubs, "shingle").where("class != hub_class").select("doc", "leader").distinct()
+
+
+def _sharing(heads: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (``doc``, ``leader``) of different classes that share a rare shingle and can be similar enough.
+
+    For the shorter text of a pair an even shorter head is joined.  Texts from one template
+    that are not similar differ in more shingles than that head holds, so what they have in
+    common makes no pairs.
+    """
     # Two texts of a shingle's most frequent class never meet: those of it in the role of the shorter text join only the others.
     usual = heads.groupBy("shingle").agg(F.mode("class").alias("usual"), F.min("class").alias("low"), F.max("class").alias("high")).where(
         "low < high").select("shingle", "usual")
@@ -208,8 +227,13 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
 
     found = stored(_similar(buckets.where("doc != leader").select("doc", "leader").distinct(), packed, similarity), "links")
     apart = stored(_apart(buckets.select("bucket", "doc"), _groups(found)), "apart")
-    missed = stored(_similar(_by_rare_shingles(apart, packed, similarity), packed, similarity), "links")
-    labels = stored(components_of_links(found.unionByName(missed), "doc", "leader"), "labels")
+    heads = stored(_rare_shingles(apart, packed, similarity), "heads")
+    # Pairs are listed between classes only, so most classes are completed before that.
+    found = found.unionByName(_similar(_to_hubs(heads), packed, similarity))
+    found = stored(components_of_links(found, "doc", "leader").toDF("doc", "leader"), "labels")
+    heads = heads.drop("class").join(found, "doc", "left").withColumn("class", F.coalesce("leader", "doc")).drop("leader")
+    missed = stored(_similar(_sharing(heads, similarity), packed, similarity), "links")
+    labels = stored(components_of_links(found.unionByName(missed), "doc", "leader").toDF("vertex", "label"), "labels")
     texts = texts.join(labels, F.col("doc_id") == F.col("vertex"), "left").select("copy", F.coalesce("label", "doc_id").alias("class_id"))
     return signed.select("doc_id", "nameless", "copy").join(texts, "copy").select("doc_id", "nameless", "class_id")
 

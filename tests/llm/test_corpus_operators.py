@@ -227,6 +227,28 @@ def test_large_buckets_keep_their_links(spark):
     assert {r.doc_id: r.class_id for r in found} == expected
 
 
+def test_copies_of_one_original_are_not_compared_in_pairs(spark, monkeypatch):
+    # Made-up copies: each changes four other words of the original, so only the original, which comes last, resembles them all.
+    rnd, compared, similar = random.Random(7), [], near_dedup._similar
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(150):
+        copy = list(original)
+        for j in rnd.sample(range(0, 200, 5), 4):
+            copy[j] = f"own{i}_{j}"
+        texts.append(" ".join(copy))
+    texts.append(" ".join(original))
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_similar", counted)
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0} and len(found) == len(texts)
+    assert compared[-1] < len(texts)
+
+
 def test_junk_does_not_set_its_own_limits(spark):
     # A made-up source in which every tenth text is junk: full of symbols, of endless words, or of repeated lines.
     rng = random.Random(4)
