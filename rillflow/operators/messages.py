Hot keys: records are read and counted once for ranks and totals

Symptom: hot_keys shuffled more than half as many bytes as the whole message table takes on disk.
Evidence: The plan had two scans and two deduplicating shuffles. Null keys were filtered out before the ranking, so the counts behind the ranking and those behind the topic totals were different subplans and could not share a shuffle.
Fix: The null key is ranked last and dropped after the ranking. Both sides now use the same counts, and the planner reuses their shuffle.
Effect: at 1 GB of input CPU 287 -> 204 s, shuffle 0.58 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.08 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 776 -> 528 s, shuffle 3.63 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.50 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 261 -> 213 s, shuffle 0.55 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -106,12 +106,13 @@ def hot_keys(messages: DataFrame, top: int = 5) -> DataFrame:
     recs = distinct_records(messages.select(*RECORD_ID, "key"))
     per_key = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("_total"))
-    ranked = per_key.where(F.col("key").isNotNull()).withColumn(
+    # The null key ranks last and goes after the ranking: a filter before it would count the records a second time.
+    ranked = per_key.withColumn(
         "rank",
         F.row_number().over(
-            Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
+            Window.partitionBy("topic").orderBy(F.col("key").isNull(), F.col("records").desc(), F.col("key").asc())
         ).cast("int"),
-    ).where(F.col("rank") <= top)
+    ).where((F.col("rank") <= top) & F.col("key").isNotNull())
     return ranked.join(totals, "topic").select(
         "topic", "rank", "key", "records", (F.col("records") / F.col("_total")).alias("share")
     )

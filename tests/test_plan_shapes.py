@@ -51,6 +51,13 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001, job):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_records_are_counted_once_for_ranks_and_totals(spark, sf001):
+    df = messages.hot_keys(spark, sf001)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
 @pytest.mark.parametrize("job", [
     messages.topic_stats, messages.value_size_quantiles, messages.topic_throughput_per_minute,
     comments.comment_stats_per_user, comments.approx_distinct_commenters_per_hour,

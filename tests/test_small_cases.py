@@ -20,6 +20,7 @@ from rillflow.operators import contacts as ct
 from rillflow.operators import dictionary as dc
 from rillflow.operators import keyvalue as kv
 from rillflow.operators import logs as lg
+from rillflow.operators import messages as msg
 from rillflow.operators import offsets as off
 from rillflow.operators.cooccurrence import item_pair_users
 from rillflow.operators.matching import count_words_in_texts, segment
@@ -147,6 +148,15 @@ def test_offsets_cases(spark):
     assert (rew["offset"], rew["previous_offset"]) == (6, 8)
 
 
+def test_hot_keys_with_null_and_empty_keys(spark):
+    keys = {"t": [None] * 6 + ["b", "b", "a", "a", "", "c"], "nameless": [None, None], "one": ["x", None, None]}
+    rows = [("v", topic, 0, n, 1, key) for topic, own in keys.items() for n, key in enumerate(own)]
+    rows += rows[5:8]
+    got = msg.hot_keys(_msgs(spark, rows), top=3).select("topic", "rank", "key", "records", "share").collect()
+    assert sorted(map(tuple, got)) == [
+        ("one", 1, "x", 1, 1 / 3), ("t", 1, "a", 2, 2 / 12), ("t", 2, "b", 2, 2 / 12), ("t", 3, "", 1, 1 / 12)]
+
+
 def test_cooccurrence_brute_force(spark):
     import itertools
     import random
