@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from rillflow.llm.batches import hashes, map_texts, window_hashes, words
+from rillflow.session import scratch_path
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -122,7 +123,11 @@ def judge(docs: DataFrame) -> DataFrame:
     Needs columns ``doc_id``, ``text``, ``lang`` and ``source``.  The ranges come
     from documents that pass the base rules.
     """
-    measured = measure(docs.select("doc_id", "lang", "source", "text")).withColumn("base_failed", base_failed())
+    counts = measure(docs.select("doc_id", "lang", "source", "text"))
+    # The ranges need all counts before the first document can be judged, so the counts are stored: the texts are read once.
+    path = scratch_path(docs.sparkSession, "counts")
+    counts.write.parquet(path)
+    measured = docs.sparkSession.read.schema(counts.schema).parquet(path).withColumn("base_failed", base_failed())
     limits = thresholds(measured.where(~F.col("base_failed"))).alias("t")
     inside = F.lit(True)
     for name, value in measures().items():
