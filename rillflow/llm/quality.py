Quality rules: repeated word windows are found by sorting alone

Symptom: Measuring the texts is most of what op2_quality_rules does, and a third of that time went into grouping windows of five words.
Evidence: In one process over 66 MB of text, finding the repeated words took 26 to 32 CPU seconds a GB, of 93 to 104 for all measures. Every text's windows were numbered and counted by group, though seven texts in eight repeat none.
Fix: The windows are sorted, which shows at once whether any comes twice, and only then the places of the repeated ones are looked up.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 492 -> 273 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.62 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3106 -> 1033 s, shuffle 0.10 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 6.13 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 265 -> 194 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -36,13 +36,13 @@ WINDOW = 5
 def repeated_words(hashed: np.ndarray, size: int = WINDOW) -> int:
     """How many words lie in windows of ``size`` words found twice or more in the text."""
     windows = window_hashes(hashed, size)
-    if len(windows) < 2:
-        return 0
-    _, group, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    if len(counts) == len(windows):
+    ordered = np.sort(windows)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
         return 0
     edges = np.zeros(len(hashed) + 1, np.int64)
-    starts = np.flatnonzero(counts[group] > 1)
+    # The search goes without the last one, so that it never ends behind it.
+    starts = np.flatnonzero(twice[np.searchsorted(twice[:-1], windows)] == windows)
     np.add.at(edges, starts, 1)
     np.add.at(edges, starts + size, -1)
     return int(np.count_nonzero(np.cumsum(edges)))

@@ -102,6 +102,15 @@ def test_quality_counts():
     assert quality.counts_of("#a $b|") == (2, 5, 3, 0, 0)
 
 
+def test_repeated_words_equal_a_direct_count():
+    rng = random.Random(6)
+    for _ in range(500):
+        own = [rng.randrange(4) for _ in range(rng.randrange(40))]
+        windows = [tuple(own[i:i + 5]) for i in range(len(own) - 4)]
+        covered = {j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(i, i + 5)}
+        assert quality.repeated_words(np.array(own, np.uint64)) == len(covered)
+
+
 def test_hash_tables_spill_and_keep_every_group():
     rows = [(f"text {i % 700}", i, 1) for i in range(5000)]
     groups = {t: (k, n) for t, k, n in exact_dedup.grouped(rows, room=5_000)}
