@@ -133,18 +133,15 @@ def _merged(relation: pa.Table, frequent: pa.Table, buckets: int) -> pa.Table:
     for held, phrases in zip(frequent["held"].to_pylist(), frequent["phrases"].to_pylist()):
         numbers[np.cumsum(_unpacked(held))] = np.cumsum(_unpacked(phrases))
     places = np.cumsum(np.where(follows, 1, 2)) - np.where(follows, 1, 2)
+    # Ranked by their numbers, phrases make pairs that are found in the order in which they take the fewest bytes.
+    ranked, ranks = np.unique(numbers, return_inverse=True)
     known = numbers[items] >= 0
-    items, places = items[known], places[known]
+    items, places = ranks[items[known]], places[known]
     at = np.flatnonzero(np.diff(places) == 1)
-    both, found, counts = np.unique(items[at] * len(numbers) + items[at + 1], return_inverse=True, return_counts=True)
-    firsts, lasts = (numbers[side] for side in np.divmod(both, max(1, len(numbers))))
-    # In the order of their numbers, phrases take fewer bytes.
-    order = np.lexsort((lasts, firsts))
-    renumbered = np.empty_like(order)
-    renumbered[order] = np.arange(len(order))
-    firsts, lasts = firsts[order], lasts[order]
+    both, found, counts = np.unique(items[at] * len(ranked) + items[at + 1], return_inverse=True, return_counts=True)
+    firsts, lasts = (ranked[side] for side in np.divmod(both, max(1, len(ranked))))
     bucket = (firsts.astype(np.uint64) * _SPREAD[0] + lasts.astype(np.uint64) * _SPREAD[1] >> np.uint64(32)) % np.uint64(buckets)
-    return pa.Table.from_batches([_sent(relation["chunk"][0].as_py(), places[at], renumbered[found], counts[order], bucket.astype(np.int64),
+    return pa.Table.from_batches([_sent(relation["chunk"][0].as_py(), places[at], found, counts, bucket.astype(np.int64),
                                         lambda own: [_steps(firsts[own]), _packed(lasts[own])])])
 
 
@@ -163,15 +160,17 @@ def _same_words(parts: list[list[bytes]]) -> tuple[np.ndarray, Callable[[np.ndar
 
 def _same_pairs(parts: list[list[bytes]]) -> tuple[np.ndarray, Callable[[np.ndarray], dict]]:
     """The same for pairs of phrases."""
-    firsts = np.concatenate([np.cumsum(_unpacked(first)) for first, _ in parts])
+    firsts, first = np.unique(np.concatenate([np.cumsum(_unpacked(first)) for first, _ in parts]), return_inverse=True)
     lasts = np.concatenate([_unpacked(last) for _, last in parts])
-    order = np.lexsort((lasts, firsts))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(firsts[order]) != 0) | (np.diff(lasts[order]) != 0)
-    codes = np.empty_like(order)
-    codes[order] = np.cumsum(new) - 1
-    leaders = order[new]
-    return codes, lambda chosen: {"first": firsts[leaders[chosen]].tolist(), "last": lasts[leaders[chosen]].tolist()}
+    # Both fit in one number: firsts are ranked, and a bucket has few million.
+    width = int(lasts.max()) + 1
+    pairs, codes = np.unique(first * width + lasts, return_inverse=True)
+
+    def named(chosen: np.ndarray) -> dict:
+        first, last = np.divmod(pairs[chosen], width)
+        return {"first": firsts[first].tolist(), "last": last.tolist()}
+
+    return codes, named
 
 
 def _counted(sent: pa.Table, least: int, buckets: int, same: Callable, types: pa.Schema) -> pa.Table:

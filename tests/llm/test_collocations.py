@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rillflow.llm import collocations as co
@@ -74,3 +75,13 @@ def test_no_row_lists_all_phrases_of_a_chunk(spark, monkeypatch):
         if name == "occurrences":
             lists = [f"coalesce(max(size({f.name})), 0)" for f in table.schema if f.dataType.typeName() == "array"]
             assert max(table.selectExpr(*lists).first()) < 100
+
+
+def test_equal_pairs_get_one_code_whatever_their_numbers():
+    rng = np.random.default_rng(3)
+    pairs = rng.choice([0, 1, 7, 10**6, 10**12], (300, 2))
+    lists = [own[np.lexsort((own[:, 1], own[:, 0]))] for own in np.split(pairs, [1, 120])]
+    codes, named = co._same_pairs([[co._steps(own[:, 0]), co._packed(own[:, 1])] for own in lists])
+    found = named(codes)
+    assert list(zip(found["first"], found["last"])) == [tuple(pair) for own in lists for pair in own.tolist()]
+    assert sorted(set(codes.tolist())) == list(range(len(set(map(tuple, pairs.tolist())))))
